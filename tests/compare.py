@@ -77,7 +77,11 @@ def assert_same(sdf, root: str, sql: str) -> None:
     cols, got = spark_rows(sdf)
     want_df = duck(root, sql)
     assert list(want_df.columns) == cols, (list(want_df.columns), cols)
-    want = rows_of(want_df.astype(object).where(want_df.notna(), None), cols)
+    want_df = want_df.astype(object).where(want_df.notna(), None)
+    for field in sdf.schema.fields:
+        if field.dataType.typeName() == "date":
+            want_df[field.name] = [None if v is None else pd.Timestamp(v).date() for v in want_df[field.name]]
+    want = rows_of(want_df, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)

@@ -59,3 +59,359 @@ def channel_age_days(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
 
 def dominant_category(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.dominant_category(_t(spark, root).videos)
+
+
+# Reads and leaderboards -------------------------------------------------------
+
+def active_channels(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.active_channels(_t(spark, root).channel_stats)
+
+
+def due_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return lookups.due_videos(_t(spark, root).videos, as_of)
+
+
+def due_videos_any_status(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return lookups.due_videos(_t(spark, root).videos, as_of, any_status=True)
+
+
+def videos_missing_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.videos_missing_metadata(_t(spark, root).videos)
+
+
+def channel_videos(spark: SparkSession, root: str, channel_id: str | None = None) -> DataFrame:
+    """One channel's videos; by default the channel with the most videos."""
+    videos = _t(spark, root).videos
+    return lookups.channel_videos(videos, channel_id or lookups.busiest_value(videos, "channel_id"))
+
+
+def video_trajectory(spark: SparkSession, root: str, video_id: str | None = None) -> DataFrame:
+    """One video's snapshots; by default the video with the most snapshots."""
+    hist = _t(spark, root).view_timeseries
+    return lookups.video_trajectory(hist, video_id or lookups.busiest_value(hist, "video_id"))
+
+
+def channels_in_country(spark: SparkSession, root: str, country: str = "US") -> DataFrame:
+    return lookups.channels_in_country(_t(spark, root).channel_stats, country)
+
+
+def stale_channels(spark: SparkSession, root: str, cutoff: datetime | None = None) -> DataFrame:
+    """Channels not refreshed in the seven days before the report time."""
+    return lookups.stale_channels(_t(spark, root).channel_stats, cutoff or REPORT_AS_OF - timedelta(days=7))
+
+
+def archived_channels(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.archived_channels(_t(spark, root).channel_stats_archive)
+
+
+def archived_videos(spark: SparkSession, root: str, channel_id: str | None = None) -> DataFrame:
+    arch = _t(spark, root).videos_archive
+    return lookups.archived_videos(arch, channel_id or lookups.busiest_value(arch, "channel_id"))
+
+
+def archived_trajectory(spark: SparkSession, root: str, video_id: str | None = None) -> DataFrame:
+    arch = _t(spark, root).view_timeseries_archive
+    return lookups.archived_trajectory(arch, video_id or lookups.busiest_value(arch, "video_id"))
+
+
+def top_by_subscribers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return lookups.top_by_subscribers(_t(spark, root).channel_stats, k)
+
+
+def top_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return lookups.top_by_views(_t(spark, root).channel_stats, k)
+
+
+# Snapshot history -------------------------------------------------------------
+
+def daily_view_gains(spark: SparkSession, root: str) -> DataFrame:
+    return history.daily_view_gains(_t(spark, root).view_timeseries)
+
+
+def channel_daily_views(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return history.channel_daily_views(history.daily_view_gains(t.view_timeseries), t.videos)
+
+
+def trending_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, k: int = 20) -> DataFrame:
+    """The ``k`` videos that gained the most views in the 24 h to ``as_of``."""
+    from pyspark.sql import functions as F
+
+    t = _t(spark, root)
+    gains = history.view_gain_since(t.view_timeseries, as_of, timedelta(hours=24)).withColumnRenamed(
+        "views_delta", "views_24h")
+    top = lookups.top_k(gains, [F.desc("views_24h"), F.asc("video_id")], k, ["video_id", "views_24h"])
+    return top.join(t.videos.select("video_id", "channel_id", "title"), "video_id", "left").select(
+        "rank", "video_id", "channel_id", "title", "views_24h")
+
+
+def top_videos_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    t = _t(spark, root)
+    latest = history.latest_snapshot(t.view_timeseries)
+    top = lookups.top_k(latest, [F.desc("view_count"), F.asc("video_id")], k,
+                        ["video_id", "view_count", "like_count", "comment_count"])
+    return top.join(t.videos.select("video_id", "channel_id", "title"), "video_id", "left").select(
+        "rank", "video_id", "channel_id", "title", "view_count", "like_count", "comment_count")
+
+
+def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return aggregates.category_engagement(history.latest_snapshot(t.view_timeseries), t.videos)
+
+
+def channel_deletion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.channel_deletion_rate(_t(spark, root).videos)
+
+
+def channel_growth_between_rotations(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.operators.archive import channel_growth_between_rotations as growth
+
+    return growth(_t(spark, root).channel_stats_archive)
+
+
+def downsample_snapshots_daily(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Compact the history to one snapshot per video per day and write it
+    partitioned by day."""
+    from pyspark.sql import functions as F
+
+    from vidpulse.session import scratch_path
+    from vidpulse.sources.sinks import replace_partitions
+
+    compact = history.downsample_daily(_t(spark, root).view_timeseries)
+    out = output or scratch_path(spark, "view_timeseries_daily")
+    # Range-partition by (day, video) so each task writes few, video-sorted
+    # files per day instead of one small file per day per task.
+    dated = compact.withColumn("day", F.to_date("scraped_at"))
+    replace_partitions(dated.repartitionByRange("day", "video_id").sortWithinPartitions("day", "video_id"),
+                       out, ["day"])
+    return spark.read.parquet(out).select(*compact.columns)
+
+
+def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return history.dedupe_snapshots(_t(spark, root).view_timeseries)
+
+
+def counter_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return history.counter_regressions(_t(spark, root).view_timeseries)
+
+
+def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return history.poll_gaps(_t(spark, root).view_timeseries)
+
+
+def channel_upload_cadence(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.channel_upload_cadence(_t(spark, root).videos)
+
+
+def approx_distinct_polled_videos(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.approx_distinct_polled_videos(_t(spark, root).view_timeseries)
+
+
+def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of the latest views of each
+    channel's tracked videos (Greenwald-Khanna sketches, merged map-side)."""
+    from pyspark.sql import functions as F
+
+    t = _t(spark, root)
+    latest = history.latest_snapshot(t.view_timeseries).select("video_id", "view_count")
+    values = latest.join(t.videos.select("video_id", "channel_id"), "video_id")
+    return values.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("view_count", 0.5, 10000).alias("p50"),
+        F.percentile_approx("view_count", 0.9, 10000).alias("p90"),
+    )
+
+
+def approx_heavy_channels(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.approx_heavy_channels(_t(spark, root).channel_messages)
+
+
+def baseline_view_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return aggregates.baseline_view_curve(aggregates.views_by_day_of_age(t.view_timeseries, t.videos))
+
+
+# Replies and messages -----------------------------------------------------------
+
+def explode_response_items(spark: SparkSession, root: str) -> DataFrame:
+    return responses.explode_response_items(_t(spark, root).video_responses)
+
+
+def normalize_channel_records(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return normalize.normalize_channel_records(_t(spark, root).channel_responses, as_of)[0]
+
+
+def normalize_channel_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.normalize_channel_refresh(_t(spark, root).channel_responses)[0]
+
+
+def normalize_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return normalize.normalize_uploads(_t(spark, root).playlist_responses, as_of)
+
+
+def normalize_video_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.normalize_video_metadata(_t(spark, root).video_responses)
+
+
+def normalize_video_stats(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.normalize_video_stats(_t(spark, root).video_responses)[0]
+
+
+def best_thumbnail(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.best_thumbnails(_t(spark, root).video_responses)
+
+
+def trend_thumbnail(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.trend_thumbnails(_t(spark, root).video_responses)
+
+
+def flatten_trend_records(spark: SparkSession, root: str, project_category: str = "music",
+                          captured_at: datetime = REPORT_AS_OF) -> DataFrame:
+    return normalize.flatten_trend_records(_t(spark, root).video_responses, project_category, captured_at)
+
+
+def explode_channel_ids(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.explode_channel_ids(_t(spark, root).trend_runs)
+
+
+def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.sources import messages
+
+    return messages.parse_channel_messages(_t(spark, root).channel_messages)
+
+
+def encode_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.sources import messages
+
+    return messages.encode_channel_messages(_t(spark, root).channel_stats)
+
+
+def quarantine_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.sources import messages
+
+    bad = messages.classify_channel_messages(_t(spark, root).channel_messages)
+    from pyspark.sql import functions as F
+
+    return bad.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+
+
+def latest_channel_records(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.streaming.channel_stream import latest_channel_records as latest
+
+    from vidpulse.sources import messages
+
+    return latest(messages.parse_channel_messages(_t(spark, root).channel_messages))
+
+
+# Polling --------------------------------------------------------------------------
+
+def poll_cadence(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return metrics.poll_cadence(_t(spark, root).videos, as_of)
+
+
+def poll_cadence_two_tier(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return metrics.poll_cadence_two_tier(_t(spark, root).videos, as_of)
+
+
+def request_batches(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    from vidpulse.operators.windows import request_batches as cut
+
+    due = lookups.due_videos(_t(spark, root).videos, as_of)
+    return cut(due, ["next_poll_at", "video_id"], "video_id")
+
+
+def vanished_videos(spark: SparkSession, root: str) -> DataFrame:
+    return joins.vanished_videos(_t(spark, root).video_responses)
+
+
+def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.run_counts(_t(spark, root).video_responses)
+
+
+def attach_published_at(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    stats, _ = normalize.normalize_video_stats(t.video_responses)
+    return joins.attach_published_at(stats, t.videos)[0]
+
+
+def apply_defaults(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    from vidpulse.operators.quality import assign_snapshot_ids
+
+    t = _t(spark, root)
+    stats, _ = normalize.normalize_video_stats(t.video_responses)
+    return assign_snapshot_ids(stats, t.view_timeseries, as_of)
+
+
+# Ingestion pieces -------------------------------------------------------------------
+
+def enrich_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return joins.enrich_uploads(normalize.normalize_uploads(t.playlist_responses, as_of),
+                                normalize.normalize_video_metadata(t.video_responses))
+
+
+def discover_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return joins.discover_uploads(t.channel_stats, normalize.normalize_uploads(t.playlist_responses, as_of))
+
+
+def latest_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, n: int = 50) -> DataFrame:
+    from vidpulse.operators.windows import latest_uploads as page
+
+    return page(discover_uploads(spark, root, as_of), n)
+
+
+def split_backfill(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return joins.split_backfill(lookups.videos_missing_metadata(t.videos),
+                                normalize.normalize_video_metadata(t.video_responses))
+
+
+def resolve_trend_videos(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return joins.resolve_trend_videos(normalize.explode_channel_ids(t.trend_runs), t.channel_responses,
+                                      t.playlist_responses)
+
+
+# Seeds and quality ---------------------------------------------------------------------
+
+def load_seed_list(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.sources.seeds import load_seed_list as load
+
+    return load(_t(spark, root).channel_seeds)[0]
+
+
+def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) -> DataFrame:
+    """Preview a seed switch without writing: the first seeds and the count."""
+    from pyspark.sql import functions as F
+
+    from vidpulse.sources.seeds import load_seed_list as load
+
+    accepted = load(_t(spark, root).channel_seeds)[0]
+    count = accepted.select(F.count(F.lit(1))).scalar()
+    return accepted.orderBy("line_no").limit(preview).select(
+        "line_no", "channel_id", "channel_title", count.alias("seed_count"))
+
+
+def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.operators.quality import check_rows as check
+
+    t = _t(spark, root)
+    return (check(t.channel_stats, "channel_stats")[1]
+            .unionByName(check(t.videos, "videos")[1])
+            .unionByName(check(t.view_timeseries, "view_timeseries")[1]))
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.operators.quality import check_keys as check
+
+    t = _t(spark, root)
+    return check(t.channel_stats, t.videos, t.view_timeseries)
+
+
+def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.operators.quality import evolve_schema as evolve
+
+    return evolve(_t(spark, root).channel_stats)

@@ -127,3 +127,28 @@ def running_max(df: DataFrame, order: str, value: str) -> DataFrame:
     """Running maximum over a small ordered frame (one row per day)."""
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(value, F.max(value).over(w))
+
+
+def day_of_age(scraped_at: str = "scraped_at", published_at: str = "published_at"):
+    """Day of a video's life a snapshot falls in: 1 for its first 24 h."""
+    micros = F.unix_micros(F.col(scraped_at)) - F.unix_micros(F.col(published_at))
+    return (F.floor(micros / F.lit(86_400_000_000)) + 1).cast("int")
+
+
+def views_by_day_of_age(history: DataFrame, videos: DataFrame, days: int = 30) -> DataFrame:
+    """Per tracked video and day of age 1..``days``, the view count of its
+    last snapshot that day: ``(video_id, day, views)``."""
+    from vidpulse.operators.windows import latest_per_key
+
+    joined = history.join(videos.select("video_id", "published_at"), "video_id").withColumn("day", day_of_age())
+    inside = joined.filter((F.col("day") >= 1) & (F.col("day") <= days))
+    last = latest_per_key(inside.select("video_id", "day", "scraped_at", "id", "view_count"),
+                          ["video_id", "day"], ["scraped_at", "id"])
+    return last.select("video_id", "day", F.col("view_count").alias("views"))
+
+
+def baseline_view_curve(per_day: DataFrame) -> DataFrame:
+    """Lower median of the videos' views per day of age, made
+    non-decreasing by a running maximum; days without data are omitted."""
+    med = lower_median_by(per_day, "day", "views", "views")
+    return running_max(med, "day", "views").select("day", "views")

@@ -56,7 +56,7 @@ def video_trajectory(history: DataFrame, video_id: str | DataFrame) -> DataFrame
 def _filter_on(df: DataFrame, key: str, value: str | DataFrame) -> DataFrame:
     if isinstance(value, DataFrame):
         # A one-row parameter frame: a broadcast semi join keeps the plan lazy.
-        return df.join(F.broadcast(value.select(key)), key, "left_semi")
+        return df.join(F.broadcast(value.select(key)), key, "left_semi").select(*df.columns)
     return df.filter(F.col(key) == F.lit(value))
 
 

@@ -82,3 +82,19 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordina
     ).fillna(0, ["_base"])
     out = numbered.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, F.col("_base") + F.col("_local") + F.lit(1)).drop("_pid", "_local", "_base")
+
+
+def request_batches(ordered_ids: DataFrame, order: list[str], id_col: str, size: int = 50) -> DataFrame:
+    """Cut an ordered id list into requests of at most ``size`` ids:
+    the n-th id (1-based) goes to batch ``(n - 1) div size``. Each batch
+    collects at most ``size`` ids, so no group is unbounded."""
+    numbered = global_ordinal(ordered_ids.select(id_col, *[c for c in order if c != id_col]), order, "_n")
+    batched = numbered.withColumn("batch_id", F.floor((F.col("_n") - 1) / F.lit(size)).cast("long"))
+    return batched.groupBy("batch_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_n", id_col))), lambda s: s.getField(id_col)).alias("ids"))
+
+
+def latest_uploads(uploads: DataFrame, n: int = 50) -> DataFrame:
+    """One page of uploads per channel: the ``n`` newest by
+    ``playlist_added_at``, ties by video id."""
+    return top_n_per_key(uploads, ["channel_id"], [F.desc("playlist_added_at"), F.asc("video_id")], n)
