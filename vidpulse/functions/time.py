@@ -42,3 +42,11 @@ def whole_days_between(start: Column, end: Column) -> Column:
 def day_of(c: Column) -> Column:
     """UTC calendar day of a timestamp."""
     return F.to_date(c)
+
+
+def iso_offset(c: Column) -> Column:
+    """Timestamp -> ISO-8601 text with a ``+00:00`` offset, microseconds only
+    when present (``2025-12-01T00:00:00+00:00``)."""
+    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ssxxx")
+    frac = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return F.when(F.unix_micros(c) % 1_000_000 == 0, whole).otherwise(frac)

@@ -415,3 +415,240 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     from vidpulse.operators.quality import evolve_schema as evolve
 
     return evolve(_t(spark, root).channel_stats)
+
+
+# Write path -----------------------------------------------------------------------------
+# These jobs write their outputs; ``out`` is a folder for them (default: a
+# fresh folder under the shared checkpoint folder). The returned frame is
+# read back from what was written.
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    from vidpulse.session import scratch_path
+
+    return out or scratch_path(spark, name)
+
+
+def refresh_channel_stats(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                          out: str | None = None) -> DataFrame:
+    from vidpulse.plans.channels import refresh_channel_stats as refresh
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "refresh_channel_stats")
+    result = refresh(t.channel_stats, t.channel_responses, as_of)
+    write_new(result.requests, f"{folder}/channel_requests")
+    write_new(result.rejects, f"{folder}/rejects")
+    return write_new(result.channels, f"{folder}/channel_stats")
+
+
+def extract_channels_upsert(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                            out: str | None = None) -> DataFrame:
+    from vidpulse.plans.channels import upsert_channel_records
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "extract_channels_upsert")
+    result = upsert_channel_records(t.channel_stats, t.channel_responses, as_of)
+    write_new(result.rejects, f"{folder}/rejects")
+    return write_new(result.channels, f"{folder}/channel_stats")
+
+
+def extract_channels_publish(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                             out: str | None = None) -> DataFrame:
+    """Landed channel replies as keyed topic messages, landed as a topic
+    copy (use ``sources.messages.publish_to_kafka`` for a broker)."""
+    from vidpulse.plans.extract import channel_messages_from_replies
+    from vidpulse.sources.sinks import write_new
+
+    folder = _out(spark, out, "extract_channels_publish")
+    result = channel_messages_from_replies(_t(spark, root).channel_responses, as_of)
+    write_new(result.rejects, f"{folder}/rejects")
+    return write_new(result.messages, f"{folder}/channel_topic")
+
+
+def upsert_seeds(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                 out: str | None = None) -> DataFrame:
+    from vidpulse.plans.channels import upsert_seeds as merge
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "upsert_seeds")
+    result = merge(t.channel_stats, t.channel_seeds, as_of)
+    write_new(result.rejects, f"{folder}/rejects")
+    return write_new(result.channels, f"{folder}/channel_stats")
+
+
+def seed_diff(spark: SparkSession, root: str) -> DataFrame:
+    from vidpulse.plans.channels import seed_diff as diff
+
+    t = _t(spark, root)
+    return diff(t.channel_stats, t.channel_seeds)
+
+
+def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    from vidpulse.plans.videos import upsert_videos
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "enqueue_uploads")
+    merged = upsert_videos(t.videos, t.channel_stats, t.playlist_responses, t.video_responses, as_of)
+    return write_new(merged, f"{folder}/videos")
+
+
+def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                       out: str | None = None) -> DataFrame:
+    from vidpulse.plans.videos import upsert_video_queue as merge
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "upsert_video_queue")
+    return write_new(merge(t.videos, t.channel_stats, t.playlist_responses, as_of), f"{folder}/videos")
+
+
+def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                 out: str | None = None) -> DataFrame:
+    """The twelve-hourly ingestion: refresh the seeded channels from their
+    replies, then enqueue their latest uploads with metadata. Returns the
+    new video table; the new channel table is written beside it."""
+    from vidpulse.plans.channels import refresh_channel_stats as refresh
+    from vidpulse.plans.videos import upsert_videos
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "ingest_cycle")
+    refreshed = refresh(t.channel_stats, t.channel_responses, as_of)
+    channels = write_new(refreshed.channels, f"{folder}/channel_stats")
+    write_new(refreshed.rejects, f"{folder}/channel_rejects")
+    merged = upsert_videos(t.videos, channels, t.playlist_responses, t.video_responses, as_of)
+    return write_new(merged, f"{folder}/videos")
+
+
+def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None,
+               run_id: str = "run") -> DataFrame:
+    """Apply landed view-count replies: reschedule, soft-delete, append the
+    run's snapshots (replaced when the run is repeated) and count the run.
+    Returns the new video table."""
+    from pyspark.sql import functions as F
+
+    from vidpulse.plans.videos import poll_cycle as cycle
+    from vidpulse.sources.sinks import replace_partitions, write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "poll_cycle")
+    result = cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
+    write_new(result.requests, f"{folder}/requests")
+    snaps = result.snapshots.withColumns({"scrape_date": F.to_date("scraped_at"), "run_id": F.lit(run_id)})
+    replace_partitions(snaps, f"{folder}/view_timeseries", ["scrape_date", "run_id"])
+    write_new(result.rejects, f"{folder}/rejects")
+    write_new(result.counts, f"{folder}/run_counts")
+    return write_new(result.videos, f"{folder}/videos")
+
+
+def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                   out: str | None = None) -> DataFrame:
+    """The snapshots a poll cycle appends, partitioned by scrape date."""
+    from pyspark.sql import functions as F
+
+    from vidpulse.plans.videos import poll_snapshots as snapshots
+    from vidpulse.schemas import SNAPSHOT_COLUMNS
+    from vidpulse.sources.sinks import replace_partitions, write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "poll_snapshots")
+    snaps, rejects = snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
+    write_new(rejects, f"{folder}/rejects")
+    replace_partitions(snaps.withColumn("scrape_date", F.to_date("scraped_at")), f"{folder}/view_timeseries",
+                       ["scrape_date"])
+    return spark.read.parquet(f"{folder}/view_timeseries").select(*SNAPSHOT_COLUMNS)
+
+
+def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from vidpulse.plans.videos import backfill_metadata
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "backfill_cycle")
+    result = backfill_metadata(t.videos, t.video_responses)
+    write_new(result.failed, f"{folder}/failed_ids")
+    write_new(result.counts, f"{folder}/counts")
+    return write_new(result.videos, f"{folder}/videos")
+
+
+def _archive_out(folder: str) -> dict[str, str]:
+    from vidpulse.plans.rotation import ARCHIVES
+
+    return {name: f"{folder}/{name}" for name in ARCHIVES}
+
+
+def _copy_archives(spark: SparkSession, t: TableSet, folder: str) -> dict[str, DataFrame]:
+    """Start the output archives as copies of the stored ones, so appends
+    never touch the input location."""
+    from vidpulse.plans.rotation import ARCHIVES
+    from vidpulse.sources.sinks import write_new
+
+    return {name: write_new(t[name], f"{folder}/{name}") for name in ARCHIVES}
+
+
+def archive_snapshot(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                     out: str | None = None) -> DataFrame:
+    """Append the active tables to (copies of) their archives; returns the
+    rows the snapshot archive gained."""
+    from vidpulse.plans.rotation import archive_snapshot as archive
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "archive_snapshot")
+    archives = _copy_archives(spark, t, folder)
+    appended = archive(t.channel_stats, t.videos, t.view_timeseries, archives, as_of, _archive_out(folder))
+    if not appended:
+        return t.view_timeseries_archive.limit(0)
+    return appended["view_timeseries_archive"]
+
+
+def rotate_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """Switch to the seed list; returns the new channel table."""
+    from vidpulse.plans.rotation import rotate_channels as rotate
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "rotate_channels")
+    archives = _copy_archives(spark, t, folder)
+    paths = dict(_archive_out(folder), counts=f"{folder}/counts_before",
+                 channel_stats=f"{folder}/channel_stats", videos=f"{folder}/videos",
+                 view_timeseries=f"{folder}/view_timeseries")
+    result = rotate(t.channel_stats, t.videos, t.view_timeseries, archives, t.channel_seeds, as_of, paths)
+    return result.channels
+
+
+def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Remove channels that left the seed list; returns surviving snapshots."""
+    from vidpulse.plans.rotation import remove_unseeded
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "cascade_delete")
+    paths = {n: f"{folder}/{n}" for n in ("channel_stats", "videos", "view_timeseries")}
+    result = remove_unseeded(t.channel_stats, t.videos, t.view_timeseries, t.channel_seeds, paths)
+    from vidpulse.sources.sinks import write_new
+
+    write_new(result.counts, f"{folder}/removed_counts")
+    return result.history
+
+
+def capture_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Record the trend runs' wide snapshots and append them, with new ids,
+    to the trend table."""
+    from vidpulse.plans.trends import capture_trends as capture
+    from vidpulse.plans.trends import with_trend_ids
+    from vidpulse.sources.sinks import append
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "capture_trends")
+    records = capture(t.trend_runs, t.channel_responses, t.playlist_responses, t.video_responses)
+    append(with_trend_ids(records, None), f"{folder}/video_trends")
+    return spark.read.parquet(f"{folder}/video_trends").select(*records.columns)
+
+
+def batch_enrich_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score every stored channel and replace the enriched table in full."""
+    folder = _out(spark, out, "batch_enrich_channels")
+    return dashboard.batch_enrich(_t(spark, root).channel_stats, f"{folder}/channel_stats_scored")

@@ -49,10 +49,10 @@ def cascade_delete(channels: DataFrame, videos: DataFrame, history: DataFrame,
     Videos of unknown channels and snapshots of unknown videos stay."""
     keep = keep_ids.select(strip_ws(F.col("channel_id")).alias("channel_id")).distinct()
     removed_channels = channels.select("channel_id").join(keep, "channel_id", "left_anti")
-    surviving_channels = channels.join(removed_channels, "channel_id", "left_anti")
+    surviving_channels = channels.join(removed_channels, "channel_id", "left_anti").select(*channels.columns)
     removed_videos = videos.join(removed_channels, "channel_id", "left_semi").select("video_id")
-    surviving_videos = videos.join(removed_channels, "channel_id", "left_anti")
-    surviving_history = history.join(removed_videos, "video_id", "left_anti")
+    surviving_videos = videos.join(removed_channels, "channel_id", "left_anti").select(*videos.columns)
+    surviving_history = history.join(removed_videos, "video_id", "left_anti").select(*history.columns)
     return surviving_channels, surviving_videos, surviving_history
 
 
