@@ -652,3 +652,19 @@ def batch_enrich_channels(spark: SparkSession, root: str, out: str | None = None
     """Score every stored channel and replace the enriched table in full."""
     folder = _out(spark, out, "batch_enrich_channels")
     return dashboard.batch_enrich(_t(spark, root).channel_stats, f"{folder}/channel_stats_scored")
+
+
+def forecast_view_curve(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Learn the 30-day view curve of new uploads, save the fitted model and
+    the held-out report, and return the held-out predictions."""
+    from vidpulse.operators.forecast import forecast
+    from vidpulse.sources.sinks import write_new
+
+    t = _t(spark, root)
+    folder = _out(spark, out, "forecast_view_curve")
+    per_day = aggregates.views_by_day_of_age(t.view_timeseries, t.videos)
+    result = forecast(per_day, t.videos, t.view_timeseries)
+    write_new(result.model.curve, f"{folder}/model/curve")
+    write_new(result.model.effects, f"{folder}/model/cell_effects")
+    write_new(result.report, f"{folder}/report")
+    return write_new(result.predictions, f"{folder}/predictions")
