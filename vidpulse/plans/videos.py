@@ -18,7 +18,11 @@ from vidpulse.operators.quality import assign_snapshot_ids
 from vidpulse.operators.windows import latest_per_key, latest_uploads, request_batches
 from vidpulse.schemas import SNAPSHOT_COLUMNS, VIDEO_METADATA_COLUMNS, VIDEOS
 
-INTERVAL_NEW = F.lit("1.00").cast("decimal(5,2)")
+
+
+def interval_new():
+    """The interval of a newly enqueued video: hourly."""
+    return F.lit("1.00").cast("decimal(5,2)")
 
 
 def one_change_per_video(changes: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def upsert_videos(videos: DataFrame, channels: DataFrame, playlist_responses: Da
     on_match = {"status": F.lit("active"), "last_polled_at": now, "next_poll_at": now,
                 "channel_id": new("channel_id"), "published_at": new("published_at"),
                 **{c: new(c) for c in VIDEO_METADATA_COLUMNS}}
-    on_insert = dict(on_match, current_interval_hours=INTERVAL_NEW, created_at=now)
+    on_insert = dict(on_match, current_interval_hours=interval_new(), created_at=now)
     return keyed_merge(videos, changes, "video_id", VIDEOS, on_match, on_insert)
 
 
@@ -66,7 +70,7 @@ def upsert_video_queue(videos: DataFrame, channels: DataFrame, playlist_response
     now = stamp(as_of)
     on_match = {"status": F.lit("active"), "last_polled_at": now, "next_poll_at": now,
                 "channel_id": new("channel_id"), "published_at": new("published_at")}
-    on_insert = dict(on_match, current_interval_hours=INTERVAL_NEW, created_at=now)
+    on_insert = dict(on_match, current_interval_hours=interval_new(), created_at=now)
     return keyed_merge(videos, changes, "video_id", VIDEOS, on_match, on_insert)
 
 
