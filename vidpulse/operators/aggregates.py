@@ -64,13 +64,22 @@ def run_counts(video_responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_polled_videos(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct videos polled per UTC day, estimated with HyperLogLog++
-    (mergeable sketches, no shuffle of the ids). Small days are exact in
-    practice: HLL++ keeps a sparse exact-ish representation for low
-    cardinalities."""
-    return history.groupBy(F.to_date("scraped_at").alias("day")).agg(
-        F.approx_count_distinct("video_id", rsd).alias("videos"))
+def approx_distinct_polled_videos(history: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct videos polled per UTC day.
+
+    Each day gets a HyperLogLog++ estimate (mergeable sketches, no shuffle
+    of the ids). Days whose estimate is below ``exact_below`` are then
+    counted exactly, from their rows only: the list of such days is bounded
+    by the calendar, so it is broadcast into a semi join. Large days stay
+    approximate (relative error ``rsd``), small days are exact.
+    """
+    dated = history.select(F.to_date("scraped_at").alias("day"), "video_id")
+    est = dated.groupBy("day").agg(F.approx_count_distinct("video_id", rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select("day")
+    exact = (dated.join(F.broadcast(small), "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct("video_id").alias("exact")))
+    return est.join(exact, "day", "left").select(
+        "day", F.coalesce("exact", "est").cast("long").alias("videos"))
 
 
 def approx_heavy_channels(messages: DataFrame, share: float = 0.01) -> DataFrame:
