@@ -215,7 +215,8 @@ def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     t = _t(spark, root)
-    latest = history.latest_snapshot(t.view_timeseries).select("video_id", "view_count")
+    slim = t.view_timeseries.select("id", "video_id", "scraped_at", "view_count")
+    latest = history.latest_snapshot(slim).select("video_id", "view_count")
     values = latest.join(t.videos.select("video_id", "channel_id"), "video_id")
     return values.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -667,4 +668,19 @@ def forecast_view_curve(spark: SparkSession, root: str, out: str | None = None)
     write_new(result.model.curve, f"{folder}/model/curve")
     write_new(result.model.effects, f"{folder}/model/cell_effects")
     write_new(result.report, f"{folder}/report")
-    return write_new(result.predictions, f"{folder}/predictions")
+    predictions = write_new(result.predictions, f"{folder}/predictions")
+    result.release()
+    return predictions
+
+
+def channel_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: tracked and active videos, snapshots, views gained over
+    the tracked span and the latest poll."""
+    t = _t(spark, root)
+    return history.channel_activity_summary(t.channel_stats, t.videos, t.view_timeseries)
+
+
+def overdue_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                   grace_minutes: int = 60) -> DataFrame:
+    """Active videos more than an hour past their poll time."""
+    return lookups.overdue_videos(_t(spark, root).videos, as_of, grace_minutes)

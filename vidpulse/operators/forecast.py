@@ -110,6 +110,12 @@ class ForecastResult:
     predictions: DataFrame
     model: ForecastModel
     report: DataFrame
+    cached: list[DataFrame]
+
+    def release(self) -> None:
+        """Drop the inputs kept for fitting, once the outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> ForecastModel:
@@ -133,7 +139,10 @@ def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> Fore
 def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame) -> ForecastResult:
     """Train outside the held-out set, predict every held-out video with
     snapshots, and report its error next to the baseline's."""
-    cells = feature_cell(videos)
+    # Both inputs are reused by every candidate fit: keep them (spilling to
+    # disk when large) instead of recomputing the snapshot join each time.
+    per_day = per_day.persist()
+    cells = feature_cell(videos).persist()
     train = per_day.filter(~is_holdout(F.col("video_id")))
     held = per_day.filter(is_holdout(F.col("video_id")))
     model = fit(train, cells)
@@ -147,4 +156,4 @@ def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame) -> Forec
         median_abs_log_error(preds, held).alias("model_error"),
         median_abs_log_error(base_preds, held).alias("baseline_error"),
         F.lit(model.shrinkage).alias("shrinkage"))
-    return ForecastResult(preds, model, report)
+    return ForecastResult(preds, model, report, [per_day, cells])

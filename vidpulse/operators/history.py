@@ -33,8 +33,14 @@ def end_of_day_snapshots(history: DataFrame) -> DataFrame:
 
 def daily_view_gains(history: DataFrame) -> DataFrame:
     """Views gained per video per UTC day from end-of-day snapshots; NULL on
-    a video's first day, negative gains kept."""
-    eod = end_of_day_snapshots(history).select("video_id", "day", F.col("view_count").alias("end_views"))
+    a video's first day, negative gains kept.
+
+    The per-day pick runs as a map-side combined aggregate (a hot video is
+    reduced to one row per day per task before the shuffle); only then are
+    consecutive days compared in a window partitioned by video.
+    """
+    slim = history.select("id", "video_id", "scraped_at", "view_count")
+    eod = end_of_day_snapshots(slim).select("video_id", "day", F.col("view_count").alias("end_views"))
     w = Window.partitionBy("video_id").orderBy("day")
     return eod.withColumn("gain", F.col("end_views") - F.lag("end_views").over(w))
 
@@ -98,3 +104,40 @@ def view_gain_since(history: DataFrame, as_of: datetime, window: timedelta) -> D
     )
     return agg.filter(F.col("_has0").isNotNull()).select(
         "video_id", (F.col("v1") - F.col("v0")).alias("views_delta"))
+
+
+def per_video_activity(history: DataFrame) -> DataFrame:
+    """Per video: snapshots, first and last view count (by time, then id)."""
+    order = F.struct("scraped_at", "id")
+    return history.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min_by("view_count", order).alias("first_views"),
+        F.max_by("view_count", order).alias("last_views"),
+    )
+
+
+def channel_activity_summary(channels: DataFrame, videos: DataFrame, history: DataFrame) -> DataFrame:
+    """Per stored channel: videos tracked, active videos, snapshots taken,
+    views gained over the tracked span (last minus first snapshot, summed
+    over its videos) and the latest poll time.
+
+    Snapshots are reduced to one row per video before they meet the video
+    table, then to one row per channel before they meet the channel table.
+    """
+    per_video = videos.select("video_id", "channel_id", "status", "last_polled_at").join(
+        per_video_activity(history.select("id", "video_id", "scraped_at", "view_count")), "video_id", "left")
+    per_channel = per_video.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.count(F.when(F.col("status") == "active", 1)).alias("active_videos"),
+        F.coalesce(F.sum("snapshots"), F.lit(0)).cast("long").alias("snapshots"),
+        F.sum(F.col("last_views") - F.col("first_views")).alias("views_gained"),
+        F.max("last_polled_at").alias("last_polled_at"),
+    )
+    zero = F.lit(0).cast("long")
+    return channels.select("channel_id").join(per_channel, "channel_id", "left").select(
+        "channel_id",
+        F.coalesce("videos", zero).alias("videos"),
+        F.coalesce("active_videos", zero).alias("active_videos"),
+        F.coalesce("snapshots", zero).alias("snapshots"),
+        "views_gained", "last_polled_at",
+    )

@@ -114,3 +114,14 @@ def top_by_subscribers(channels: DataFrame, k: int = 10) -> DataFrame:
 def top_by_views(channels: DataFrame, k: int = 10) -> DataFrame:
     return top_k(channels, [F.desc("total_views"), F.asc("channel_id")], k,
                  ["channel_id", "channel_title", "total_views"])
+
+
+def overdue_videos(videos: DataFrame, as_of: datetime, grace_minutes: int = 60) -> DataFrame:
+    """Active videos whose next poll is more than ``grace_minutes`` past at
+    ``as_of``: the polling queue's backlog, most overdue first."""
+    now = ts_literal(as_of)
+    late = F.col("next_poll_at") < now - F.expr(f"INTERVAL {int(grace_minutes)} MINUTES")
+    overdue = F.floor((F.unix_micros(now) - F.unix_micros("next_poll_at")) / F.lit(60_000_000)).cast("long")
+    return (videos.filter((F.col("status") == "active") & late)
+            .select("video_id", "channel_id", "next_poll_at", overdue.alias("overdue_minutes"))
+            .orderBy("next_poll_at", "video_id"))

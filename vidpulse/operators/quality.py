@@ -122,3 +122,36 @@ def evolve_schema(channels: DataFrame) -> DataFrame:
             df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
     df = df.withColumn("title", F.coalesce(F.col("title"), F.col("channel_title")))
     return df.select(*[f.name for f in CHANNEL_STATS.fields])
+
+
+# Defaults a new row takes for omitted columns, per table.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "channel_stats": {"total_views": 0, "subscriber_count": 0, "video_count": 0,
+                      "processed_at": "now", "created_at": "now"},
+    "videos": {"status": "active", "current_interval_hours": "6.00", "created_at": "now"},
+    "view_timeseries": {"scraped_at": "now", "view_count": 0, "like_count": 0, "comment_count": 0},
+}
+
+
+def apply_defaults(rows: DataFrame, table: str, as_of: datetime, serial_after: Column | None = None,
+                   order: list[str] | None = None) -> DataFrame:
+    """Complete new rows of ``table``: add missing columns, fill NULLs of
+    defaulted columns (counts 0, status 'active', interval 6, times
+    ``as_of``) and, for tables with a serial key, number rows after
+    ``serial_after`` in ``order``."""
+    from vidpulse.schemas import TABLES
+
+    schema = TABLES[table]
+    df = rows
+    for field in schema.fields:
+        if field.name not in df.columns:
+            df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    fills = {}
+    for name, value in DEFAULTS[table].items():
+        default = ts_literal(as_of) if value == "now" else F.lit(value)
+        fills[name] = F.coalesce(F.col(name), default.cast(schema[name].dataType))
+    df = df.withColumns(fills)
+    if table == "view_timeseries" and serial_after is not None:
+        numbered = global_ordinal(df, order or ["scraped_at", "video_id"], "_rank")
+        df = numbered.withColumn("id", serial_after + F.col("_rank")).drop("_rank")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -98,3 +98,12 @@ def latest_uploads(uploads: DataFrame, n: int = 50) -> DataFrame:
     """One page of uploads per channel: the ``n`` newest by
     ``playlist_added_at``, ties by video id."""
     return top_n_per_key(uploads, ["channel_id"], [F.desc("playlist_added_at"), F.asc("video_id")], n)
+
+
+def combine_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate per-request or per-channel results by column name,
+    keeping duplicates (no shuffle)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
