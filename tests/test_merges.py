@@ -153,3 +153,20 @@ def test_empty_seed_list_rotation_archives_and_empties(spark, tmp_path):
         "channel_stats_archive": 1, "videos_archive": 1, "view_timeseries_archive": 1}
     counts = {r["table_name"]: r["rows"] for r in result.counts_before.collect()}
     assert counts == {"channel_stats": 1, "videos": 1, "view_timeseries": 1}
+
+
+def test_merge_paths_agree(spark, sf001):
+    """The broadcast path (small change sets) and the sort-merge path give
+    the same table, for an upsert and for an update."""
+    from vidpulse.operators.merge import keyed_merge, new, stamp
+    from vidpulse.sources.tables import TableSet
+
+    t = TableSet(spark, sf001)
+    changes = t.videos.filter("video_id < 'M'").selectExpr("video_id", "'UCX' AS channel_id").unionByName(
+        spark.createDataFrame([("new-video", "UCY")], "video_id string, channel_id string"))
+    rules = {"channel_id": new("channel_id"), "status": stamp(AS_OF).cast("string")}
+    for on_insert in (dict(rules), None):
+        small = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert)
+        large = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert, broadcast_rows=0)
+        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+        assert small.count() == t.videos.count() + (1 if on_insert else 0)

@@ -66,26 +66,56 @@ def dedupe_snapshots(history: DataFrame) -> DataFrame:
     return first_per_key(history, keys, ["id"]).select(*history.columns)
 
 
+def _previous_day_last(per_day: DataFrame, value: str) -> DataFrame:
+    """Per (video, day): ``value`` of the video's previous day with data.
+    The frame has one row per video and day, so the window is small even for
+    a video that holds a large share of all snapshots."""
+    w = Window.partitionBy("video_id").orderBy("day")
+    return per_day.withColumn(f"prev_{value}", F.lag(value).over(w))
+
+
 def counter_regressions(history: DataFrame) -> DataFrame:
-    """Snapshots whose view count fell below the previous snapshot's."""
-    w = Window.partitionBy("video_id").orderBy("scraped_at", "id")
-    prev = history.select("id", "video_id", "scraped_at", "view_count").withColumn(
-        "prev_view_count", F.lag("view_count").over(w))
-    return prev.filter(F.col("view_count") < F.col("prev_view_count"))
+    """Snapshots whose view count fell below the previous snapshot's.
+
+    Consecutive snapshots are compared inside (video, UTC day) windows, so a
+    hot video is spread over one task per day; each day's first snapshot is
+    compared with the previous day's last, taken from a per-day aggregate.
+    """
+    snaps = history.select("id", "video_id", "scraped_at", "view_count").withColumn(
+        "day", F.to_date("scraped_at"))
+    w = Window.partitionBy("video_id", "day").orderBy("scraped_at", "id")
+    within = snaps.withColumn("_prev", F.lag("view_count").over(w))
+    last_of_day = snaps.groupBy("video_id", "day").agg(
+        F.max_by("view_count", F.struct("scraped_at", "id")).alias("last_views"))
+    boundary = _previous_day_last(last_of_day, "last_views").select("video_id", "day", "prev_last_views")
+    joined = within.join(boundary, ["video_id", "day"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("prev_last_views"))
+    return joined.select("id", "video_id", "scraped_at", "view_count", prev.alias("prev_view_count")).filter(
+        F.col("view_count") < F.col("prev_view_count"))
 
 
 def poll_gaps(history: DataFrame) -> DataFrame:
     """Per video: snapshots, first and last poll time and the longest gap
-    in whole seconds between consecutive distinct poll times."""
-    times = history.groupBy("video_id", "scraped_at").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("video_id").orderBy("scraped_at")
-    gaps = times.withColumn(
+    in whole seconds between consecutive distinct poll times.
+
+    Gaps inside a UTC day come from windows per (video, day); gaps across
+    days from each day's first time minus the previous day's last time.
+    """
+    times = history.groupBy("video_id", "scraped_at").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "day", F.to_date("scraped_at"))
+    w = Window.partitionBy("video_id", "day").orderBy("scraped_at")
+    inner = times.withColumn(
         "_gap", F.unix_micros("scraped_at") - F.unix_micros(F.lag("scraped_at").over(w)))
-    return gaps.groupBy("video_id").agg(
+    per_day = inner.groupBy("video_id", "day").agg(
+        F.sum("_n").alias("_n"), F.min("scraped_at").alias("_first"), F.max("scraped_at").alias("_last"),
+        F.max("_gap").alias("_gap"))
+    days = _previous_day_last(per_day, "_last").withColumn(
+        "_cross", F.unix_micros("_first") - F.unix_micros("prev__last"))
+    return days.groupBy("video_id").agg(
         F.sum("_n").alias("snapshots"),
-        F.min("scraped_at").alias("first_scraped_at"),
-        F.max("scraped_at").alias("last_scraped_at"),
-        F.floor(F.max("_gap") / F.lit(1_000_000)).cast("long").alias("max_gap_seconds"),
+        F.min("_first").alias("first_scraped_at"),
+        F.max("_last").alias("last_scraped_at"),
+        F.floor(F.greatest(F.max("_gap"), F.max("_cross")) / F.lit(1_000_000)).cast("long").alias("max_gap_seconds"),
     )
 
 
