@@ -87,7 +87,7 @@ def approx_heavy_channels(messages: DataFrame, share: float = 0.01) -> DataFrame
 
     Counting per key is a combinable aggregate, so a hot key is summed
     map-side and the shuffle carries one partial count per key per task;
-    the threshold is a scalar from the same plan (no driver round trip).
+    the threshold is a scalar subquery of the same plan, never collected.
     Counts are exact, which is within any approximation bound.
     """
     keyed = messages.filter(F.col("key").isNotNull())
