@@ -67,3 +67,15 @@ def test_combine_batches_keeps_duplicates(spark):
     a = frame(spark, [{"batch_id": 1, "item_pos": 0}], schemas.StructType(
         [schemas.StructField("batch_id", schemas.L), schemas.StructField("item_pos", schemas.I)]))
     assert combine_batches(a, a, a).count() == 3
+
+
+def test_channel_id_lists_become_requests_of_fifty(spark):
+    from vidpulse.plans.extract import channel_id_requests
+
+    ids = [f"UC{i:03d}" for i in range(120)]
+    lists = spark.createDataFrame([(", ".join(ids[:70]) + ", ,",), (" " + ",".join(ids[70:]) + ",UC000",)],
+                                  "channel_ids string")
+    out = sorted(channel_id_requests(lists).collect(), key=lambda r: r["batch_id"])
+    assert [len(r["requested_ids"]) for r in out] == [50, 50, 21]
+    flat = [i for r in out for i in r["requested_ids"]]
+    assert flat == ids + ["UC000"]

@@ -29,53 +29,64 @@ def _t(spark: SparkSession, root: str) -> TableSet:
 # Dashboard ------------------------------------------------------------------
 
 def channels_enriched(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The channel dashboard table: rounded KPIs, size tier, age in days and dominant category."""
     t = _t(spark, root)
     return dashboard.channels_enriched(t.channel_stats, t.videos, as_of)
 
 
 def list_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The explorer's channel list: the dashboard table without the category (videos are not read)."""
     return dashboard.list_channels(_t(spark, root).channel_stats, as_of)
 
 
 def engagement_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded views per video, views per subscriber and subscribers per hundred views."""
     return metrics.engagement_metrics(_t(spark, root).channel_stats).select(
         "channel_id", *metrics.KPI_COLUMNS)
 
 
 def engagement_metrics_rounded(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's ratios, exact and rounded half up to 2, 4 and 6 decimals."""
     return metrics.engagement_metrics_rounded(_t(spark, root).channel_stats).select(
         "channel_id", *metrics.KPI_COLUMNS)
 
 
 def size_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's subscriber size tier."""
     return metrics.with_size_tier(_t(spark, root).channel_stats).select(
         "channel_id", "subscriber_count", "size_tier")
 
 
 def channel_age_days(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Each channel's age in whole 24-hour periods at ``as_of``."""
     return metrics.channel_age_days(_t(spark, root).channel_stats, as_of).select(
         "channel_id", "channel_age_days")
 
 
 def dominant_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's most frequent video category (ties to the smallest id as text)."""
     return aggregates.dominant_category(_t(spark, root).videos)
 
 
 # Reads and leaderboards -------------------------------------------------------
 
 def active_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels with a stored uploads playlist: the ones the refresh requests."""
     return lookups.active_channels(_t(spark, root).channel_stats)
 
 
 def due_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Active videos due for a view-count poll at ``as_of``, in due order."""
     return lookups.due_videos(_t(spark, root).videos, as_of)
 
 
 def due_videos_any_status(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Every video whose poll time has come, whatever its status."""
     return lookups.due_videos(_t(spark, root).videos, as_of, any_status=True)
 
 
 def videos_missing_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Videos without a title, the backfill's candidates, by id."""
     return lookups.videos_missing_metadata(_t(spark, root).videos)
 
 
@@ -92,6 +103,7 @@ def video_trajectory(spark: SparkSession, root: str, video_id: str | None = None
 
 
 def channels_in_country(spark: SparkSession, root: str, country: str = "US") -> DataFrame:
+    """Channels registered in one country (exact match)."""
     return lookups.channels_in_country(_t(spark, root).channel_stats, country)
 
 
@@ -101,34 +113,42 @@ def stale_channels(spark: SparkSession, root: str, cutoff: datetime | None = Non
 
 
 def archived_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived channel row, latest rotation first."""
     return lookups.archived_channels(_t(spark, root).channel_stats_archive)
 
 
 def archived_videos(spark: SparkSession, root: str, channel_id: str | None = None) -> DataFrame:
+    """Archived videos of one channel; by default the channel with the most."""
     arch = _t(spark, root).videos_archive
     return lookups.archived_videos(arch, channel_id or lookups.busiest_value(arch, "channel_id"))
 
 
 def archived_trajectory(spark: SparkSession, root: str, video_id: str | None = None) -> DataFrame:
+    """Archived snapshots of one video, oldest first; by default the video
+    with the most."""
     arch = _t(spark, root).view_timeseries_archive
     return lookups.archived_trajectory(arch, video_id or lookups.busiest_value(arch, "video_id"))
 
 
 def top_by_subscribers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest channels by subscribers with their rounded engagement ratio."""
     return lookups.top_by_subscribers(_t(spark, root).channel_stats, k)
 
 
 def top_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` channels with the most views."""
     return lookups.top_by_views(_t(spark, root).channel_stats, k)
 
 
 # Snapshot history -------------------------------------------------------------
 
 def daily_view_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Views each video gained per UTC day, from its end-of-day snapshots."""
     return history.daily_view_gains(_t(spark, root).view_timeseries)
 
 
 def channel_daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """Daily view gains summed per channel, with the number of videos polled."""
     t = _t(spark, root)
     return history.channel_daily_views(history.daily_view_gains(t.view_timeseries), t.videos)
 
@@ -146,6 +166,7 @@ def trending_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
 
 
 def top_videos_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed videos by their latest snapshot."""
     from pyspark.sql import functions as F
 
     t = _t(spark, root)
@@ -157,15 +178,18 @@ def top_videos_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and comments per video category from each video's latest snapshot."""
     t = _t(spark, root)
     return aggregates.category_engagement(history.latest_snapshot(t.view_timeseries), t.videos)
 
 
 def channel_deletion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: tracked, deleted and archived videos and the deleted share."""
     return aggregates.channel_deletion_rate(_t(spark, root).videos)
 
 
 def channel_growth_between_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber and view change of each channel between consecutive archived rotations."""
     from vidpulse.operators.archive import channel_growth_between_rotations as growth
 
     return growth(_t(spark, root).channel_stats_archive)
@@ -190,22 +214,27 @@ def downsample_snapshots_daily(spark: SparkSession, root: str, output: str | Non
 
 
 def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot history without polls appended twice (the first copy is kept)."""
     return history.dedupe_snapshots(_t(spark, root).view_timeseries)
 
 
 def counter_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose view count fell below the previous snapshot's."""
     return history.counter_regressions(_t(spark, root).view_timeseries)
 
 
 def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per video: snapshots, first and last poll and the longest gap between polls."""
     return history.poll_gaps(_t(spark, root).view_timeseries)
 
 
 def channel_upload_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads per channel per week (weeks start Monday 00:00 UTC)."""
     return aggregates.channel_upload_cadence(_t(spark, root).videos)
 
 
 def approx_distinct_polled_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct videos polled per day (sketch estimate; small days exact), for quota planning."""
     return aggregates.approx_distinct_polled_videos(_t(spark, root).view_timeseries)
 
 
@@ -226,10 +255,12 @@ def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels carrying at least 1% of the keyed topic messages, with their counts."""
     return aggregates.approx_heavy_channels(_t(spark, root).channel_messages)
 
 
 def baseline_view_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The baseline 30-day cumulative view curve: the median video's views by day of age, non-decreasing."""
     t = _t(spark, root)
     return aggregates.baseline_view_curve(aggregates.views_by_day_of_age(t.view_timeseries, t.videos))
 
@@ -237,59 +268,72 @@ def baseline_view_curve(spark: SparkSession, root: str) -> DataFrame:
 # Replies and messages -----------------------------------------------------------
 
 def explode_response_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every returned video item of every request, with its request, position and id."""
     return responses.explode_response_items(_t(spark, root).video_responses)
 
 
 def normalize_channel_records(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The producer's flat channel record per returned channel item ('' and 0 defaults)."""
     return normalize.normalize_channel_records(_t(spark, root).channel_responses, as_of)[0]
 
 
 def normalize_channel_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh job's channel rows per returned channel item (items without id dropped)."""
     return normalize.normalize_channel_refresh(_t(spark, root).channel_responses)[0]
 
 
 def normalize_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Upload rows from playlist replies: playlist, video id and the time it was added."""
     return normalize.normalize_uploads(_t(spark, root).playlist_responses, as_of)
 
 
 def normalize_video_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Stored metadata of each returned video: times, texts, best thumbnail, tags, category, duration."""
     return normalize.normalize_video_metadata(_t(spark, root).video_responses)
 
 
 def normalize_video_stats(spark: SparkSession, root: str) -> DataFrame:
+    """View, like and comment counts of each returned video at its request's fetch time."""
     return normalize.normalize_video_stats(_t(spark, root).video_responses)[0]
 
 
 def best_thumbnail(spark: SparkSession, root: str) -> DataFrame:
+    """The stored thumbnail of each returned video: the best quality with a non-empty URL."""
     return normalize.best_thumbnails(_t(spark, root).video_responses)
 
 
 def trend_thumbnail(spark: SparkSession, root: str) -> DataFrame:
+    """The trend record's thumbnail: the first present entry among maxres, high and default."""
     return normalize.trend_thumbnails(_t(spark, root).video_responses)
 
 
 def flatten_trend_records(spark: SparkSession, root: str, project_category: str = "music",
                           captured_at: datetime = REPORT_AS_OF) -> DataFrame:
+    """Full video items flattened into the 25-column trend record with its defaults."""
     return normalize.flatten_trend_records(_t(spark, root).video_responses, project_category, captured_at)
 
 
 def explode_channel_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each trend run's channel list as one row per trimmed, non-blank id."""
     return normalize.explode_channel_ids(_t(spark, root).trend_runs)
 
 
 def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages decoded into typed channel records; malformed ones become NULL fields."""
     from vidpulse.sources import messages
 
     return messages.parse_channel_messages(_t(spark, root).channel_messages)
 
 
 def encode_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channels encoded as keyed JSON topic messages."""
     from vidpulse.sources import messages
 
     return messages.encode_channel_messages(_t(spark, root).channel_stats)
 
 
 def quarantine_channel_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that cannot become a channel record, with the first reason."""
     from vidpulse.sources import messages
 
     bad = messages.classify_channel_messages(_t(spark, root).channel_messages)
@@ -299,6 +343,7 @@ def quarantine_channel_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_channel_records(spark: SparkSession, root: str) -> DataFrame:
+    """The newest record of each channel on the topic by arrival (broker time, partition, offset)."""
     from vidpulse.streaming.channel_stream import latest_channel_records as latest
 
     from vidpulse.sources import messages
@@ -309,14 +354,17 @@ def latest_channel_records(spark: SparkSession, root: str) -> DataFrame:
 # Polling --------------------------------------------------------------------------
 
 def poll_cadence(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Next polling interval and time of each active video by its age."""
     return metrics.poll_cadence(_t(spark, root).videos, as_of)
 
 
 def poll_cadence_two_tier(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The scheduler's cadence: 15 minutes below two hours of age, hourly after."""
     return metrics.poll_cadence_two_tier(_t(spark, root).videos, as_of)
 
 
 def request_batches(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The due list cut into API requests of at most 50 ids, in due order."""
     from vidpulse.operators.windows import request_batches as cut
 
     due = lookups.due_videos(_t(spark, root).videos, as_of)
@@ -324,20 +372,24 @@ def request_batches(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
 
 
 def vanished_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Ids a successful request asked for but did not get back: the soft-delete signal."""
     return joins.vanished_videos(_t(spark, root).video_responses)
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: ids requested, returned, vanished, failed and returned without being asked."""
     return aggregates.run_counts(_t(spark, root).video_responses)
 
 
 def attach_published_at(spark: SparkSession, root: str) -> DataFrame:
+    """Returned video stats with their stored published time, for the polling cadence."""
     t = _t(spark, root)
     stats, _ = normalize.normalize_video_stats(t.video_responses)
     return joins.attach_published_at(stats, t.videos)[0]
 
 
 def apply_defaults(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """New snapshot rows with serial ids after the largest stored id and defaults filled."""
     from vidpulse.operators.quality import assign_snapshot_ids
 
     t = _t(spark, root)
@@ -348,29 +400,34 @@ def apply_defaults(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
 # Ingestion pieces -------------------------------------------------------------------
 
 def enrich_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Discovered uploads with their latest fetched metadata, falling back to the playlist time."""
     t = _t(spark, root)
     return joins.enrich_uploads(normalize.normalize_uploads(t.playlist_responses, as_of),
                                 normalize.normalize_video_metadata(t.video_responses))
 
 
 def discover_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Each seeded channel fanned out to the uploads its playlist replies list."""
     t = _t(spark, root)
     return joins.discover_uploads(t.channel_stats, normalize.normalize_uploads(t.playlist_responses, as_of))
 
 
 def latest_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, n: int = 50) -> DataFrame:
+    """One page of uploads per channel: the ``n`` newest discovered."""
     from vidpulse.operators.windows import latest_uploads as page
 
     return page(discover_uploads(spark, root, as_of), n)
 
 
 def split_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill candidates flagged by whether their metadata was fetched."""
     t = _t(spark, root)
     return joins.split_backfill(lookups.videos_missing_metadata(t.videos),
                                 normalize.normalize_video_metadata(t.video_responses))
 
 
 def resolve_trend_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Trend-run channels resolved through their uploads playlists to video ids."""
     t = _t(spark, root)
     return joins.resolve_trend_videos(normalize.explode_channel_ids(t.trend_runs), t.channel_responses,
                                       t.playlist_responses)
@@ -379,6 +436,7 @@ def resolve_trend_videos(spark: SparkSession, root: str) -> DataFrame:
 # Seeds and quality ---------------------------------------------------------------------
 
 def load_seed_list(spark: SparkSession, root: str) -> DataFrame:
+    """The seed list cleaned and typed; unusable lines are rejected with a reason."""
     from vidpulse.sources.seeds import load_seed_list as load
 
     return load(_t(spark, root).channel_seeds)[0]
@@ -397,6 +455,7 @@ def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) ->
 
 
 def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Channel, video and snapshot rows that break the declared column rules, with reasons."""
     from vidpulse.operators.quality import check_rows as check
 
     t = _t(spark, root)
@@ -406,6 +465,7 @@ def check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate primary keys and orphan foreign keys across the three tables."""
     from vidpulse.operators.quality import check_keys as check
 
     t = _t(spark, root)
@@ -413,6 +473,7 @@ def check_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The channel table brought to the current schema (missing title filled from the channel title)."""
     from vidpulse.operators.quality import evolve_schema as evolve
 
     return evolve(_t(spark, root).channel_stats)
@@ -431,6 +492,7 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 def refresh_channel_stats(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                           out: str | None = None) -> DataFrame:
+    """Apply channel refresh replies to the channel table and write it with the request list."""
     from vidpulse.plans.channels import refresh_channel_stats as refresh
     from vidpulse.sources.sinks import write_new
 
@@ -444,6 +506,7 @@ def refresh_channel_stats(spark: SparkSession, root: str, as_of: datetime = REPO
 
 def extract_channels_upsert(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                             out: str | None = None) -> DataFrame:
+    """Normalise channel replies and upsert them, keeping first-seen published time and country."""
     from vidpulse.plans.channels import upsert_channel_records
     from vidpulse.sources.sinks import write_new
 
@@ -469,6 +532,7 @@ def extract_channels_publish(spark: SparkSession, root: str, as_of: datetime = R
 
 def upsert_seeds(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                  out: str | None = None) -> DataFrame:
+    """Merge the cleaned seed list into the channel table without clearing it."""
     from vidpulse.plans.channels import upsert_seeds as merge
     from vidpulse.sources.sinks import write_new
 
@@ -480,6 +544,7 @@ def upsert_seeds(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
 
 
 def seed_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Preview of a seed switch: channels it adds, drops or changes."""
     from vidpulse.plans.channels import seed_diff as diff
 
     t = _t(spark, root)
@@ -488,6 +553,7 @@ def seed_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                     out: str | None = None) -> DataFrame:
+    """Merge each seeded channel's latest uploads, with metadata, into the video queue."""
     from vidpulse.plans.videos import upsert_videos
     from vidpulse.sources.sinks import write_new
 
@@ -499,6 +565,7 @@ def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
 
 def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                        out: str | None = None) -> DataFrame:
+    """The scheduler's merge: enqueue and revive discovered uploads without touching metadata."""
     from vidpulse.plans.videos import upsert_video_queue as merge
     from vidpulse.sources.sinks import write_new
 
@@ -565,6 +632,7 @@ def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
 
 
 def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill missing metadata from landed replies, write the new queue and report failed ids."""
     from vidpulse.plans.videos import backfill_metadata
     from vidpulse.sources.sinks import write_new
 
