@@ -325,21 +325,31 @@ def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.parse_channel_messages(_t(spark, root).channel_messages)
 
 
-def encode_channel_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored channels encoded as keyed JSON topic messages."""
+def encode_channel_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored channels encoded as keyed JSON topic messages and published
+    to a landed topic copy (``sources.messages.publish_to_kafka`` for a
+    broker)."""
     from vidpulse.sources import messages
+    from vidpulse.sources.sinks import write_new
 
-    return messages.encode_channel_messages(_t(spark, root).channel_stats)
-
+    folder = _out(spark, out, "encode_channel_messages")
+    return write_new(messages.encode_channel_messages(_t(spark, root).channel_stats), f"{folder}/channel_topic")
 
-def quarantine_channel_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Topic messages that cannot become a channel record, with the first reason."""
-    from vidpulse.sources import messages
 
-    bad = messages.classify_channel_messages(_t(spark, root).channel_messages)
+def quarantine_channel_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Topic messages that cannot become a channel record, with the first
+    reason: the bad ones go with their raw value to a quarantine table, the
+    good ones to a clean copy for the consumers."""
     from pyspark.sql import functions as F
 
-    return bad.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    from vidpulse.sources import messages
+    from vidpulse.sources.sinks import write_new
+
+    folder = _out(spark, out, "quarantine_channel_messages")
+    good, bad = messages.quarantine_channel_messages(_t(spark, root).channel_messages)
+    write_new(good, f"{folder}/channel_topic_clean")
+    quarantined = write_new(bad, f"{folder}/channel_topic_quarantine")
+    return quarantined.select("partition", "offset", "reason").filter(F.col("reason").isNotNull())
 
 
 def latest_channel_records(spark: SparkSession, root: str) -> DataFrame:
