@@ -94,3 +94,8 @@ def test_replayed_batch_writes_nothing_twice(spark, tmp_path):
     writer(df, 0)
     writer(df.limit(0), 1)
     assert spark.read.parquet(sink).count() == 1
+
+
+def test_state_table_is_empty_before_the_first_batch(spark, tmp_path):
+    df = cs.read_state(spark, str(tmp_path / "nothing"))
+    assert df.count() == 0 and df.columns == cs.STATE_COLUMNS

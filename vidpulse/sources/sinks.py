@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` in full to ``path`` and return the written table."""
+    """Write ``df`` in full to ``path`` (replacing what is there) and return
+    the written table, read back with the same columns."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    spark = df.sparkSession
+    if partition_by:
+        return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

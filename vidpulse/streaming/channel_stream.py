@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from vidpulse import schemas
 from vidpulse.operators.metrics import engagement_metrics, with_size_tier
@@ -156,8 +159,19 @@ def channel_state_stream(source: DataFrame, table: str, checkpoint: str,
             .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start())
 
 
+STATE_SCHEMA = StructType([
+    StructField("channel_id", StringType()), StructField("kafka_timestamp", TimestampType()),
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("channel_title", StringType()), StructField("total_views", LongType()),
+    StructField("subscriber_count", LongType()), StructField("video_count", LongType()),
+    StructField("processed_at", TimestampType()),
+])
+
+
 def read_state(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of the channel state table (empty before the
+    first micro-batch)."""
     latest = current_version(spark, table)
     if latest is None:
-        return spark.createDataFrame([], schemas.CHANNEL_MESSAGES).limit(0)
-    return spark.read.parquet(latest).select(*STATE_COLUMNS)
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(latest)
