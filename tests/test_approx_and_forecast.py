@@ -100,3 +100,24 @@ def test_forecast_beats_or_matches_baseline_on_held_out(spark, scale, tmp_path):
         WHERE regexp_matches(video_id, '[A-H]$')
     """).fetchone()[0]
     assert abs(report["baseline_error"] - err) < 0.05
+
+
+def test_lower_median_is_exact_on_odd_shapes(spark):
+    import random
+
+    from vidpulse.operators.aggregates import lower_median_by
+
+    rng = random.Random(7)
+    groups = {
+        1: [5],
+        2: [3, 1],
+        3: [0, 0, 0, 10**12],
+        4: [rng.randint(-50, 10**9) for _ in range(999)],
+        5: [rng.choice([7, 7, 7, 8, 10**6]) for _ in range(500)],
+        6: [-5, -3, -3, 2],
+    }
+    rows = [(g, v) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r["g"]: r["m"] for r in lower_median_by(df, "g", "v", "m").collect()}
+    want = {g: sorted(vals)[(len(vals) + 1) // 2 - 1] for g, vals in groups.items()}
+    assert got == want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -114,21 +114,40 @@ def category_engagement(latest: DataFrame, videos: DataFrame) -> DataFrame:
     })
 
 
+# Log-scale buckets per doubling of the value; a bucket spans about 4.5%
+# of its values, so the bucket holding a median has few distinct values.
+BUCKETS_PER_DOUBLING = 16
+
+
+def _log_bucket(value: Column) -> Column:
+    """A bucket key that never decreases as ``value`` grows."""
+    pos = F.floor(F.log2(value.cast("double") + 1) * BUCKETS_PER_DOUBLING)
+    neg = -F.floor(F.log2(-value.cast("double") + 1) * BUCKETS_PER_DOUBLING) - 1
+    return F.when(value >= 0, pos).otherwise(neg).cast("long")
+
+
 def lower_median_by(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
     """Exact lower median per group: the smallest v with at least half of
-    the group's values <= v.
+    the group's values <= v (rank ceil(n / 2)).
 
-    Values are first counted per (group, value), a combinable aggregate, so
-    only distinct values reach the ranking; the running count per group is a
-    sort that can spill, unlike an in-memory percentile buffer.
+    Two passes that stay parallel however many values a group holds:
+    counts per (group, log bucket) locate the bucket holding the median rank
+    (cumulative counts over at most a few hundred buckets per group); then
+    only that bucket's distinct values are ranked. The located buckets (one
+    per group) are broadcast, bounded by the number of groups.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumns({
-        "_cum": F.sum("_c").over(w),
-        "_n": F.sum("_c").over(Window.partitionBy(group)),
-    })
-    return (ranked.filter(F.col("_cum") * 2 >= F.col("_n"))
+    keyed = df.select(group, value).filter(F.col(value).isNotNull()).withColumn("_b", _log_bucket(F.col(value)))
+    buckets = keyed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    located = (buckets.withColumns({"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy(group))})
+               .withColumn("_k", F.ceil(F.col("_n") / F.lit(2)))
+               .filter((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
+               .select(group, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_rank")))
+    inside = keyed.join(F.broadcast(located), [group, "_b"]).groupBy(group, value, "_rank").agg(
+        F.count(F.lit(1)).alias("_c"))
+    wv = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_cum", F.sum("_c").over(wv))
+    return (ranked.filter(F.col("_cum") >= F.col("_rank"))
             .groupBy(group).agg(F.min(value).cast("long").alias(out)))
 
 
