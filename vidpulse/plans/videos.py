@@ -123,13 +123,14 @@ def apply_polls(videos: DataFrame, video_responses: DataFrame) -> DataFrame:
     age = F.unix_micros("fetched_at") - F.unix_micros("published_at")
     interval, next_poll = cadence(age, F.col("fetched_at"))
     events = events.withColumns({"interval": interval, "next": F.when(F.col("returned"), next_poll)})
-    order = F.struct("batch_id")
+    # A video is mentioned at most once per poll, so batch_id orders its
+    # mentions; fixed-width values and ordering keep this a hash aggregate.
     per_video = events.groupBy("video_id").agg(
-        F.max_by(F.struct("fetched_at", "next"), order).alias("last"),
-        F.max_by("interval", F.when(F.col("returned"), order)).alias("interval"),
+        F.max_by("fetched_at", "batch_id").alias("polled_at"),
+        F.max_by("next", "batch_id").alias("next_poll"),
+        F.max_by("interval", F.when(F.col("returned"), F.col("batch_id"))).alias("interval"),
         F.max(F.when(~F.col("returned"), F.lit(1))).alias("vanished"),
-    ).select("video_id", F.col("last.fetched_at").alias("polled_at"), F.col("last.next").alias("next_poll"),
-             "interval", "vanished")
+    )
     on_match = {
         "last_polled_at": new("polled_at"),
         "next_poll_at": new("next_poll"),
