@@ -654,48 +654,45 @@ def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> Da
     return write_new(result.videos, f"{folder}/videos")
 
 
-def _archive_out(folder: str) -> dict[str, str]:
+def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tuple[dict, dict[str, str]]:
+    """The stored archives (for continuing their ids) and where new archive
+    rows are appended: ``archive_root`` when given (the archives'
+    own location, appended in place), else fresh folders under ``folder``.
+    Stored archive rows are never copied."""
     from vidpulse.plans.rotation import ARCHIVES
+    from vidpulse.sources.tables import table_path
 
-    return {name: f"{folder}/{name}" for name in ARCHIVES}
-
-
-def _copy_archives(spark: SparkSession, t: TableSet, folder: str) -> dict[str, DataFrame]:
-    """Start the output archives as copies of the stored ones, so appends
-    never touch the input location."""
-    from vidpulse.plans.rotation import ARCHIVES
-    from vidpulse.sources.sinks import write_new
-
-    return {name: write_new(t[name], f"{folder}/{name}") for name in ARCHIVES}
+    stored = {name: t[name] for name in ARCHIVES}
+    targets = {name: table_path(archive_root, name) if archive_root else f"{folder}/{name}" for name in ARCHIVES}
+    return stored, targets
 
 
 def archive_snapshot(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
-                     out: str | None = None) -> DataFrame:
-    """Append the active tables to (copies of) their archives; returns the
-    rows the snapshot archive gained."""
+                     out: str | None = None, archive_root: str | None = None) -> DataFrame:
+    """Append the active tables to their archives stamped with ``as_of``;
+    returns the rows the snapshot archive gained."""
     from vidpulse.plans.rotation import archive_snapshot as archive
 
     t = _t(spark, root)
     folder = _out(spark, out, "archive_snapshot")
-    archives = _copy_archives(spark, t, folder)
-    appended = archive(t.channel_stats, t.videos, t.view_timeseries, archives, as_of, _archive_out(folder))
+    stored, targets = _archive_targets(t, folder, archive_root)
+    appended = archive(t.channel_stats, t.videos, t.view_timeseries, stored, as_of, targets)
     if not appended:
         return t.view_timeseries_archive.limit(0)
     return appended["view_timeseries_archive"]
 
 
 def rotate_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Switch to the seed list; returns the new channel table."""
     from vidpulse.plans.rotation import rotate_channels as rotate
 
     t = _t(spark, root)
     folder = _out(spark, out, "rotate_channels")
-    archives = _copy_archives(spark, t, folder)
-    paths = dict(_archive_out(folder), counts=f"{folder}/counts_before",
-                 channel_stats=f"{folder}/channel_stats", videos=f"{folder}/videos",
-                 view_timeseries=f"{folder}/view_timeseries")
-    result = rotate(t.channel_stats, t.videos, t.view_timeseries, archives, t.channel_seeds, as_of, paths)
+    stored, targets = _archive_targets(t, folder, archive_root)
+    paths = dict(targets, counts=f"{folder}/counts_before", channel_stats=f"{folder}/channel_stats",
+                 videos=f"{folder}/videos", view_timeseries=f"{folder}/view_timeseries")
+    result = rotate(t.channel_stats, t.videos, t.view_timeseries, stored, t.channel_seeds, as_of, paths)
     return result.channels
 
 
