@@ -170,3 +170,22 @@ def test_merge_paths_agree(spark, sf001):
         large = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert, broadcast_rows=0)
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
         assert small.count() == t.videos.count() + (1 if on_insert else 0)
+
+
+def test_salted_top_n_matches_brute_force_on_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from vidpulse.operators.windows import top_n_per_key
+
+    rng = random.Random(3)
+    rows = [("hot", f"v{i:05d}", rng.randint(0, 40)) for i in range(3000)]
+    rows += [("cold", f"c{i}", rng.randint(0, 5)) for i in range(7)]
+    df = spark.createDataFrame(rows, "channel_id string, video_id string, t int")
+    got = top_n_per_key(df, ["channel_id"], [F.desc("t"), F.asc("video_id")], 50, salt_buckets=8).collect()
+    want = []
+    for key in ("hot", "cold"):
+        group = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[2], r[1]))
+        want += group[:50]
+    assert sorted(tuple(r) for r in got) == sorted(want)
