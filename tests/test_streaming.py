@@ -99,3 +99,13 @@ def test_replayed_batch_writes_nothing_twice(spark, tmp_path):
 def test_state_table_is_empty_before_the_first_batch(spark, tmp_path):
     df = cs.read_state(spark, str(tmp_path / "nothing"))
     assert df.count() == 0 and df.columns == cs.STATE_COLUMNS
+
+
+def test_state_versions_are_pruned_within_a_run(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    _land(spark, src, [[("a", _t(10), i)] for i in range(5)])
+    table, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    _run(cs.channel_state_stream(cs.read_landed_topic(spark, src), table, ckpt, trigger={"availableNow": True}))
+    versions = sorted(d for d in os.listdir(table) if d.startswith("v="))
+    assert len(versions) == 2
+    assert {r["total_views"] for r in cs.read_state(spark, table).collect()} == {4}

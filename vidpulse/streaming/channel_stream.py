@@ -131,12 +131,25 @@ def current_version(spark: SparkSession, table: str, before: int | None = None)
     return f"{table}/v={versions[-1]}" if versions else None
 
 
-def merge_latest_state(table: str):
+def _drop_version(spark: SparkSession, table: str, version: int) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}/v={version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def merge_latest_state(table: str, keep_versions: int = 2):
     """A ``foreachBatch`` keyed merge: version ``n`` of ``table`` is version
     ``n - 1`` with each channel replaced by the batch's newest record when
     that record arrived later. Version ``n`` is derived only from the batch
     and the last version before ``n``, so a replayed batch rewrites the same
-    rows."""
+    rows.
+
+    Versions this run wrote are pruned to the newest ``keep_versions`` (the
+    current one and the base a replay of it needs); versions written by
+    earlier runs are left alone.
+    """
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = latest_channel_records(parse_channel_messages(batch))
@@ -146,6 +159,10 @@ def merge_latest_state(table: str):
             merged = spark.read.parquet(prev).select(*STATE_COLUMNS).unionByName(changes)
         latest_per_key(merged, ["channel_id"], ARRIVAL_ORDER).write.mode("overwrite").parquet(
             f"{table}/v={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep_versions:
+            _drop_version(spark, table, written.pop(0))
     return merge
 
 
