@@ -57,3 +57,29 @@ def test_strict_integer_parsing(spark):
     df = spark.createDataFrame([(k,) for k in samples], "s string")
     got = {r["s"]: r["v"] for r in df.select("s", parse_int_strict(F.col("s")).alias("v")).collect()}
     assert got == samples
+
+
+def test_whole_days_and_iso_parsing_match_python(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from vidpulse.functions import iso_utc, parse_iso_ts, whole_days_between
+
+    rng = random.Random(5)
+    base = datetime(2025, 12, 1, tzinfo=timezone.utc)
+    starts = [base - timedelta(seconds=rng.randint(-10 ** 7, 10 ** 9)) for _ in range(300)]
+    starts += [base - timedelta(hours=2), base + timedelta(hours=36), base - timedelta(days=1),
+               base - timedelta(days=1, microseconds=-1)]
+    texts = [s.isoformat() for s in starts] + [s.astimezone(timezone(timedelta(hours=5, minutes=30))).isoformat()
+                                               for s in starts[:50]]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed = df.select("t", parse_iso_ts(F.col("t")).alias("ts"))
+    rows = parsed.select("t", "ts", whole_days_between(F.col("ts"), F.lit(base)).alias("days"),
+                         iso_utc(F.col("ts")).alias("back")).collect()
+    for r in rows:
+        want = datetime.fromisoformat(r["t"])
+        assert r["ts"].replace(tzinfo=timezone.utc) == want
+        seconds = (base - want).total_seconds()
+        assert r["days"] == int(seconds / 86400), r
+        assert datetime.fromisoformat(r["back"].replace("Z", "+00:00")) == want
+    bad = spark.createDataFrame([("",), ("garbage",), (None,)], "t string").select(parse_iso_ts(F.col("t")))
+    assert [r[0] for r in bad.collect()] == [None, None, None]

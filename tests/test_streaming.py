@@ -109,3 +109,22 @@ def test_state_versions_are_pruned_within_a_run(spark, tmp_path):
     versions = sorted(d for d in os.listdir(table) if d.startswith("v="))
     assert len(versions) == 2
     assert {r["total_views"] for r in cs.read_state(spark, table).collect()} == {4}
+
+
+def _state_rows(query) -> list[int]:
+    return [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p.get("stateOperators")]
+
+
+def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    _land(spark, src, EXAMPLE)
+    q1 = cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "o1"), str(tmp_path / "c1"),
+                           trigger={"availableNow": True})
+    _run(q1)
+    # Keyed on the channel alone, state holds every channel ever kept.
+    assert _state_rows(q1)[-1] == 3
+    q2 = cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "o2"), str(tmp_path / "c2"),
+                           within=True, trigger={"availableNow": True})
+    _run(q2)
+    # Within the watermark, entries expire: only recent channels remain.
+    assert _state_rows(q2)[-1] < 4
