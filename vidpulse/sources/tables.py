@@ -36,3 +36,18 @@ class TableSet:
         if name in schemas.TABLES:
             return self[name]
         raise AttributeError(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Read a table from a database over JDBC (the driver jar must be on the
+    classpath). With ``partition_column`` and bounds the read is split into
+    ``partitions`` parallel range queries instead of one."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions or 8))
+    return reader.load()
