@@ -12,11 +12,19 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-
-from vidpulse.operators import aggregates, history, joins, lookups, metrics, normalize
-from vidpulse.plans import dashboard
-from vidpulse.sources import responses
-from vidpulse.sources.tables import TableSet
+from pyspark.sql import functions as F
+
+from vidpulse.operators import aggregates, history, joins, lookups, metrics, normalize, quality, windows
+from vidpulse.operators import archive as archive_ops
+from vidpulse.operators import forecast as forecasting
+from vidpulse.plans import channels as channel_plans
+from vidpulse.plans import dashboard, extract, rotation, trends
+from vidpulse.plans import videos as video_plans
+from vidpulse.schemas import SNAPSHOT_COLUMNS
+from vidpulse.session import scratch_path
+from vidpulse.sources import messages, responses, seeds, sinks
+from vidpulse.sources.tables import TableSet, table_path
+from vidpulse.streaming import channel_stream
 
 # The reporting time used when none is given: the end of the tracked span.
 REPORT_AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
@@ -155,8 +163,6 @@ def channel_daily_views(spark: SparkSession, root: str) -> DataFrame:
 
 def trending_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, k: int = 20) -> DataFrame:
     """The ``k`` videos that gained the most views in the 24 h to ``as_of``."""
-    from pyspark.sql import functions as F
-
     t = _t(spark, root)
     gains = history.view_gain_since(t.view_timeseries, as_of, timedelta(hours=24)).withColumnRenamed(
         "views_delta", "views_24h")
@@ -167,8 +173,6 @@ def trending_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
 
 def top_videos_by_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed videos by their latest snapshot."""
-    from pyspark.sql import functions as F
-
     t = _t(spark, root)
     latest = history.latest_snapshot(t.view_timeseries)
     top = lookups.top_k(latest, [F.desc("view_count"), F.asc("video_id")], k,
@@ -190,26 +194,19 @@ def channel_deletion_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_growth_between_rotations(spark: SparkSession, root: str) -> DataFrame:
     """Subscriber and view change of each channel between consecutive archived rotations."""
-    from vidpulse.operators.archive import channel_growth_between_rotations as growth
-
-    return growth(_t(spark, root).channel_stats_archive)
+    return archive_ops.channel_growth_between_rotations(_t(spark, root).channel_stats_archive)
 
 
 def downsample_snapshots_daily(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Compact the history to one snapshot per video per day and write it
     partitioned by day."""
-    from pyspark.sql import functions as F
-
-    from vidpulse.session import scratch_path
-    from vidpulse.sources.sinks import replace_partitions
-
     compact = history.downsample_daily(_t(spark, root).view_timeseries)
     out = output or scratch_path(spark, "view_timeseries_daily")
     # Range-partition by (day, video) so each task writes few, video-sorted
     # files per day instead of one small file per day per task.
     dated = compact.withColumn("day", F.to_date("scraped_at"))
-    replace_partitions(dated.repartitionByRange("day", "video_id").sortWithinPartitions("day", "video_id"),
-                       out, ["day"])
+    sinks.replace_partitions(
+        dated.repartitionByRange("day", "video_id").sortWithinPartitions("day", "video_id"), out, ["day"])
     return spark.read.parquet(out).select(*compact.columns)
 
 
@@ -241,8 +238,6 @@ def approx_distinct_polled_videos(spark: SparkSession, root: str) -> DataFrame:
 def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of the latest views of each
     channel's tracked videos (Greenwald-Khanna sketches, merged map-side)."""
-    from pyspark.sql import functions as F
-
     t = _t(spark, root)
     slim = t.view_timeseries.select("id", "video_id", "scraped_at", "view_count")
     latest = history.latest_snapshot(slim).select("video_id", "view_count")
@@ -320,8 +315,6 @@ def explode_channel_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
     """Topic messages decoded into typed channel records; malformed ones become NULL fields."""
-    from vidpulse.sources import messages
-
     return messages.parse_channel_messages(_t(spark, root).channel_messages)
 
 
@@ -329,36 +322,24 @@ def encode_channel_messages(spark: SparkSession, root: str, out: str | None = No
     """Stored channels encoded as keyed JSON topic messages and published
     to a landed topic copy (``sources.messages.publish_to_kafka`` for a
     broker)."""
-    from vidpulse.sources import messages
-    from vidpulse.sources.sinks import write_new
-
     folder = _out(spark, out, "encode_channel_messages")
-    return write_new(messages.encode_channel_messages(_t(spark, root).channel_stats), f"{folder}/channel_topic")
+    return sinks.write_new(messages.encode_channel_messages(_t(spark, root).channel_stats), f"{folder}/channel_topic")
 
 
 def quarantine_channel_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Topic messages that cannot become a channel record, with the first
     reason: the bad ones go with their raw value to a quarantine table, the
     good ones to a clean copy for the consumers."""
-    from pyspark.sql import functions as F
-
-    from vidpulse.sources import messages
-    from vidpulse.sources.sinks import write_new
-
     folder = _out(spark, out, "quarantine_channel_messages")
     good, bad = messages.quarantine_channel_messages(_t(spark, root).channel_messages)
-    write_new(good, f"{folder}/channel_topic_clean")
-    quarantined = write_new(bad, f"{folder}/channel_topic_quarantine")
+    sinks.write_new(good, f"{folder}/channel_topic_clean")
+    quarantined = sinks.write_new(bad, f"{folder}/channel_topic_quarantine")
     return quarantined.select("partition", "offset", "reason").filter(F.col("reason").isNotNull())
 
 
 def latest_channel_records(spark: SparkSession, root: str) -> DataFrame:
     """The newest record of each channel on the topic by arrival (broker time, partition, offset)."""
-    from vidpulse.streaming.channel_stream import latest_channel_records as latest
-
-    from vidpulse.sources import messages
-
-    return latest(messages.parse_channel_messages(_t(spark, root).channel_messages))
+    return channel_stream.latest_channel_records(messages.parse_channel_messages(_t(spark, root).channel_messages))
 
 
 # Polling --------------------------------------------------------------------------
@@ -375,10 +356,8 @@ def poll_cadence_two_tier(spark: SparkSession, root: str, as_of: datetime = REPO
 
 def request_batches(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The due list cut into API requests of at most 50 ids, in due order."""
-    from vidpulse.operators.windows import request_batches as cut
-
     due = lookups.due_videos(_t(spark, root).videos, as_of)
-    return cut(due, ["next_poll_at", "video_id"], "video_id")
+    return windows.request_batches(due, ["next_poll_at", "video_id"], "video_id")
 
 
 def vanished_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -400,11 +379,9 @@ def attach_published_at(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_defaults(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """New snapshot rows with serial ids after the largest stored id and defaults filled."""
-    from vidpulse.operators.quality import assign_snapshot_ids
-
     t = _t(spark, root)
     stats, _ = normalize.normalize_video_stats(t.video_responses)
-    return assign_snapshot_ids(stats, t.view_timeseries, as_of)
+    return quality.assign_snapshot_ids(stats, t.view_timeseries, as_of)
 
 
 # Ingestion pieces -------------------------------------------------------------------
@@ -424,9 +401,7 @@ def discover_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
 
 def latest_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, n: int = 50) -> DataFrame:
     """One page of uploads per channel: the ``n`` newest discovered."""
-    from vidpulse.operators.windows import latest_uploads as page
-
-    return page(discover_uploads(spark, root, as_of), n)
+    return windows.latest_uploads(discover_uploads(spark, root, as_of), n)
 
 
 def split_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -447,18 +422,12 @@ def resolve_trend_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def load_seed_list(spark: SparkSession, root: str) -> DataFrame:
     """The seed list cleaned and typed; unusable lines are rejected with a reason."""
-    from vidpulse.sources.seeds import load_seed_list as load
-
-    return load(_t(spark, root).channel_seeds)[0]
+    return seeds.load_seed_list(_t(spark, root).channel_seeds)[0]
 
 
 def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) -> DataFrame:
     """Preview a seed switch without writing: the first seeds and the count."""
-    from pyspark.sql import functions as F
-
-    from vidpulse.sources.seeds import load_seed_list as load
-
-    accepted = load(_t(spark, root).channel_seeds)[0]
+    accepted = seeds.load_seed_list(_t(spark, root).channel_seeds)[0]
     count = accepted.select(F.count(F.lit(1))).scalar()
     return accepted.orderBy("line_no").limit(preview).select(
         "line_no", "channel_id", "channel_title", count.alias("seed_count"))
@@ -466,27 +435,21 @@ def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) ->
 
 def check_rows(spark: SparkSession, root: str) -> DataFrame:
     """Channel, video and snapshot rows that break the declared column rules, with reasons."""
-    from vidpulse.operators.quality import check_rows as check
-
     t = _t(spark, root)
-    return (check(t.channel_stats, "channel_stats")[1]
-            .unionByName(check(t.videos, "videos")[1])
-            .unionByName(check(t.view_timeseries, "view_timeseries")[1]))
+    return (quality.check_rows(t.channel_stats, "channel_stats")[1]
+            .unionByName(quality.check_rows(t.videos, "videos")[1])
+            .unionByName(quality.check_rows(t.view_timeseries, "view_timeseries")[1]))
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate primary keys and orphan foreign keys across the three tables."""
-    from vidpulse.operators.quality import check_keys as check
-
     t = _t(spark, root)
-    return check(t.channel_stats, t.videos, t.view_timeseries)
+    return quality.check_keys(t.channel_stats, t.videos, t.view_timeseries)
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """The channel table brought to the current schema (missing title filled from the channel title)."""
-    from vidpulse.operators.quality import evolve_schema as evolve
-
-    return evolve(_t(spark, root).channel_stats)
+    return quality.evolve_schema(_t(spark, root).channel_stats)
 
 
 # Write path -----------------------------------------------------------------------------
@@ -495,93 +458,71 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
 # read back from what was written.
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    from vidpulse.session import scratch_path
-
     return out or scratch_path(spark, name)
 
 
 def refresh_channel_stats(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                           out: str | None = None) -> DataFrame:
     """Apply channel refresh replies to the channel table and write it with the request list."""
-    from vidpulse.plans.channels import refresh_channel_stats as refresh
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "refresh_channel_stats")
-    result = refresh(t.channel_stats, t.channel_responses, as_of)
-    write_new(result.requests, f"{folder}/channel_requests")
-    write_new(result.rejects, f"{folder}/rejects")
-    return write_new(result.channels, f"{folder}/channel_stats")
+    result = channel_plans.refresh_channel_stats(t.channel_stats, t.channel_responses, as_of)
+    sinks.write_new(result.requests, f"{folder}/channel_requests")
+    sinks.write_new(result.rejects, f"{folder}/rejects")
+    return sinks.write_new(result.channels, f"{folder}/channel_stats")
 
 
 def extract_channels_upsert(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                             out: str | None = None) -> DataFrame:
     """Normalise channel replies and upsert them, keeping first-seen published time and country."""
-    from vidpulse.plans.channels import upsert_channel_records
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "extract_channels_upsert")
-    result = upsert_channel_records(t.channel_stats, t.channel_responses, as_of)
-    write_new(result.rejects, f"{folder}/rejects")
-    return write_new(result.channels, f"{folder}/channel_stats")
+    result = channel_plans.upsert_channel_records(t.channel_stats, t.channel_responses, as_of)
+    sinks.write_new(result.rejects, f"{folder}/rejects")
+    return sinks.write_new(result.channels, f"{folder}/channel_stats")
 
 
 def extract_channels_publish(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                              out: str | None = None) -> DataFrame:
     """Landed channel replies as keyed topic messages, landed as a topic
     copy (use ``sources.messages.publish_to_kafka`` for a broker)."""
-    from vidpulse.plans.extract import channel_messages_from_replies
-    from vidpulse.sources.sinks import write_new
-
     folder = _out(spark, out, "extract_channels_publish")
-    result = channel_messages_from_replies(_t(spark, root).channel_responses, as_of)
-    write_new(result.rejects, f"{folder}/rejects")
-    return write_new(result.messages, f"{folder}/channel_topic")
+    result = extract.channel_messages_from_replies(_t(spark, root).channel_responses, as_of)
+    sinks.write_new(result.rejects, f"{folder}/rejects")
+    return sinks.write_new(result.messages, f"{folder}/channel_topic")
 
 
 def upsert_seeds(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                  out: str | None = None) -> DataFrame:
     """Merge the cleaned seed list into the channel table without clearing it."""
-    from vidpulse.plans.channels import upsert_seeds as merge
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "upsert_seeds")
-    result = merge(t.channel_stats, t.channel_seeds, as_of)
-    write_new(result.rejects, f"{folder}/rejects")
-    return write_new(result.channels, f"{folder}/channel_stats")
+    result = channel_plans.upsert_seeds(t.channel_stats, t.channel_seeds, as_of)
+    sinks.write_new(result.rejects, f"{folder}/rejects")
+    return sinks.write_new(result.channels, f"{folder}/channel_stats")
 
 
 def seed_diff(spark: SparkSession, root: str) -> DataFrame:
     """Preview of a seed switch: channels it adds, drops or changes."""
-    from vidpulse.plans.channels import seed_diff as diff
-
     t = _t(spark, root)
-    return diff(t.channel_stats, t.channel_seeds)
+    return channel_plans.seed_diff(t.channel_stats, t.channel_seeds)
 
 
 def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                     out: str | None = None) -> DataFrame:
     """Merge each seeded channel's latest uploads, with metadata, into the video queue."""
-    from vidpulse.plans.videos import upsert_videos
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "enqueue_uploads")
-    merged = upsert_videos(t.videos, t.channel_stats, t.playlist_responses, t.video_responses, as_of)
-    return write_new(merged, f"{folder}/videos")
+    merged = video_plans.upsert_videos(t.videos, t.channel_stats, t.playlist_responses, t.video_responses, as_of)
+    return sinks.write_new(merged, f"{folder}/videos")
 
 
 def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                        out: str | None = None) -> DataFrame:
     """The scheduler's merge: enqueue and revive discovered uploads without touching metadata."""
-    from vidpulse.plans.videos import upsert_video_queue as merge
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "upsert_video_queue")
-    return write_new(merge(t.videos, t.channel_stats, t.playlist_responses, as_of), f"{folder}/videos")
+    return sinks.write_new(video_plans.upsert_video_queue(t.videos, t.channel_stats, t.playlist_responses, as_of), f"{folder}/videos")
 
 
 def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -589,17 +530,13 @@ def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
     """The twelve-hourly ingestion: refresh the seeded channels from their
     replies, then enqueue their latest uploads with metadata. Returns the
     new video table; the new channel table is written beside it."""
-    from vidpulse.plans.channels import refresh_channel_stats as refresh
-    from vidpulse.plans.videos import upsert_videos
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "ingest_cycle")
-    refreshed = refresh(t.channel_stats, t.channel_responses, as_of)
-    channels = write_new(refreshed.channels, f"{folder}/channel_stats")
-    write_new(refreshed.rejects, f"{folder}/channel_rejects")
-    merged = upsert_videos(t.videos, channels, t.playlist_responses, t.video_responses, as_of)
-    return write_new(merged, f"{folder}/videos")
+    refreshed = channel_plans.refresh_channel_stats(t.channel_stats, t.channel_responses, as_of)
+    channels = sinks.write_new(refreshed.channels, f"{folder}/channel_stats")
+    sinks.write_new(refreshed.rejects, f"{folder}/channel_rejects")
+    merged = video_plans.upsert_videos(t.videos, channels, t.playlist_responses, t.video_responses, as_of)
+    return sinks.write_new(merged, f"{folder}/videos")
 
 
 def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None,
@@ -607,51 +544,37 @@ def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, o
     """Apply landed view-count replies: reschedule, soft-delete, append the
     run's snapshots (replaced when the run is repeated) and count the run.
     Returns the new video table."""
-    from pyspark.sql import functions as F
-
-    from vidpulse.plans.videos import poll_cycle as cycle
-    from vidpulse.sources.sinks import replace_partitions, write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "poll_cycle")
-    result = cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
-    write_new(result.requests, f"{folder}/requests")
+    result = video_plans.poll_cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
+    sinks.write_new(result.requests, f"{folder}/requests")
     snaps = result.snapshots.withColumns({"scrape_date": F.to_date("scraped_at"), "run_id": F.lit(run_id)})
-    replace_partitions(snaps, f"{folder}/view_timeseries", ["scrape_date", "run_id"])
-    write_new(result.rejects, f"{folder}/rejects")
-    write_new(result.counts, f"{folder}/run_counts")
-    return write_new(result.videos, f"{folder}/videos")
+    sinks.replace_partitions(snaps, f"{folder}/view_timeseries", ["scrape_date", "run_id"])
+    sinks.write_new(result.rejects, f"{folder}/rejects")
+    sinks.write_new(result.counts, f"{folder}/run_counts")
+    return sinks.write_new(result.videos, f"{folder}/videos")
 
 
 def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                    out: str | None = None) -> DataFrame:
     """The snapshots a poll cycle appends, partitioned by scrape date."""
-    from pyspark.sql import functions as F
-
-    from vidpulse.plans.videos import poll_snapshots as snapshots
-    from vidpulse.schemas import SNAPSHOT_COLUMNS
-    from vidpulse.sources.sinks import replace_partitions, write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "poll_snapshots")
-    snaps, rejects = snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
-    write_new(rejects, f"{folder}/rejects")
-    replace_partitions(snaps.withColumn("scrape_date", F.to_date("scraped_at")), f"{folder}/view_timeseries",
-                       ["scrape_date"])
+    snaps, rejects = video_plans.poll_snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
+    sinks.write_new(rejects, f"{folder}/rejects")
+    sinks.replace_partitions(snaps.withColumn("scrape_date", F.to_date("scraped_at")),
+                             f"{folder}/view_timeseries", ["scrape_date"])
     return spark.read.parquet(f"{folder}/view_timeseries").select(*SNAPSHOT_COLUMNS)
 
 
 def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fill missing metadata from landed replies, write the new queue and report failed ids."""
-    from vidpulse.plans.videos import backfill_metadata
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "backfill_cycle")
-    result = backfill_metadata(t.videos, t.video_responses)
-    write_new(result.failed, f"{folder}/failed_ids")
-    write_new(result.counts, f"{folder}/counts")
-    return write_new(result.videos, f"{folder}/videos")
+    result = video_plans.backfill_metadata(t.videos, t.video_responses)
+    sinks.write_new(result.failed, f"{folder}/failed_ids")
+    sinks.write_new(result.counts, f"{folder}/counts")
+    return sinks.write_new(result.videos, f"{folder}/videos")
 
 
 def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tuple[dict, dict[str, str]]:
@@ -659,11 +582,8 @@ def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tupl
     rows are appended: ``archive_root`` when given (the archives'
     own location, appended in place), else fresh folders under ``folder``.
     Stored archive rows are never copied."""
-    from vidpulse.plans.rotation import ARCHIVES
-    from vidpulse.sources.tables import table_path
-
-    stored = {name: t[name] for name in ARCHIVES}
-    targets = {name: table_path(archive_root, name) if archive_root else f"{folder}/{name}" for name in ARCHIVES}
+    stored = {name: t[name] for name in rotation.ARCHIVES}
+    targets = {name: table_path(archive_root, name) if archive_root else f"{folder}/{name}" for name in rotation.ARCHIVES}
     return stored, targets
 
 
@@ -671,12 +591,10 @@ def archive_snapshot(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
                      out: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Append the active tables to their archives stamped with ``as_of``;
     returns the rows the snapshot archive gained."""
-    from vidpulse.plans.rotation import archive_snapshot as archive
-
     t = _t(spark, root)
     folder = _out(spark, out, "archive_snapshot")
     stored, targets = _archive_targets(t, folder, archive_root)
-    appended = archive(t.channel_stats, t.videos, t.view_timeseries, stored, as_of, targets)
+    appended = rotation.archive_snapshot(t.channel_stats, t.videos, t.view_timeseries, stored, as_of, targets)
     if not appended:
         return t.view_timeseries_archive.limit(0)
     return appended["view_timeseries_archive"]
@@ -685,42 +603,32 @@ def archive_snapshot(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
 def rotate_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                     out: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Switch to the seed list; returns the new channel table."""
-    from vidpulse.plans.rotation import rotate_channels as rotate
-
     t = _t(spark, root)
     folder = _out(spark, out, "rotate_channels")
     stored, targets = _archive_targets(t, folder, archive_root)
     paths = dict(targets, counts=f"{folder}/counts_before", channel_stats=f"{folder}/channel_stats",
                  videos=f"{folder}/videos", view_timeseries=f"{folder}/view_timeseries")
-    result = rotate(t.channel_stats, t.videos, t.view_timeseries, stored, t.channel_seeds, as_of, paths)
+    result = rotation.rotate_channels(t.channel_stats, t.videos, t.view_timeseries, stored, t.channel_seeds, as_of, paths)
     return result.channels
 
 
 def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove channels that left the seed list; returns surviving snapshots."""
-    from vidpulse.plans.rotation import remove_unseeded
-
     t = _t(spark, root)
     folder = _out(spark, out, "cascade_delete")
     paths = {n: f"{folder}/{n}" for n in ("channel_stats", "videos", "view_timeseries")}
-    result = remove_unseeded(t.channel_stats, t.videos, t.view_timeseries, t.channel_seeds, paths)
-    from vidpulse.sources.sinks import write_new
-
-    write_new(result.counts, f"{folder}/removed_counts")
+    result = rotation.remove_unseeded(t.channel_stats, t.videos, t.view_timeseries, t.channel_seeds, paths)
+    sinks.write_new(result.counts, f"{folder}/removed_counts")
     return result.history
 
 
 def capture_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record the trend runs' wide snapshots and append them, with new ids,
     to the trend table."""
-    from vidpulse.plans.trends import capture_trends as capture
-    from vidpulse.plans.trends import with_trend_ids
-    from vidpulse.sources.sinks import append
-
     t = _t(spark, root)
     folder = _out(spark, out, "capture_trends")
-    records = capture(t.trend_runs, t.channel_responses, t.playlist_responses, t.video_responses)
-    append(with_trend_ids(records, None), f"{folder}/video_trends")
+    records = trends.capture_trends(t.trend_runs, t.channel_responses, t.playlist_responses, t.video_responses)
+    sinks.append(trends.with_trend_ids(records, None), f"{folder}/video_trends")
     return spark.read.parquet(f"{folder}/video_trends").select(*records.columns)
 
 
@@ -733,17 +641,14 @@ def batch_enrich_channels(spark: SparkSession, root: str, out: str | None = None
 def forecast_view_curve(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Learn the 30-day view curve of new uploads, save the fitted model and
     the held-out report, and return the held-out predictions."""
-    from vidpulse.operators.forecast import forecast
-    from vidpulse.sources.sinks import write_new
-
     t = _t(spark, root)
     folder = _out(spark, out, "forecast_view_curve")
     per_day = aggregates.views_by_day_of_age(t.view_timeseries, t.videos)
-    result = forecast(per_day, t.videos, t.view_timeseries)
-    write_new(result.model.curve, f"{folder}/model/curve")
-    write_new(result.model.effects, f"{folder}/model/cell_effects")
-    write_new(result.report, f"{folder}/report")
-    predictions = write_new(result.predictions, f"{folder}/predictions")
+    result = forecasting.forecast(per_day, t.videos, t.view_timeseries)
+    sinks.write_new(result.model.curve, f"{folder}/model/curve")
+    sinks.write_new(result.model.effects, f"{folder}/model/cell_effects")
+    sinks.write_new(result.report, f"{folder}/report")
+    predictions = sinks.write_new(result.predictions, f"{folder}/predictions")
     result.release()
     return predictions
 
