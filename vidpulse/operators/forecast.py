@@ -64,16 +64,27 @@ def _log1p(c: Column) -> Column:
     return F.log1p(c.cast("double"))
 
 
-def fit_cells(train: DataFrame, curve: DataFrame, cells: DataFrame, k: float) -> DataFrame:
-    """``(cell, effect)``: shrunk median log-residual per cell."""
-    if k == float("inf"):
-        return cells.select("cell").distinct().withColumn("effect", F.lit(0.0))
+def cell_stats(train: DataFrame, curve: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(cell, m, n)``: median log-residual over the curve and number of
+    training videos per cell. Shrinkage only rescales ``m``, so one pass
+    serves every candidate strength."""
     res = (train.join(F.broadcast(curve), "day").join(cells, "video_id")
            .withColumn("r", _log1p(F.col("views")) - _log1p(F.col("base_views"))))
-    agg = res.groupBy("cell").agg(
+    return res.groupBy("cell").agg(
         F.percentile_approx("r", 0.5, QUANTILE_ACCURACY).alias("m"),
         F.count_distinct("video_id").alias("n"))
-    return agg.select("cell", (F.col("m") * F.col("n") / (F.col("n") + F.lit(k))).alias("effect"))
+
+
+def shrunk_effect(k: float) -> Column:
+    """A cell's effect at shrinkage ``k`` (0 for ``k = inf``)."""
+    if k == float("inf"):
+        return F.lit(0.0)
+    return F.col("m") * F.col("n") / (F.col("n") + F.lit(k))
+
+
+def fit_cells(train: DataFrame, curve: DataFrame, cells: DataFrame, k: float) -> DataFrame:
+    """``(cell, effect)``: shrunk median log-residual per cell."""
+    return cell_stats(train, curve, cells).select("cell", shrunk_effect(k).alias("effect"))
 
 
 def predict(targets: DataFrame, curve: DataFrame, effects: DataFrame, cells: DataFrame) -> DataFrame:
@@ -120,18 +131,29 @@ class ForecastResult:
 
 def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> ForecastModel:
     """Fit on training videos: choose the shrinkage on a hash split, then
-    refit the curve and cells on all of them."""
+    refit the curve and cells on all of them.
+
+    Every candidate is scored in one pass: the validation videos' days are
+    exploded once with one prediction column per candidate, and one
+    aggregate gives all the errors (a handful of numbers reach the driver).
+    """
     fold = F.pmod(F.xxhash64("video_id"), F.lit(validation_share)) == 0
     inner, valid = per_day.filter(~fold), per_day.filter(fold)
-    inner_curve = full_curve(inner).cache()
-    scores = []
-    for k in SHRINKAGE_GRID:
-        eff = fit_cells(inner, inner_curve, cells, k)
-        err = median_abs_log_error(predict(valid, inner_curve, eff, cells), valid)
-        scores.append((k, per_day.sparkSession.range(1).select(err.alias("e")).first()["e"]))
-    inner_curve.unpersist()
-    valid_scores = [(k, e) for k, e in scores if e is not None]
-    best = min(valid_scores, key=lambda s: (s[1], -s[0]))[0] if valid_scores else float("inf")
+    inner_curve = full_curve(inner)
+    stats = cell_stats(inner, inner_curve, cells)
+    per_video = (valid.select("video_id").distinct().join(cells, "video_id", "left")
+                 .join(F.broadcast(stats), "cell", "left")
+                 .select("video_id", *[F.coalesce(shrunk_effect(k), F.lit(0.0)).alias(f"e{i}")
+                                       for i, k in enumerate(SHRINKAGE_GRID)]))
+    scored = valid.join(per_video, "video_id").join(F.broadcast(inner_curve), "day")
+    errors = []
+    for i, _ in enumerate(SHRINKAGE_GRID):
+        pred = F.greatest(F.round(F.expm1(_log1p(F.col("base_views")) + F.col(f"e{i}"))), F.lit(0.0))
+        err = F.abs(_log1p(pred) - _log1p(F.col("views")))
+        errors.append(F.percentile_approx(err, 0.5, QUANTILE_ACCURACY).alias(f"err{i}"))
+    row = scored.agg(*errors).first()
+    scores = [(k, row[f"err{i}"]) for i, k in enumerate(SHRINKAGE_GRID) if row[f"err{i}"] is not None]
+    best = min(scores, key=lambda s: (s[1], -s[0]))[0] if scores else float("inf")
     curve = full_curve(per_day)
     return ForecastModel(curve, fit_cells(per_day, curve, cells, best), best)
 
