@@ -24,6 +24,9 @@ BASE_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Numbered rows are checkpointed (see operators.windows.global_ordinal);
+    # let Spark delete those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
