@@ -16,8 +16,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, weeks and ISO-8601 text are UTC throughout; pin the session
+    time zone so a caller's local zone cannot shift them."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its declared schema."""
+    ensure_utc(spark)
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
@@ -26,6 +34,7 @@ class TableSet:
     """The tables of one deployment, read lazily by name."""
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root
 
