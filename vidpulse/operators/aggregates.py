@@ -11,14 +11,13 @@ def dominant_category(videos: DataFrame) -> DataFrame:
     any status; ties go to the smallest id as text ('10' before '2').
 
     Two aggregates, both combined map-side: counts per (channel, category),
-    then the best pair per channel with ``max_by`` on (count, reversed id)
-    so no channel's categories are ever sorted in one task.
+    then the best pair per channel with ``min_by`` on (-count, id), so a
+    channel with many videos is reduced before it is shuffled.
     """
     counts = (videos.filter(F.col("category_id").isNotNull())
               .groupBy("channel_id", "category_id").agg(F.count(F.lit(1)).alias("n")))
-    # Largest count first, then smallest category: order by (n, -category)
-    # expressed as (n, inverted bytes) is awkward; min_by on (-n, category)
-    # gives the same choice.
+    # The smallest (-count, category) is the largest count, ties to the
+    # smallest category.
     best = counts.groupBy("channel_id").agg(
         F.min_by("category_id", F.struct((-F.col("n")).alias("neg_n"), F.col("category_id"))).alias("tier_category"))
     return best
