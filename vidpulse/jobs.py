@@ -514,7 +514,7 @@ def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
     t = _t(spark, root)
     folder = _out(spark, out, "enqueue_uploads")
     merged = video_plans.upsert_videos(t.videos, t.channel_stats, t.playlist_responses, t.video_responses, as_of)
-    return sinks.write_new(merged, f"{folder}/videos")
+    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -522,7 +522,8 @@ def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_
     """The scheduler's merge: enqueue and revive discovered uploads without touching metadata."""
     t = _t(spark, root)
     folder = _out(spark, out, "upsert_video_queue")
-    return sinks.write_new(video_plans.upsert_video_queue(t.videos, t.channel_stats, t.playlist_responses, as_of), f"{folder}/videos")
+    merged = video_plans.upsert_video_queue(t.videos, t.channel_stats, t.playlist_responses, as_of)
+    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -536,7 +537,7 @@ def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
     channels = sinks.write_new(refreshed.channels, f"{folder}/channel_stats")
     sinks.write_new(refreshed.rejects, f"{folder}/channel_rejects")
     merged = video_plans.upsert_videos(t.videos, channels, t.playlist_responses, t.video_responses, as_of)
-    return sinks.write_new(merged, f"{folder}/videos")
+    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None,
@@ -549,10 +550,11 @@ def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, o
     result = video_plans.poll_cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(result.requests, f"{folder}/requests")
     snaps = result.snapshots.withColumns({"scrape_date": F.to_date("scraped_at"), "run_id": F.lit(run_id)})
-    sinks.replace_partitions(snaps, f"{folder}/view_timeseries", ["scrape_date", "run_id"])
+    sinks.replace_partitions(snaps.sortWithinPartitions("scrape_date", "run_id", *sinks.SNAPSHOT_SORT),
+                             f"{folder}/view_timeseries", ["scrape_date", "run_id"])
     sinks.write_new(result.rejects, f"{folder}/rejects")
     sinks.write_new(result.counts, f"{folder}/run_counts")
-    return sinks.write_new(result.videos, f"{folder}/videos")
+    return sinks.write_new(result.videos, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -562,7 +564,8 @@ def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
     folder = _out(spark, out, "poll_snapshots")
     snaps, rejects = video_plans.poll_snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(rejects, f"{folder}/rejects")
-    sinks.replace_partitions(snaps.withColumn("scrape_date", F.to_date("scraped_at")),
+    dated = snaps.withColumn("scrape_date", F.to_date("scraped_at"))
+    sinks.replace_partitions(dated.sortWithinPartitions("scrape_date", *sinks.SNAPSHOT_SORT),
                              f"{folder}/view_timeseries", ["scrape_date"])
     return spark.read.parquet(f"{folder}/view_timeseries").select(*SNAPSHOT_COLUMNS)
 
@@ -574,7 +577,7 @@ def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> Da
     result = video_plans.backfill_metadata(t.videos, t.video_responses)
     sinks.write_new(result.failed, f"{folder}/failed_ids")
     sinks.write_new(result.counts, f"{folder}/counts")
-    return sinks.write_new(result.videos, f"{folder}/videos")
+    return sinks.write_new(result.videos, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tuple[dict, dict[str, str]]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vidpulse.operators.archive import archive_rows, cascade_delete
 from vidpulse.plans.channels import seeds_as_channels
 from vidpulse.sources.seeds import load_seed_list
-from vidpulse.sources.sinks import append, write_new
+from vidpulse.sources.sinks import SNAPSHOT_SORT, VIDEO_QUEUE_SORT, append, write_new
 
 ARCHIVES = ["channel_stats_archive", "videos_archive", "view_timeseries_archive"]
 
@@ -92,8 +92,8 @@ def remove_unseeded(channels: DataFrame, videos: DataFrame, history: DataFrame,
     keep = seeds.select("channel_id")
     ch, vid, hist = cascade_delete(channels, videos, history, keep)
     ch_w = write_new(ch, out["channel_stats"])
-    vid_w = write_new(vid, out["videos"])
-    hist_w = write_new(hist, out["view_timeseries"])
+    vid_w = write_new(vid, out["videos"], sort_by=VIDEO_QUEUE_SORT)
+    hist_w = write_new(hist, out["view_timeseries"], sort_by=SNAPSHOT_SORT)
     removed = table_counts({"channel_stats": channels, "videos": videos, "view_timeseries": history}).join(
         table_counts({"channel_stats": ch_w, "videos": vid_w, "view_timeseries": hist_w})
         .withColumnRenamed("rows", "kept"), "table_name").select(

@@ -7,9 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` in full to ``path`` (replacing what is there) and return
-    the written table, read back with the same columns."""
+    the written table, read back with the same columns.
+
+    ``sort_by`` sorts rows inside each written file (no shuffle), so Parquet
+    row-group statistics let later filters on those columns skip data.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,6 +27,11 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return spark.read.schema(df.schema).parquet(path)
 
 
+# File layouts: the queue is read by due time, snapshots by video and time.
+VIDEO_QUEUE_SORT = ["next_poll_at", "video_id"]
+SNAPSHOT_SORT = ["video_id", "scraped_at"]
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append by partition: partitions present in ``df`` are replaced, the
     others kept, so re-running a batch never duplicates rows."""
