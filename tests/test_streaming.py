@@ -128,3 +128,20 @@ def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark,
     _run(q2)
     # Within the watermark, entries expire: only recent channels remain.
     assert _state_rows(q2)[-1] < 4
+
+
+def test_dedup_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
+    whole_src, part_src = str(tmp_path / "whole"), str(tmp_path / "part")
+    _land(spark, whole_src, EXAMPLE)
+    sink_a, ckpt_a = str(tmp_path / "a"), str(tmp_path / "ca")
+    _run(cs.channel_stream(cs.read_landed_topic(spark, whole_src), sink_a, ckpt_a, within=True,
+                           trigger={"availableNow": True}))
+    _land(spark, part_src, EXAMPLE[:2])
+    sink_b, ckpt_b = str(tmp_path / "b"), str(tmp_path / "cb")
+    _run(cs.channel_stream(cs.read_landed_topic(spark, part_src), sink_b, ckpt_b, within=True,
+                           trigger={"availableNow": True}))
+    _land(spark, part_src, EXAMPLE[2:], start=2)
+    _run(cs.channel_stream(cs.read_landed_topic(spark, part_src), sink_b, ckpt_b, within=True,
+                           trigger={"availableNow": True}))
+    rows = lambda sink: sorted((r["channel_id"], r["total_views"]) for r in cs.read_sink(spark, sink).collect())
+    assert rows(sink_b) == rows(sink_a) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
