@@ -121,3 +121,19 @@ def test_lower_median_is_exact_on_odd_shapes(spark):
     got = {r["g"]: r["m"] for r in lower_median_by(df, "g", "v", "m").collect()}
     want = {g: sorted(vals)[(len(vals) + 1) // 2 - 1] for g, vals in groups.items()}
     assert got == want
+
+
+def test_saved_forecast_model_serves_the_same_predictions(spark, tmp_path):
+    from tests.conftest import data_dir
+    from vidpulse.operators.forecast import is_holdout, load_model, serve
+    from vidpulse.sources.tables import TableSet
+
+    root = data_dir("sf0.01")
+    out = str(tmp_path / "forecast")
+    preds = {(r["video_id"], r["day"]): r["views"] for r in jobs.forecast_view_curve(spark, root, out=out).collect()}
+    model = load_model(spark, f"{out}/model")
+    from pyspark.sql import functions as F
+
+    uploads = TableSet(spark, root).videos.filter(is_holdout(F.col("video_id")))
+    served = {(r["video_id"], r["day"]): r["views"] for r in serve(model, uploads).collect()}
+    assert preds and all(served[k] == v for k, v in preds.items())

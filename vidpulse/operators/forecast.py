@@ -179,3 +179,17 @@ def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame) -> Forec
         median_abs_log_error(base_preds, held).alias("baseline_error"),
         F.lit(model.shrinkage).alias("shrinkage"))
     return ForecastResult(preds, model, report, [per_day, cells])
+
+
+def load_model(spark, folder: str) -> ForecastModel:
+    """A fitted model saved by the forecast job (``curve`` and
+    ``cell_effects`` under ``folder``)."""
+    curve = spark.read.parquet(f"{folder}/curve")
+    effects = spark.read.parquet(f"{folder}/cell_effects")
+    return ForecastModel(curve, effects, float("nan"))
+
+
+def serve(model: ForecastModel, uploads: DataFrame) -> DataFrame:
+    """30-day view curves for new uploads from their title, thumbnail URL
+    and scheduled upload time: ``(video_id, day, views)``."""
+    return predict(uploads.select("video_id"), model.curve, model.effects, feature_cell(uploads))
