@@ -667,3 +667,9 @@ def overdue_videos(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
                    grace_minutes: int = 60) -> DataFrame:
     """Active videos more than an hour past their poll time."""
     return lookups.overdue_videos(_t(spark, root).videos, as_of, grace_minutes)
+
+
+def category_daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views gained per video category per UTC day, from end-of-day snapshots."""
+    t = _t(spark, root)
+    return history.category_daily_views(history.daily_view_gains(t.view_timeseries), t.videos)

@@ -171,3 +171,13 @@ def channel_activity_summary(channels: DataFrame, videos: DataFrame, history: Da
         F.coalesce("snapshots", zero).alias("snapshots"),
         "views_gained", "last_polled_at",
     )
+
+
+def category_daily_views(gains: DataFrame, videos: DataFrame) -> DataFrame:
+    """Daily view gains summed per video category (NULL is its own group),
+    with the number of videos polled that day."""
+    joined = gains.join(videos.select("video_id", "category_id"), "video_id")
+    return joined.groupBy("category_id", "day").agg(
+        F.sum("gain").alias("views_gained"),
+        F.count_distinct("video_id").alias("videos_polled"),
+    )
