@@ -79,3 +79,17 @@ def test_channel_id_lists_become_requests_of_fifty(spark):
     assert [len(r["requested_ids"]) for r in out] == [50, 50, 21]
     flat = [i for r in out for i in r["requested_ids"]]
     assert flat == ids + ["UC000"]
+
+
+def test_extractor_modes_publish_messages_or_upsert(spark, sf001):
+    from vidpulse.plans.extract import extract_channels
+    from vidpulse.sources.tables import TableSet
+
+    t = TableSet(spark, sf001)
+    published = extract_channels(t.channel_stats, t.channel_responses, AS_OF, mode="publish")
+    assert published.columns == ["batch_id", "item_pos", "key", "value"]
+    record = json.loads(published.filter("key IS NOT NULL").first()["value"].decode("utf-8"))
+    assert record["processed_at"] == "2025-12-01T00:00:00+00:00"
+    upserted = extract_channels(t.channel_stats, t.channel_responses, AS_OF, mode="upsert")
+    assert upserted.columns == [f.name for f in schemas.CHANNEL_STATS.fields]
+    assert upserted.count() == upserted.select("channel_id").distinct().count()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions import (
-    best_thumbnail, counter_or_zero, iso_utc, parse_iso_ts, strip_ws, trend_thumbnail,
+    best_thumbnail, counter_or_zero, parse_iso_ts, strip_ws, trend_thumbnail,
     ts_literal,
 )
 from vidpulse.sources.responses import explode_items
@@ -228,7 +228,3 @@ def clean_playlist_key(playlist: Column) -> Column:
     after its last '=' (URL form)."""
     from vidpulse.functions import after_last
     return after_last(strip_ws(playlist), "=")
-
-
-def format_processed_at(as_of: datetime) -> Column:
-    return iso_utc(ts_literal(as_of))

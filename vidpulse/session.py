@@ -7,7 +7,6 @@ finds the shared checkpoint folder that cluster jobs must use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,7 +86,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``Dataset.checkpoint()`` usable (see :func:`checkpoint_root`)."""
     checkpoint_root(spark)
-
-
-def env_master(default: str = "local[8]") -> str:
-    return os.environ.get("VIDPULSE_MASTER", default)

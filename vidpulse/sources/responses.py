@@ -38,8 +38,3 @@ def explode_response_items(video_responses: DataFrame) -> DataFrame:
         "batch_id", "item_pos", "ok", "fetched_at",
         F.col("item.id").alias("video_id"),
     )
-
-
-def first_requested_id(responses: DataFrame) -> DataFrame:
-    """Playlist replies name one playlist: ``requested_ids[0]``."""
-    return responses.withColumn("playlist_id", F.try_element_at("requested_ids", F.lit(1)))

@@ -44,7 +44,3 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
