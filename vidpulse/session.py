@@ -26,6 +26,10 @@ BASE_CONF = {
     # Numbered rows are checkpointed (see operators.windows.global_ordinal);
     # let Spark delete those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state (one entry per channel, kept for ever by the first-record
+    # dedup) lives in RocksDB off the JVM heap instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
