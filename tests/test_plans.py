@@ -39,3 +39,20 @@ def test_snapshot_picks_combine_before_the_shuffle(spark, sf001):
     # A partial aggregate sits below the exchange, so a hot video is reduced
     # to one row per task before it is shuffled.
     assert "partial_max_by" in plan or "SortAggregate(key=[video_id" in plan
+
+
+def test_leaderboards_use_a_per_task_top_k(spark, sf001):
+    for name in ("top_by_views", "top_by_subscribers", "top_videos_by_views", "trending_videos"):
+        assert "TakeOrderedAndProject" in _plan(getattr(jobs, name)(spark, sf001)), name
+
+
+def test_due_list_filters_reach_the_scan(spark, sf001):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(jobs.due_videos(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    pushed = plan[plan.index("PushedFilters: ["):]
+    pushed = pushed[:pushed.index("]")]
+    assert "EqualTo(status,active)" in pushed and "LessThanOrEqual(next_poll_at" in pushed
