@@ -189,3 +189,26 @@ def test_salted_top_n_matches_brute_force_on_a_hot_key(spark):
         group = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[2], r[1]))
         want += group[:50]
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_check_rows_reports_each_rule(spark):
+    from vidpulse.operators.quality import check_keys, check_rows
+
+    chans = frame(spark, [channel("UC1", subscriber_count=-1, country="X" * 11, channel_title=None),
+                          channel("UC2")], schemas.CHANNEL_STATS)
+    vids = frame(spark, [video("v1", "UC1", status="gone", current_interval_hours=Decimal("0.00")),
+                         video("v2", "UC9"), video("v2", "UC9")], schemas.VIDEOS)
+    hist = frame(spark, [{"id": 1, "video_id": "v1", "scraped_at": AS_OF, "view_count": -5, "like_count": 0,
+                          "comment_count": 0},
+                         {"id": 2, "video_id": "nope", "scraped_at": AS_OF, "view_count": 1, "like_count": 0,
+                          "comment_count": 0}], schemas.VIEW_TIMESERIES)
+    valid, bad = check_rows(chans, "channel_stats")
+    assert [r["channel_id"] for r in valid.collect()] == ["UC2"]
+    assert bad.first()["reasons"] == ["channel_title:null", "country:length", "subscriber_count:negative"]
+    _, bad_v = check_rows(vids, "videos")
+    assert bad_v.first()["reasons"] == ["current_interval_hours:nonpositive", "status:value"]
+    _, bad_h = check_rows(hist, "view_timeseries")
+    assert [(r["row_key"], r["reasons"]) for r in bad_h.collect()] == [("1", ["view_count:negative"])]
+    keys = {(r["kind"], r["table_name"], r["key_value"]): r["rows"] for r in check_keys(chans, vids, hist).collect()}
+    assert keys == {("duplicate", "videos", "v2"): 2, ("orphan", "videos", "UC9"): 2,
+                    ("orphan", "view_timeseries", "nope"): 1}
