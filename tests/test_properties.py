@@ -69,3 +69,15 @@ def test_rotation_archives_every_row(spark, sf001, tmp_path):
         assert df.join(stored, "archive_id").count() == 0
     snap = appended["view_timeseries_archive"].select("original_id").distinct().count()
     assert snap == t.view_timeseries.count()
+
+
+def test_downsampled_history_is_written_by_day(spark, sf001, tmp_path):
+    import os
+
+    from vidpulse import jobs
+
+    out = str(tmp_path / "daily")
+    kept = jobs.downsample_snapshots_daily(spark, sf001, output=out)
+    days = [d for d in os.listdir(out) if d.startswith("day=")]
+    assert days and kept.count() == kept.select("video_id", F.to_date("scraped_at")).distinct().count()
+    assert spark.read.parquet(out).select("day").distinct().count() == len(days)
