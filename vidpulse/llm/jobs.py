@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import quality, simhash
+from vidpulse.llm import decontamination, html_text, licenses, packing, quality, sharding, simhash, url_templates
 from vidpulse.llm.tables import read_table
 
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+             ("block", "com/de/")]
+
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest id of its near-duplicates."""
@@ -21,3 +24,49 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge_documents(read_table(spark, root, "documents")).select(
         "doc_id", "_quality.n_words", "_quality.word_chars", "_quality.n_symbols", "_quality.n_dup_lines",
         "_quality.n_repeat_words", "_quality.base_failed", "_quality.kept")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Each license a document names, with how much of its notice was found."""
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, family string, notice string")
+    return licenses.scan_licenses(read_table(spark, root, "documents"), notices).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"), packing.default_ranks())
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of equal bytes."""
+    text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return sharding.shard_by_bytes(read_table(spark, root, "documents")).select(
+        "doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's verdict by the url rules or by its host's path templates,
+    learnt from the labels of the documents that the pages show. A page's path
+    ends in the number of its document."""
+    pages, labels = read_table(spark, root, "pages"), read_table(spark, root, "labels")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    number = F.regexp_extract(url_templates.url_path(F.col("url")), r"/(\d{1,18})(?:\.html)?/?$", 1).try_cast("long")
+    known = pages.select("url", number.alias("doc_id")).join(labels, "doc_id").select("url", bad.alias("bad"))
+    return url_templates.judge_urls(pages, known, URL_RULES).select(
+        "page_id", "_url.host", "_url.path", "_url.rule", "_url.verdict", "_url.template")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark."""
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    found = decontamination.with_contamination(docs, items)
+    names = F.coalesce("_hits.items", F.array().cast("array<string>"))
+    return found.select("doc_id", F.size(decontamination.plain_words(F.col("text"))).cast("long").alias("n_words"),
+                        F.coalesce("_hits.n_hit", F.lit(0)).alias("n_hit"), F.size(names).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), F.col("_hits").isNotNull().alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_pages(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -30,6 +30,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, task long, rank long"
 
 
+def default_ranks() -> str:
+    """The 50k byte-level BPE ranks in the folder ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def load_encoding(ranks: str) -> tiktoken.Encoding:
     """The encoding of a tiktoken rank file."""
     with open(ranks, "rb") as lines:
