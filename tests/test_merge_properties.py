@@ -17,13 +17,13 @@ values = st.one_of(st.none(), st.integers(-5, 5))
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(current=st.dictionaries(keys, values, max_size=8), changes=st.dictionaries(keys, values, max_size=8),
-       upsert=st.booleans(), small=st.booleans())
-def test_merge_matches_dictionary_semantics(spark, current, changes, upsert, small):
+       upsert=st.booleans())
+def test_merge_matches_dictionary_semantics(spark, current, changes, upsert):
     cur = spark.createDataFrame([(k, v, f"old-{k}") for k, v in current.items()], SCHEMA)
     chg = spark.createDataFrame([(k, v) for k, v in changes.items()], "k string, v long")
     on_match = {"v": new("v"), "keep": F.concat(old("keep"), F.lit("*"))}
     on_insert = {"v": new("v"), "keep": F.lit("inserted")} if upsert else None
-    merged = keyed_merge(cur, chg, "k", SCHEMA, on_match, on_insert, broadcast_rows=100 if small else 0)
+    merged = keyed_merge(cur, chg, "k", SCHEMA, on_match, on_insert)
     want = {k: (v, f"old-{k}") for k, v in current.items()}
     for k, v in changes.items():
         if k in want:

@@ -167,8 +167,14 @@ def test_merge_paths_agree(spark, sf001):
     rules = {"channel_id": new("channel_id"), "status": stamp(AS_OF).cast("string")}
     for on_insert in (dict(rules), None):
         small = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert)
-        large = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert, broadcast_rows=0)
-        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+        rows = sorted(map(tuple, small.collect()))
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            large = keyed_merge(t.videos, changes, "video_id", schemas.VIDEOS, rules, on_insert)
+            assert rows == sorted(map(tuple, large.collect()))
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         assert small.count() == t.videos.count() + (1 if on_insert else 0)
 
 

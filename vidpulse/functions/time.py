@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
+
 def ts_literal(value: datetime | str) -> Column:
     """A timestamp literal from a datetime or ISO-8601 text."""
     if isinstance(value, str):
@@ -19,8 +22,8 @@ def ts_literal(value: datetime | str) -> Column:
 
 def parse_iso_ts(c: Column) -> Column:
     """ISO-8601 text with ``Z`` or an offset -> UTC timestamp; NULL when
-    empty or unparseable (never fails under ANSI mode)."""
-    return F.try_to_timestamp(F.when(c != F.lit(""), c))
+    anything else (never fails under ANSI mode)."""
+    return F.try_to_timestamp(F.when(c.rlike(ISO_TIME), c))
 
 
 def iso_utc(c: Column) -> Column:

@@ -20,7 +20,7 @@ from vidpulse.operators import forecast as forecasting
 from vidpulse.plans import channels as channel_plans
 from vidpulse.plans import dashboard, extract, rotation, trends
 from vidpulse.plans import videos as video_plans
-from vidpulse.schemas import SNAPSHOT_COLUMNS
+from vidpulse.schemas import SNAPSHOT_COLUMNS, VIDEO_TRENDS, VIEW_TIMESERIES
 from vidpulse.session import scratch_path
 from vidpulse.sources import messages, responses, seeds, sinks
 from vidpulse.sources.tables import TableSet, table_path
@@ -34,6 +34,14 @@ def _t(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
 
 
+def _with_rejects(spark: SparkSession, out: str | None, job: str, pair: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The accepted rows of ``(accepted, rejected)``; the rejected ones are
+    written beside the job's other outputs, in ``rejects``."""
+    accepted, rejected = pair
+    sinks.write_new(rejected, f"{_out(spark, out, job)}/rejects")
+    return accepted
+
+
 # Dashboard ------------------------------------------------------------------
 
 def channels_enriched(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -267,14 +275,17 @@ def explode_response_items(spark: SparkSession, root: str) -> DataFrame:
     return responses.explode_response_items(_t(spark, root).video_responses)
 
 
-def normalize_channel_records(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def normalize_channel_records(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                              out: str | None = None) -> DataFrame:
     """The producer's flat channel record per returned channel item ('' and 0 defaults)."""
-    return normalize.normalize_channel_records(_t(spark, root).channel_responses, as_of)[0]
+    return _with_rejects(spark, out, "normalize_channel_records",
+                         normalize.normalize_channel_records(_t(spark, root).channel_responses, as_of))
 
 
-def normalize_channel_refresh(spark: SparkSession, root: str) -> DataFrame:
+def normalize_channel_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The refresh job's channel rows per returned channel item (items without id dropped)."""
-    return normalize.normalize_channel_refresh(_t(spark, root).channel_responses)[0]
+    return _with_rejects(spark, out, "normalize_channel_refresh",
+                         normalize.normalize_channel_refresh(_t(spark, root).channel_responses))
 
 
 def normalize_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -287,9 +298,10 @@ def normalize_video_metadata(spark: SparkSession, root: str) -> DataFrame:
     return normalize.normalize_video_metadata(_t(spark, root).video_responses)
 
 
-def normalize_video_stats(spark: SparkSession, root: str) -> DataFrame:
+def normalize_video_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """View, like and comment counts of each returned video at its request's fetch time."""
-    return normalize.normalize_video_stats(_t(spark, root).video_responses)[0]
+    return _with_rejects(spark, out, "normalize_video_stats",
+                         normalize.normalize_video_stats(_t(spark, root).video_responses))
 
 
 def best_thumbnail(spark: SparkSession, root: str) -> DataFrame:
@@ -370,11 +382,11 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.run_counts(_t(spark, root).video_responses)
 
 
-def attach_published_at(spark: SparkSession, root: str) -> DataFrame:
+def attach_published_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Returned video stats with their stored published time, for the polling cadence."""
     t = _t(spark, root)
     stats, _ = normalize.normalize_video_stats(t.video_responses)
-    return joins.attach_published_at(stats, t.videos)[0]
+    return _with_rejects(spark, out, "attach_published_at", joins.attach_published_at(stats, t.videos))
 
 
 def apply_defaults(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -420,9 +432,9 @@ def resolve_trend_videos(spark: SparkSession, root: str) -> DataFrame:
 
 # Seeds and quality ---------------------------------------------------------------------
 
-def load_seed_list(spark: SparkSession, root: str) -> DataFrame:
+def load_seed_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The seed list cleaned and typed; unusable lines are rejected with a reason."""
-    return seeds.load_seed_list(_t(spark, root).channel_seeds)[0]
+    return _with_rejects(spark, out, "load_seed_list", seeds.load_seed_list(_t(spark, root).channel_seeds))
 
 
 def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) -> DataFrame:
@@ -433,12 +445,15 @@ def rotate_channels_dry_run(spark: SparkSession, root: str, preview: int = 5) ->
         "line_no", "channel_id", "channel_title", count.alias("seed_count"))
 
 
-def check_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Channel, video and snapshot rows that break the declared column rules, with reasons."""
-    t = _t(spark, root)
-    return (quality.check_rows(t.channel_stats, "channel_stats")[1]
-            .unionByName(quality.check_rows(t.videos, "videos")[1])
-            .unionByName(quality.check_rows(t.view_timeseries, "view_timeseries")[1]))
+def check_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Channel, video and snapshot rows that break the declared column rules,
+    with reasons. The valid rows are written on unchanged, table by table."""
+    t, folder, bad = _t(spark, root), _out(spark, out, "check_rows"), []
+    for name in ("channel_stats", "videos", "view_timeseries"):
+        valid, broken = quality.check_rows(t[name], name)
+        sinks.write_new(valid, table_path(folder, name))
+        bad.append(broken)
+    return bad[0].unionByName(bad[1]).unionByName(bad[2])
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -469,7 +484,7 @@ def refresh_channel_stats(spark: SparkSession, root: str, as_of: datetime = REPO
     result = channel_plans.refresh_channel_stats(t.channel_stats, t.channel_responses, as_of)
     sinks.write_new(result.requests, f"{folder}/channel_requests")
     sinks.write_new(result.rejects, f"{folder}/rejects")
-    return sinks.write_new(result.channels, f"{folder}/channel_stats")
+    return sinks.write_new(result.channels, table_path(folder, "channel_stats"))
 
 
 def extract_channels_upsert(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -479,7 +494,7 @@ def extract_channels_upsert(spark: SparkSession, root: str, as_of: datetime = RE
     folder = _out(spark, out, "extract_channels_upsert")
     result = channel_plans.upsert_channel_records(t.channel_stats, t.channel_responses, as_of)
     sinks.write_new(result.rejects, f"{folder}/rejects")
-    return sinks.write_new(result.channels, f"{folder}/channel_stats")
+    return sinks.write_new(result.channels, table_path(folder, "channel_stats"))
 
 
 def extract_channels_publish(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -499,7 +514,7 @@ def upsert_seeds(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
     folder = _out(spark, out, "upsert_seeds")
     result = channel_plans.upsert_seeds(t.channel_stats, t.channel_seeds, as_of)
     sinks.write_new(result.rejects, f"{folder}/rejects")
-    return sinks.write_new(result.channels, f"{folder}/channel_stats")
+    return sinks.write_new(result.channels, table_path(folder, "channel_stats"))
 
 
 def seed_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -514,7 +529,7 @@ def enqueue_uploads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
     t = _t(spark, root)
     folder = _out(spark, out, "enqueue_uploads")
     merged = video_plans.upsert_videos(t.videos, t.channel_stats, t.playlist_responses, t.video_responses, as_of)
-    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
+    return sinks.write_new(merged, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -523,7 +538,7 @@ def upsert_video_queue(spark: SparkSession, root: str, as_of: datetime = REPORT_
     t = _t(spark, root)
     folder = _out(spark, out, "upsert_video_queue")
     merged = video_plans.upsert_video_queue(t.videos, t.channel_stats, t.playlist_responses, as_of)
-    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
+    return sinks.write_new(merged, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -534,14 +549,29 @@ def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
     t = _t(spark, root)
     folder = _out(spark, out, "ingest_cycle")
     refreshed = channel_plans.refresh_channel_stats(t.channel_stats, t.channel_responses, as_of)
-    channels = sinks.write_new(refreshed.channels, f"{folder}/channel_stats")
+    channels = sinks.write_new(refreshed.channels, table_path(folder, "channel_stats"))
     sinks.write_new(refreshed.rejects, f"{folder}/channel_rejects")
     merged = video_plans.upsert_videos(t.videos, channels, t.playlist_responses, t.video_responses, as_of)
-    return sinks.write_new(merged, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
-
-
-def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None,
-               run_id: str = "run") -> DataFrame:
+    return sinks.write_new(merged, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
+
+
+def _append_snapshots(spark: SparkSession, snaps: DataFrame, folder: str) -> DataFrame:
+    """Append one run's snapshots to the snapshot table, partitioned by run and
+    scrape date, and return them. The run is named by its rows' content, so repeating it replaces its own rows and no other run's."""
+    table = table_path(folder, "view_timeseries")
+    snaps = sinks.write_once(snaps, "snapshots")
+    content = F.xxhash64("video_id", "scraped_at", "view_count", "like_count", "comment_count")
+    run = snaps.agg(F.sha1(F.coalesce(F.sum(content.cast("decimal(38,0)")).cast("string"), F.lit("")))).first()[0]
+    stored = sinks.stored_table(spark, table, VIEW_TIMESERIES)
+    last, low = stored.agg(F.max("id")).first()[0] or 0, snaps.agg(F.min("id")).first()[0] or 1
+    # Ids continue after the stored history and after earlier runs' rows.
+    numbered = snaps.withColumn("id", F.col("id") + max(0, last + 1 - low))
+    dated = numbered.withColumns({"run_id": F.lit(run), "scrape_date": F.to_date("scraped_at")})
+    sinks.replace_partitions(dated.sortWithinPartitions("run_id", "scrape_date", *sinks.SNAPSHOT_SORT), table, ["run_id", "scrape_date"])
+    return numbered.select(*SNAPSHOT_COLUMNS)
+
+
+def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
     """Apply landed view-count replies: reschedule, soft-delete, append the
     run's snapshots (replaced when the run is repeated) and count the run.
     Returns the new video table."""
@@ -549,25 +579,20 @@ def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, o
     folder = _out(spark, out, "poll_cycle")
     result = video_plans.poll_cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(result.requests, f"{folder}/requests")
-    snaps = result.snapshots.withColumns({"scrape_date": F.to_date("scraped_at"), "run_id": F.lit(run_id)})
-    sinks.replace_partitions(snaps.sortWithinPartitions("scrape_date", "run_id", *sinks.SNAPSHOT_SORT),
-                             f"{folder}/view_timeseries", ["scrape_date", "run_id"])
+    _append_snapshots(spark, result.snapshots, folder)
     sinks.write_new(result.rejects, f"{folder}/rejects")
     sinks.write_new(result.counts, f"{folder}/run_counts")
-    return sinks.write_new(result.videos, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
+    return sinks.write_new(result.videos, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                    out: str | None = None) -> DataFrame:
-    """The snapshots a poll cycle appends, partitioned by scrape date."""
+    """The snapshots a poll cycle appends, partitioned by run and scrape date."""
     t = _t(spark, root)
     folder = _out(spark, out, "poll_snapshots")
     snaps, rejects = video_plans.poll_snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(rejects, f"{folder}/rejects")
-    dated = snaps.withColumn("scrape_date", F.to_date("scraped_at"))
-    sinks.replace_partitions(dated.sortWithinPartitions("scrape_date", *sinks.SNAPSHOT_SORT),
-                             f"{folder}/view_timeseries", ["scrape_date"])
-    return spark.read.parquet(f"{folder}/view_timeseries").select(*SNAPSHOT_COLUMNS)
+    return _append_snapshots(spark, snaps, folder)
 
 
 def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -577,7 +602,7 @@ def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> Da
     result = video_plans.backfill_metadata(t.videos, t.video_responses)
     sinks.write_new(result.failed, f"{folder}/failed_ids")
     sinks.write_new(result.counts, f"{folder}/counts")
-    return sinks.write_new(result.videos, f"{folder}/videos", sort_by=sinks.VIDEO_QUEUE_SORT)
+    return sinks.write_new(result.videos, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
 def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tuple[dict, dict[str, str]]:
@@ -586,7 +611,7 @@ def _archive_targets(t: TableSet, folder: str, archive_root: str | None) -> tupl
     own location, appended in place), else fresh folders under ``folder``.
     Stored archive rows are never copied."""
     stored = {name: t[name] for name in rotation.ARCHIVES}
-    targets = {name: table_path(archive_root, name) if archive_root else f"{folder}/{name}" for name in rotation.ARCHIVES}
+    targets = {name: table_path(archive_root, name) if archive_root else table_path(folder, name) for name in rotation.ARCHIVES}
     return stored, targets
 
 
@@ -609,8 +634,8 @@ def rotate_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
     t = _t(spark, root)
     folder = _out(spark, out, "rotate_channels")
     stored, targets = _archive_targets(t, folder, archive_root)
-    paths = dict(targets, counts=f"{folder}/counts_before", channel_stats=f"{folder}/channel_stats",
-                 videos=f"{folder}/videos", view_timeseries=f"{folder}/view_timeseries")
+    paths = dict(targets, counts=f"{folder}/counts_before", channel_stats=table_path(folder, "channel_stats"),
+                 videos=table_path(folder, "videos"), view_timeseries=table_path(folder, "view_timeseries"))
     result = rotation.rotate_channels(t.channel_stats, t.videos, t.view_timeseries, stored, t.channel_seeds, as_of, paths)
     return result.channels
 
@@ -619,7 +644,7 @@ def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Remove channels that left the seed list; returns surviving snapshots."""
     t = _t(spark, root)
     folder = _out(spark, out, "cascade_delete")
-    paths = {n: f"{folder}/{n}" for n in ("channel_stats", "videos", "view_timeseries")}
+    paths = {n: table_path(folder, n) for n in ("channel_stats", "videos", "view_timeseries")}
     result = rotation.remove_unseeded(t.channel_stats, t.videos, t.view_timeseries, t.channel_seeds, paths)
     sinks.write_new(result.counts, f"{folder}/removed_counts")
     return result.history
@@ -631,8 +656,13 @@ def capture_trends(spark: SparkSession, root: str, out: str | None = None) -> Da
     t = _t(spark, root)
     folder = _out(spark, out, "capture_trends")
     records = trends.capture_trends(t.trend_runs, t.channel_responses, t.playlist_responses, t.video_responses)
-    sinks.append(trends.with_trend_ids(records, None), f"{folder}/video_trends")
-    return spark.read.parquet(f"{folder}/video_trends").select(*records.columns)
+    target = table_path(folder, "video_trends")
+    records = sinks.write_once(records, "trend_records")
+    # A run that the table already holds is not recorded again.
+    stored = sinks.stored_table(spark, target, VIDEO_TRENDS)
+    fresh = records.join(stored.select("run_id").distinct(), "run_id", "left_anti").select(*records.columns)
+    sinks.append(trends.with_trend_ids(fresh, stored), target)
+    return records
 
 
 def batch_enrich_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -656,6 +686,18 @@ def forecast_view_curve(spark: SparkSession, root: str, out: str | None = None)
     return predictions
 
 
+def poll_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How late each returned video was polled: its request's fetch time minus
+    the time it had been due."""
+    t = _t(spark, root)
+    return joins.poll_latency(t.video_responses, t.poll_schedule)
+
+
+def channel_topic_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and hour, how long messages took to the broker."""
+    return aggregates.channel_topic_lag(messages.parse_channel_messages(_t(spark, root).channel_messages))
+
+
 def channel_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: tracked and active videos, snapshots, views gained over
     the tracked span and the latest poll."""

@@ -63,22 +63,13 @@ def run_counts(video_responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_polled_videos(history: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct videos polled per UTC day.
-
-    Each day gets a HyperLogLog++ estimate (mergeable sketches, no shuffle
-    of the ids). Days whose estimate is below ``exact_below`` are then
-    counted exactly, from their rows only: the list of such days is bounded
-    by the calendar, so it is broadcast into a semi join. Large days stay
-    approximate (relative error ``rsd``), small days are exact.
+def approx_distinct_polled_videos(history: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct videos polled per UTC day, from one theta sketch per day of
+    ``2 ** log_entries`` entries: exact while a day has fewer videos than
+    entries, within about 1% beyond. Sketches merge, so no ids are shuffled.
     """
-    dated = history.select(F.to_date("scraped_at").alias("day"), "video_id")
-    est = dated.groupBy("day").agg(F.approx_count_distinct("video_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("day")
-    exact = (dated.join(F.broadcast(small), "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("video_id").alias("exact")))
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce("exact", "est").cast("long").alias("videos"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("video_id", log_entries))
+    return history.groupBy(F.to_date("scraped_at").alias("day")).agg(sketch.cast("long").alias("videos"))
 
 
 def approx_heavy_channels(messages: DataFrame, share: float = 0.01) -> DataFrame:
@@ -179,3 +170,27 @@ def baseline_view_curve(per_day: DataFrame) -> DataFrame:
     non-decreasing by a running maximum; days without data are omitted."""
     med = lower_median_by(per_day, "day", "views", "views")
     return running_max(med, "day", "views").select("day", "views")
+
+
+def channel_topic_lag(parsed: DataFrame) -> DataFrame:
+    """Lag in seconds between a message's ``processed_at`` and its broker time
+    per partition and UTC hour: mean, exact 95th percentile and maximum, with
+    the messages without a readable time counted apart.
+
+    Equal lags are counted first, so a busy hour is ranked by its distinct
+    lags and not by its messages.
+    """
+    keys = ["partition", "hour"]
+    lag = F.unix_micros("kafka_timestamp") - F.unix_micros("processed_at")
+    counted = (parsed.select("partition", F.date_trunc("hour", "kafka_timestamp").alias("hour"), lag.alias("lag"))
+               .groupBy(*keys, "lag").agg(F.count("*").alias("n")))
+    known = F.col("lag").isNotNull()
+    total = F.sum(F.when(known, F.col("n"))).over(Window.partitionBy(*keys))
+    upto = F.sum(F.when(known, F.col("n"))).over(Window.partitionBy(*keys).orderBy("lag"))
+    ranked = counted.withColumns({"_total": total, "_upto": upto})
+    return ranked.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("messages"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("unreadable"),
+        (F.sum(F.col("lag").cast("decimal(38,0)") * F.col("n")).cast("double") / F.sum(F.when(known, F.col("n"))) / 1e6).alias("avg_lag_seconds"),
+        (F.min(F.when(100 * F.col("_upto") >= 95 * F.col("_total"), F.col("lag"))) / F.lit(1e6)).alias("p95_lag_seconds"),
+        (F.max("lag") / F.lit(1e6)).alias("max_lag_seconds"))

@@ -105,3 +105,15 @@ def resolve_trend_videos(run_channels: DataFrame, channel_responses: DataFrame,
         F.col("video_id").isNotNull() & (F.col("video_id") != ""))
     return (run_channels.join(ch_last, "channel_id").join(pl_items, "playlist_id")
             .select("run_id", "pos", "item_pos", "channel_id", "video_id"))
+
+
+def poll_latency(video_responses: DataFrame, schedule: DataFrame) -> DataFrame:
+    """One row per successful request and distinct video it returned, with the
+    earliest time the video had been due and the delay in seconds (NULL
+    without a schedule row, negative when early)."""
+    ids = F.array_distinct(F.filter(F.transform("items", lambda it: it["id"]), lambda v: v.isNotNull() & (v != "")))
+    polled = video_responses.filter("ok").select("batch_id", "fetched_at", F.explode(ids).alias("video_id"))
+    due = schedule.groupBy("batch_id", "video_id").agg(F.min("scheduled_at").alias("scheduled_at"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("scheduled_at")) / F.lit(1e6)
+    return polled.join(due, ["batch_id", "video_id"], "left").select(
+        "batch_id", "video_id", "scheduled_at", "fetched_at", delay.alias("delay_seconds"))

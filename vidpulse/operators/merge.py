@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vidpulse.functions import ts_literal
+from vidpulse.sources.sinks import write_once
 
 
 def old(c: str) -> Column:
@@ -27,11 +28,6 @@ def new(c: str) -> Column:
     return F.col(f"new_{c}")
 
 
-# Changes with at most this many rows are merged with a broadcast (no
-# shuffle of the table); larger change sets take a sort-merge join.
-BROADCAST_CHANGE_ROWS = 200_000
-
-
 def _rules(schema: StructType, key: str, on_match: dict[str, Column],
            on_insert: dict[str, Column] | None) -> list[Column]:
     matched = F.col("_old").isNotNull() & F.col("_new").isNotNull()
@@ -51,33 +47,28 @@ def _rules(schema: StructType, key: str, on_match: dict[str, Column],
 
 
 def keyed_merge(current: DataFrame, changes: DataFrame, key: str, schema: StructType,
-                on_match: dict[str, Column], on_insert: dict[str, Column] | None,
-                broadcast_rows: int = BROADCAST_CHANGE_ROWS) -> DataFrame:
+                on_match: dict[str, Column], on_insert: dict[str, Column] | None) -> DataFrame:
     """Merge ``changes`` (one row per key) into ``current`` on ``key``.
 
     ``on_insert`` None makes it an update (unknown keys are ignored).
     Columns without a matched rule keep their old value; columns without an
     insert rule are NULL on inserted rows.
 
-    The change set is counted first (up to ``broadcast_rows`` + 1 rows).
-    Within the bound it is broadcast: the table is updated through a
-    broadcast left join and the changes whose key it lacks are appended,
-    so the table is never shuffled. Beyond the bound the merge is one
-    full outer (or left) sort-merge join on the key.
+    The change set is written once and read back, so it is computed once and
+    Spark knows its size in bytes when it plans the joins: a small one is
+    broadcast and the table never shuffled, a large one is sorted and merged.
     """
+    changes = write_once(changes, "changes")
     cur = current.select(*[F.col(f.name).alias(f"old_{f.name}") for f in schema.fields]).withColumn(
         "_old", F.lit(True))
     chg = changes.select(*[F.col(c).alias(f"new_{c}") for c in changes.columns]).withColumn("_new", F.lit(True))
     cond = cur[f"old_{key}"] == chg[f"new_{key}"]
     rules = _rules(schema, key, on_match, on_insert)
-    small = changes.limit(broadcast_rows + 1).count() <= broadcast_rows
-    if not small:
-        return cur.join(chg, cond, "left" if on_insert is None else "full").select(*rules)
-    updated = cur.join(F.broadcast(chg), cond, "left").select(*rules)
+    updated = cur.join(chg, cond, "left").select(*rules)
     if on_insert is None:
         return updated
     matched_keys = (current.select(F.col(key).alias(f"new_{key}"))
-                    .join(F.broadcast(chg.select(f"new_{key}")), f"new_{key}", "left_semi"))
+                    .join(chg.select(f"new_{key}"), f"new_{key}", "left_semi"))
     fresh = chg.join(matched_keys, f"new_{key}", "left_anti")
     empty_old = [F.lit(None).cast(f.dataType).alias(f"old_{f.name}") for f in schema.fields]
     inserted = fresh.select(*empty_old, *[F.col(c) for c in fresh.columns]).withColumn(

@@ -26,6 +26,8 @@ def _with_counters(items: DataFrame, counters: list[tuple[str, str]], blank_is_z
     cols, bad = {}, []
     for out, field in counters:
         value, is_bad = counter_or_zero(F.col(f"item.statistics.{field}"), blank_is_zero)
+        if out == "video_count":  # stored as a 32-bit number
+            is_bad |= value > (1 << 31) - 1
         cols[out] = value
         bad.append(F.when(is_bad, F.lit(f"bad_{out}")))
     return items.withColumns(cols).withColumn("_reason", F.coalesce(*bad))

@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse.functions import ts_literal
 from vidpulse.operators.archive import archive_rows, cascade_delete
 from vidpulse.plans.channels import seeds_as_channels
 from vidpulse.sources.seeds import load_seed_list
-from vidpulse.sources.sinks import SNAPSHOT_SORT, VIDEO_QUEUE_SORT, append, write_new
+from vidpulse.sources.sinks import SNAPSHOT_SORT, VIDEO_QUEUE_SORT, append, stored_table, write_new
 
 ARCHIVES = ["channel_stats_archive", "videos_archive", "view_timeseries_archive"]
 
@@ -35,18 +36,24 @@ def archive_snapshot(channels: DataFrame, videos: DataFrame, history: DataFrame,
     ``as_of``. When all three are empty nothing is appended anywhere.
 
     ``out`` maps archive names to their locations; rows are appended there
-    and the appended rows returned (read back when written).
+    and the rotation's rows returned. An archive that already has rows of
+    this rotation gains none, so a rotation can be repeated.
     """
     if channels.isEmpty() and videos.isEmpty() and history.isEmpty():
         return {}
-    rows = archive_rows(channels, videos, history, archives, as_of)
     if not out:
-        return rows
-    for name, df in rows.items():
-        append(df, out[name])
+        return archive_rows(channels, videos, history, archives, as_of)
     spark = channels.sparkSession
-    return {name: spark.read.parquet(out[name]).filter(F.col("archived_at") == F.lit(as_of))
-            .select(*rows[name].columns) for name in rows}
+    schemas = {name: df.schema for name, df in archive_rows(channels, videos, history, {}, as_of).items()}
+    rotation = F.col("archived_at") == ts_literal(as_of)
+    there = {name: stored_table(spark, out[name], schemas[name]) for name in ARCHIVES}
+    # Ids continue after both the known archive and what its target holds.
+    known = {name: there[name].select("archive_id").unionByName(archives[name].select("archive_id"))
+             if archives.get(name) is not None else there[name] for name in ARCHIVES}
+    for name, df in archive_rows(channels, videos, history, known, as_of).items():
+        if there[name].filter(rotation).isEmpty():
+            append(df, out[name])
+    return {name: stored_table(spark, out[name], schemas[name]).filter(rotation) for name in ARCHIVES}
 
 
 @dataclass

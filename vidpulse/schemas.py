@@ -58,9 +58,9 @@ VIEW_TIMESERIES_ARCHIVE = _struct(
 )
 
 VIDEO_TRENDS = _struct(
-    ("id", L), ("video_id", S), ("channel_title", S), ("project_category", S),
+    ("id", L), ("run_id", L), ("video_id", S), ("channel_title", S), ("project_category", S),
     ("title", S), ("description", S), ("published_at", TS), ("thumbnail_url", S),
-    ("tags", ArrayType(S)), ("youtube_category_id", S), ("live_broadcast_content", S),
+    ("tags", ArrayType(S)), ("category_id", S), ("live_broadcast_content", S),
     ("view_count", L), ("like_count", L), ("comment_count", L), ("duration", S),
     ("dimension", S), ("definition", S), ("caption", S), ("licensed_content", B),
     ("projection", S), ("topic_categories", ArrayType(S)), ("upload_status", S),
@@ -68,6 +68,9 @@ VIDEO_TRENDS = _struct(
     ("captured_at", TS),
 )
 
+# What the poll queue held when each video request was sent.
+POLL_SCHEDULE = _struct(("schedule_id", L), ("batch_id", L), ("video_id", S), ("scheduled_at", TS))
+
 # The seed list as landed: one row per CSV line, every field still text.
 CHANNEL_SEEDS = _struct(
     ("line_no", L), ("channel_id", S), ("channel_title", S), ("country", S),
@@ -154,4 +157,5 @@ TABLES: dict[str, StructType] = {
     "video_responses": VIDEO_RESPONSES,
     "trend_runs": TREND_RUNS,
     "video_trends": VIDEO_TRENDS,
+    "poll_schedule": POLL_SCHEDULE,
 }

@@ -5,6 +5,9 @@ partition instead of adding rows twice."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from vidpulse.session import scratch_path
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -27,6 +30,20 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and
+    read back: computed once, safe from lost executors, of known size."""
+    return write_new(df, scratch_path(df.sparkSession, name))
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` read with ``schema``; empty when there is none yet."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 # File layouts: the queue is read by due time, snapshots by video and time.
 VIDEO_QUEUE_SORT = ["next_poll_at", "video_id"]
 SNAPSHOT_SORT = ["video_id", "scraped_at"]

@@ -23,7 +23,8 @@ from vidpulse.operators.metrics import engagement_metrics, with_size_tier
 from vidpulse.operators.windows import latest_per_key
 from vidpulse.sources.messages import parse_channel_messages
 
-WATERMARK_DELAY = "10 minutes"
+# A record exactly ten minutes behind is not late yet.
+WATERMARK_DELAY = "10 minutes 1 millisecond"
 TRIGGER_INTERVAL = "30 seconds"
 MAX_MESSAGES_PER_TRIGGER = 1000
 
@@ -92,6 +93,9 @@ def channel_stream(source: DataFrame, sink: str, checkpoint: str, within: bool =
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain the source and stop.
     """
+    # With one stateful operator a batch is held against the watermark of the
+    # batches before it; the setting for several operators lags one batch.
+    source.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     scored = score_records(parse_channel_messages(source))
     deduped = dedup_channels_within(scored) if within else dedup_channels(scored)
     return (deduped.writeStream.outputMode("append").foreachBatch(append_microbatch(sink))
