@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.tables import landed, lookup_side, split_words
+from vidpulse.llm.tables import landed, lookup_side, row_columns, split_words, whole_row
 
 BREAKS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 SEGMENT = 512
@@ -108,16 +108,22 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, id_col: st
     return hit.join(keyed, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).drop("_id", "_hash")
 
 
-def with_contamination(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id",
-                       text_col: str = "text", **columns) -> DataFrame:
-    """All rows of ``docs`` with ``_hits``, the :func:`contamination` of the
-    row as ``(n_hit, items)``, or null for a clean one."""
+def _matched(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id",
+             text_col: str = "text", **columns) -> DataFrame:
+    """``(row, _hits)`` of every document."""
     found = landed(contamination(docs, items, width, id_col, text_col, **columns), "contamination").select(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.struct("n_hit", "items").alias("_hits"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
-    return docs.join(lookup_side(found), same, "left").drop("_id", "_hash")
+    keyed = docs.select(whole_row(docs), F.col(id_col).alias("_own_id"), F.xxhash64(text_col).alias("_own_hash"))
+    same = F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash"))
+    return keyed.join(lookup_side(found), same, "left").select("row", "_hits")
+
+
+def with_contamination(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """All rows of ``docs`` with ``_hits``, the :func:`contamination` of the
+    row as ``(n_hit, items)``, or null for a clean one."""
+    return _matched(docs, items, **options).select(*row_columns(docs, "_hits"), "_hits")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents without any benchmark phrase, columns unchanged."""
-    return with_contamination(docs, items, **options).filter("_hits IS NULL").drop("_hits")
+    return _matched(docs, items, **options).filter("_hits IS NULL").select(*row_columns(docs))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.tables import landed, let, lookup_side, split_words
+from vidpulse.llm.tables import landed, let, lookup_side, row_columns, split_words, whole_row
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -85,26 +85,16 @@ def frequent_lines(docs: DataFrame, host_col: str, text_col: str, min_documents:
             .groupBy("_host").agg(F.collect_list(F.struct("line", "owner")).alias("_frequent")))
 
 
-def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text", min_words: int = 10,
-                    max_repeat: int = 20, min_documents: int = 10, share: float = 0.05, min_left: float = 0.2) -> DataFrame:
-    """All rows and columns of ``docs`` with a struct ``_quality``: the text
-    measures, ``words_left`` after the host's frequent lines are removed,
-    ``base_failed`` and ``kept``.
-
-    A document fails at once with fewer than ``min_words`` words or more than
-    ``max_repeat`` percent of its words in repeated windows. It is depleted,
-    and not kept, when removing frequent lines leaves fewer than ``min_words``
-    words or less than ``min_left`` of them. A document that owns a line keeps
-    it, so one version of a text copied all over a host stays whole. Null
-    texts have no words and fail; a null host is a host of its own; repeated
-    rows get equal verdicts; an empty table gives no rows.
-    """
+def _judged(docs: DataFrame, host_col: str = "source", text_col: str = "text", min_words: int = 10,
+            max_repeat: int = 20, min_documents: int = 10, share: float = 0.05, min_left: float = 0.2) -> DataFrame:
+    """``(row, _quality)`` of every document; see :func:`judge_documents`."""
     frequent = lookup_side(landed(frequent_lines(docs, host_col, text_col, min_documents, share), "frequent-lines"))
-    joined = docs.select("*", F.coalesce(F.col(host_col), F.lit("")).alias("_host")).join(frequent, "_host", "left")
-    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    joined = docs.select(whole_row(docs), F.col(text_col).alias("_text"), F.coalesce(F.col(host_col), F.lit("")).alias("_host"))
+    joined = joined.join(frequent, "_host", "left")
+    text = F.xxhash64(F.coalesce("_text", F.lit("")))
     others = let(text, lambda own: F.transform(F.filter("_frequent", lambda f: f["owner"] != own), lambda f: f["line"]))
     removed = let(others, lambda gone: F.aggregate(
-        F.filter(plain_lines(F.col(text_col)), lambda x: F.array_contains(gone, F.xxhash64(x))),
+        F.filter(plain_lines(F.col("_text")), lambda x: F.array_contains(gone, F.xxhash64(x))),
         F.lit(0), lambda a, x: a + F.size(split_words(x, " "))))
     removed = F.when(F.col("_frequent").isNull(), 0).otherwise(removed)
 
@@ -115,9 +105,25 @@ def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "
             left.alias("words_left"), failed.alias("base_failed"),
             (~failed & (left >= min_words) & (left >= min_left * m["n_words"])).alias("kept")))
 
-    return joined.select(*[docs[c] for c in docs.columns], let(text_measures(F.col(text_col)), verdict).alias("_quality"))
+    return joined.select("row", let(text_measures(F.col("_text")), verdict).alias("_quality"))
+
+
+def judge_documents(docs: DataFrame, **rules) -> DataFrame:
+    """All rows and columns of ``docs`` with a struct ``_quality``: the text
+    measures, ``words_left`` after the host's frequent lines are removed,
+    ``base_failed`` and ``kept``.
+
+    A document fails at once with fewer than ``min_words`` words or more than
+    ``max_repeat`` percent of its words in repeated windows. It is depleted,
+    and not kept, when removing frequent lines leaves fewer than ``min_words``
+    words or less than ``min_left`` of them. A document that owns a line keeps
+    it, so one version of a text copied all over a host stays whole. Null
+    texts have no words and fail; a null host is a host of its own; repeated
+    rows get equal verdicts; an empty table gives no rows.
+    """
+    return _judged(docs, **rules).select(*row_columns(docs, "_quality"), "_quality")
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass :func:`judge_documents`, columns unchanged."""
-    return judge_documents(docs, **rules).filter("_quality.kept").drop("_quality")
+    return _judged(docs, **rules).filter("_quality.kept").select(*row_columns(docs))

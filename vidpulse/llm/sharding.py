@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.llm.tables import landed
+from vidpulse.llm.tables import landed, lookup_side, row_columns, whole_row
 
 PROBE_BITS = 8
 
@@ -42,6 +42,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[str]:
     inside a text that many documents share is refined by their ids.
     """
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    if not total:
+        return []
     wanted = {i: total * i / shards for i in range(1, shards)}
     opened, found = {"": 0}, {}  # open prefix -> bytes below it
     home = dict.fromkeys(wanted, "")
@@ -68,14 +70,14 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[str]:
     return [found[i] for i in sorted(found)]
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.002, cells: int = 64,
+def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.002, cell_bytes: int = 64 << 20,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 16), ``shard`` and
     ``slot``, its gapless place in the shard.
 
     Equal texts are neighbours in the order and share a shard unless a
-    boundary must fall among them. Slots are dealt in ``cells`` parts of a
-    shard, so that no task holds a whole shard. A null text has no bytes;
+    boundary must fall among them. Slots are dealt in cells of a shard of about
+    ``cell_bytes``, so that no task holds a whole shard. A null text has no bytes;
     repeated rows each get a slot; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -83,6 +85,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.002,
     size = (F.octet_length(text) + 16).cast("long")
     keys = landed(docs.select(k1.alias("k1"), k2.alias("k2"), size.alias("size")), "shard-keys")
     splitters = find_splitters(keys, shards, tolerance)
+    cells = 1 + (keys.agg(F.sum("size")).first()[0] or 0) // (shards * cell_bytes)
 
     def placed(df: DataFrame) -> DataFrame:
         key = F.concat(F.lpad(F.hex("k1"), 16, "0"), F.lpad(F.hex("k2"), 16, "0"))
@@ -94,9 +97,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.002,
     starts = landed(placed(keys).groupBy("shard", "_cell").count()
                     .select("shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")), "shard-cells")
     inside = Window.partitionBy("shard", "_cell").orderBy("_key")
-    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), k1.alias("k1"), k2.alias("k2"), size.alias("size"))
+    own = docs.select(whole_row(docs), k1.alias("k1"), k2.alias("k2"), size.alias("size"))
     moved = placed(own).withColumn("_nth", F.row_number().over(inside) - 1)
-    # One row per shard and cell: at most shards * cells rows.
-    return moved.join(F.broadcast(starts), ["shard", "_cell"]).select(
-        *[F.col("_row")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")],
-        "size", "shard", (F.col("_before") + F.col("_nth")).alias("slot"))
+    return moved.join(lookup_side(starts), ["shard", "_cell"]).select(
+        *row_columns(docs, "size", "shard", "slot"), "size", "shard", (F.col("_before") + F.col("_nth")).alias("slot"))

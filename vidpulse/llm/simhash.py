@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.llm.components import connected_components
-from vidpulse.llm.tables import landed, runs_on_executors
+from vidpulse.llm.tables import landed, row_columns, runs_on_executors, whole_row
 
 runs_on_executors(__name__)
 
@@ -182,4 +182,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     key = F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key")
     kept = (near_duplicates(docs, id_col, text_col).filter("id <=> component")
             .select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_key")).distinct())
-    return docs.select("*", key).join(kept, "_key").dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(whole_row(docs), key).join(kept, "_key").dropDuplicates(["_key"]).select(*row_columns(docs))

@@ -46,6 +46,17 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if stored_bytes(df) <= BROADCAST_BYTES else df
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct ``row``, so that an operator's own
+    columns cannot clash with theirs; :func:`row_columns` takes it apart."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
+def row_columns(df: DataFrame, *replaced: str) -> list[Column]:
+    """The columns of ``df`` out of ``row``, but for those ``replaced``."""
+    return [F.col("row")[c].alias(c) for c in df.columns if c not in replaced]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row. Written through
     a one-element array, as the optimiser may otherwise copy an expression

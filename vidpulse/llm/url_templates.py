@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.tables import landed, lookup_side
+from vidpulse.llm.tables import landed, lookup_side, row_columns, whole_row
 
 DEPTH = 4
 
@@ -101,10 +101,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]
     purity = (F.col("bad") + smoothing * overall) / (F.col("labelled") + smoothing)
     judged = tree.select(F.col("host").alias("_host"), F.col("segments").alias("_segments"),
                          F.concat(F.lit("/"), F.array_join("template", "/")).alias("_template"), (purity > max_bad).alias("_bad"))
-    joined = split(pages, url_col).join(lookup_side(landed(judged, "template-verdicts")), ["_host", "_segments"], "left")
-    ruled = joined.withColumn("_path", url_path(F.col(url_col)))
+    own_url = pages.select(whole_row(pages), F.col(url_col).alias("_address"))
+    joined = split(own_url, "_address").join(lookup_side(landed(judged, "template-verdicts")), ["_host", "_segments"], "left")
+    ruled = joined.withColumn("_path", url_path(F.col("_address")))
     ruled = ruled.withColumn("_rule", matching_rule(F.col("_host"), F.col("_path"), rules))
     own = F.when(F.coalesce("_bad", F.lit(False)), "block").otherwise("allow")
-    return ruled.select(*[F.col(f"`{c}`") for c in pages.columns], F.struct(
+    return ruled.select(*row_columns(pages, "_url"), F.struct(
         F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule.rule").alias("rule"),
         F.col("_template").alias("template"), F.coalesce("_rule.verdict", own).alias("verdict")).alias("_url"))
