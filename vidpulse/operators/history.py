@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import ts_literal
-from vidpulse.operators.windows import first_per_key, latest_per_key
+from vidpulse.operators.windows import latest_per_key
 
 SNAPSHOT_ORDER = ["scraped_at", "id"]
 
@@ -50,7 +50,7 @@ def channel_daily_views(gains: DataFrame, videos: DataFrame) -> DataFrame:
     joined = gains.join(videos.select("video_id", "channel_id"), "video_id")
     return joined.groupBy("channel_id", "day").agg(
         F.sum("gain").alias("views_gained"),
-        F.count_distinct("video_id").alias("videos_polled"),
+        F.count("*").alias("videos_polled"),  # one row per video and day
     )
 
 
@@ -63,7 +63,7 @@ def dedupe_snapshots(history: DataFrame) -> DataFrame:
     """Drop polls appended twice: among rows equal in everything but id,
     keep the smallest id."""
     keys = ["video_id", "scraped_at", "view_count", "like_count", "comment_count"]
-    return first_per_key(history, keys, ["id"]).select(*history.columns)
+    return history.groupBy(*keys).agg(F.min("id").alias("id")).select(*history.columns)
 
 
 def _previous_day_last(per_day: DataFrame, value: str) -> DataFrame:
@@ -179,5 +179,5 @@ def category_daily_views(gains: DataFrame, videos: DataFrame) -> DataFrame:
     joined = gains.join(videos.select("video_id", "category_id"), "video_id")
     return joined.groupBy("category_id", "day").agg(
         F.sum("gain").alias("views_gained"),
-        F.count_distinct("video_id").alias("videos_polled"),
+        F.count("*").alias("videos_polled"),  # one row per video and day
     )
