@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.llm.components import connected_components
@@ -108,14 +108,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``(id, bits)``: the fingerprint of every row."""
+    """``(id, text_hash, bits)``: the fingerprint of every row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = [fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "bits": np.array(bits, dtype=np.int64)})
+            yield batch[["id", "text_hash"]].assign(bits=np.array(bits, dtype=np.int64))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, f"id {kind}, bits long")
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).mapInPandas(
+        run, f"id {kind}, text_hash long, bits long")
 
 
 def anchored(distinct: DataFrame) -> DataFrame:
@@ -157,6 +158,19 @@ def near_links(distinct: DataFrame) -> DataFrame:
             .select(F.explode("near").alias("a"), F.array_min("near").alias("b")).filter("a <> b").distinct())
 
 
+def _grouped(marked: DataFrame) -> DataFrame:
+    """``(bits, part, first)`` for every distinct fingerprint: the smallest
+    fingerprint of its component, and the component's first document as
+    ``(no_id, id, text_hash)``; rows without id come last."""
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("first")
+    distinct = landed(marked.groupBy("bits").agg(first), "distinct-fingerprints")
+    parts = connected_components(near_links(distinct)).withColumnRenamed("node", "bits")
+    # Only fingerprints with a neighbour need their component's first document.
+    least = distinct.join(parts, "bits").groupBy(F.col("component").alias("part")).agg(F.min("first").alias("least"))
+    joined = distinct.join(parts, "bits", "left").select("bits", "first", F.coalesce("component", "bits").alias("part"))
+    return joined.join(least, "part", "left").select("bits", "part", F.coalesce("least", "first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``(id, bits, component)`` for every document: its fingerprint and the
     smallest id it reaches over links of at most two differing bits.
@@ -166,20 +180,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component (null if none has one). An empty table gives no rows.
     """
     marked = landed(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = landed(marked.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    parts = connected_components(near_links(distinct)).withColumnRenamed("node", "bits")
-    joined = distinct.join(parts, "bits", "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("part"))
-    # Only fingerprints with a neighbour need their component's smallest id.
-    least = distinct.join(parts, "bits").groupBy(F.col("component").alias("part")).agg(F.min("first").alias("least"))
-    named = joined.join(least, "part", "left").select("bits", F.coalesce("least", "first").alias("component"))
+    named = _grouped(marked).select("bits", F.col("first.id").alias("component"))
     return marked.join(named, "bits").select("id", "bits", "component")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-duplicate component,
-    with all its columns. Rows that repeat an id keep one of them."""
-    key = F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key")
-    kept = (near_duplicates(docs, id_col, text_col).filter("id <=> component")
-            .select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_key")).distinct())
-    return docs.select(whole_row(docs), key).join(kept, "_key").dropDuplicates(["_key"]).select(*row_columns(docs))
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
+    """One document of each near-duplicate component, the one with the
+    smallest id, with all its columns. Different texts that share an id, or
+    have none, are different documents."""
+    def key(doc_id: Column, text_hash: Column) -> Column:
+        return F.concat(F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit("")), F.lit(" "), F.hex(text_hash)).alias("_key")
+
+    marked = landed(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    kept = _grouped(marked).filter("bits = part").select(key(F.col("first.id"), F.col("first.text_hash")))
+    own = docs.select(whole_row(docs), key(F.col(id_col), F.xxhash64(text_col)))
+    return own.join(kept, "_key").dropDuplicates(["_key"]).select(*row_columns(docs))
