@@ -88,6 +88,15 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_each_component_stays_whatever_its_id(spark):
+    texts = [(None, prose(1, 50)), (None, prose(2, 50)), (None, prose(2, 50)), (3, prose(3, 50)), (3, prose(4, 50)),
+             (5, prose(4, 50)), (None, prose(4, 50))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(None, prose(1, 50)), (None, prose(2, 50)), (3, prose(3, 50)), (3, prose(4, 50))], key=str)
+    assert simhash.drop_near_duplicates(kept.limit(0)).count() == 0
+
+
 def test_quality(docs, empty):
     judged = quality.judge_documents(docs)
     assert judged.columns == [*docs.columns, "_quality"]
@@ -138,6 +147,10 @@ def test_packing(docs, empty):
         assert sum(r["length"] for r in own.values()) == len(ids)
         assert all(zlib.crc32(ids[s:s + r["length"]].tobytes()) == r["ids_crc32"] for s, r in own.items())
     assert packing.pack_documents(empty, packing.default_ranks()).count() == 0
+    encoding = packing.load_encoding(packing.default_ranks())
+    for text in ["a<|endoftext|>b <|other|>", "a" + " " * 70_000 + "b", "a \n" + "\n" * 70_000, "a" + "\u3000 " * 40_000 + "\u3000b"]:
+        assert packing.token_ids(encoding, text) == whole.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(encoding, " " * 2_000_000)) == 2_000_000
 
 
 def test_decontamination(spark, docs, empty):

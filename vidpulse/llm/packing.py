@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,11 @@ runs_on_executors(__name__)
 
 # The byte-level BPE split of words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+# One white-space token run before its last character, if a word follows. The split above overflows its stack on runs of
+# about a million characters, so these are encoded on their own.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANK = re.compile(f"(?<![{BLANK}])[{BLANK}]{{65536,}}(?![^{BLANK}])")
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, task long, rank long"
 
 
@@ -36,10 +42,22 @@ def default_ranks() -> str:
 
 
 def load_encoding(ranks: str) -> tiktoken.Encoding:
-    """The encoding of a tiktoken rank file."""
+    """The encoding of a tiktoken rank file. The mark of a text's end has the
+    id after the ranks, also where a text spells it out."""
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks), pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks), pat_str=SPLIT, mergeable_ranks=table,
+                             special_tokens={END_OF_TEXT: len(table)})
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text, however long."""
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        ids += encoding.encode(text[at:blank.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(blank[0])
+        at = blank.end()
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -56,7 +74,7 @@ def tokenized_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int, id
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text or ""), end_id], dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     crc = zlib.crc32(ids[start:start + length].tobytes())
                     rows.append((doc_id, piece, start, length, crc, task, seen[length]))
