@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime, timezone
+import random
+from datetime import datetime, timedelta, timezone
 
 from tests.helpers import frame
 from vidpulse import schemas
@@ -96,23 +97,26 @@ def test_replayed_batch_writes_nothing_twice(spark, tmp_path):
     assert spark.read.parquet(sink).count() == 1
 
 
-def test_state_table_is_empty_before_the_first_batch(spark, tmp_path):
+def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
+    assert cs.read_sink(spark, str(tmp_path / "nothing")).count() == 0
     df = cs.read_state(spark, str(tmp_path / "nothing"))
     assert df.count() == 0 and df.columns == cs.STATE_COLUMNS
 
 
-def test_state_versions_are_pruned_within_a_run(spark, tmp_path):
-    src = str(tmp_path / "topic")
-    _land(spark, src, [[("a", _t(10), i)] for i in range(5)])
-    table, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    _run(cs.channel_state_stream(cs.read_landed_topic(spark, src), table, ckpt, trigger={"availableNow": True}))
-    versions = sorted(d for d in os.listdir(table) if d.startswith("v="))
-    assert len(versions) == 2
-    assert {r["total_views"] for r in cs.read_state(spark, table).collect()} == {4}
-
-
-def _state_rows(query) -> list[int]:
-    return [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p.get("stateOperators")]
+def test_state_is_compacted_and_replays_change_nothing(spark, tmp_path):
+    src, table = str(tmp_path / "topic"), str(tmp_path / "state")
+    _land(spark, src, [[("a", _t(10), i), (f"c{i}", _t(10), i)] for i in range(7)])
+    merge = cs.merge_latest_state(table, compact_every=2)
+    batches = [spark.read.schema(schemas.CHANNEL_MESSAGES).parquet(f"{src}/batch{i:04d}.parquet") for i in range(7)]
+    for i, batch in enumerate(batches):
+        merge(batch, i)
+    want = {"a": 6, **{f"c{i}": i for i in range(7)}}
+    state = lambda: {r["channel_id"]: r["total_views"] for r in cs.read_state(spark, table).collect()}
+    assert state() == want
+    assert sorted(os.listdir(f"{table}/base")) == ["v=3", "v=5"] and len(os.listdir(f"{table}/changes")) == 4
+    merge(batches[6], 6)
+    merge(batches[5], 5)
+    assert state() == want
 
 
 def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark, tmp_path):
@@ -122,12 +126,41 @@ def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark,
                            trigger={"availableNow": True})
     _run(q1)
     # Keyed on the channel alone, state holds every channel ever kept.
-    assert _state_rows(q1)[-1] == 3
-    q2 = cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "o2"), str(tmp_path / "c2"),
-                           within=True, trigger={"availableNow": True})
-    _run(q2)
-    # Within the watermark, entries expire: only recent channels remain.
-    assert _state_rows(q2)[-1] < 4
+    assert [p["stateOperators"][0]["numRowsTotal"] for p in q1.recentProgress if p.get("stateOperators")][-1] == 3
+    _run(cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "o2"), str(tmp_path / "c2"),
+                           within=True, trigger={"availableNow": True}))
+    held = spark.read.parquet(cs.current_version(spark, str(tmp_path / "c2-held")))
+    assert {r["channel_id"] for r in held.collect()} == {"a", "c", None}
+
+
+def _simulate(batches, within):
+    """The streams' rules, one message at a time."""
+    newest, kept, out, late = None, {}, [], 10
+    for batch in batches:
+        limit = None if newest is None else newest - timedelta(minutes=late)
+        for cid, at, views in batch:
+            held = cid in kept and (not within or limit is None or kept[cid] + timedelta(minutes=late) >= limit)
+            if (limit is None or at >= limit) and not held:
+                kept[cid] = at
+                out.append((cid, views))
+        newest = max([at for _, at, _ in batch] + ([newest] if newest else []))
+    return sorted(out)
+
+
+def test_late_and_held_records_follow_the_batches_before(spark, tmp_path):
+    rng = random.Random(4)
+    at = lambda i: _t(10) + timedelta(minutes=6 * i + rng.randint(-25, 5))
+    cases = {"late": [[("a", _t(12), 1)], [("b", _t(10), 2), ("c", _t(11, 50), 3), ("d", _t(11, 49), 4)]],
+             "held": [[("a", _t(10), 1)], [("b", _t(11), 2)], [("a", _t(11, 5), 3)]],
+             "many": [[(rng.choice("abcdefgh"), at(i), 100 * i + j) for j in range(6)] for i in range(9)]}
+    for name, batches in cases.items():
+        src = str(tmp_path / name)
+        _land(spark, src, batches)
+        for within in (False, True):
+            sink, ckpt = str(tmp_path / f"{name}-{within}"), str(tmp_path / f"{name}-{within}-ckpt")
+            _run(cs.channel_stream(cs.read_landed_topic(spark, src), sink, ckpt, within=within, trigger={"availableNow": True}))
+            got = sorted((r["channel_id"], r["total_views"]) for r in cs.read_sink(spark, sink).collect())
+            assert got == _simulate(batches, within), (name, within)
 
 
 def test_dedup_restart_neither_loses_nor_repeats_rows(spark, tmp_path):

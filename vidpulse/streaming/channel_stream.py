@@ -11,6 +11,8 @@ twice; with the checkpoint this makes the stream exactly-once end to end.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +22,11 @@ from pyspark.sql.types import (
 
 from vidpulse import schemas
 from vidpulse.operators.metrics import engagement_metrics, with_size_tier
-from vidpulse.operators.windows import latest_per_key
+from vidpulse.operators.windows import first_per_key, latest_per_key
 from vidpulse.sources.messages import parse_channel_messages
+from vidpulse.sources.sinks import stored_table
 
-# A record exactly ten minutes behind is not late yet.
-WATERMARK_DELAY = "10 minutes 1 millisecond"
+WATERMARK_DELAY = timedelta(minutes=10)
 TRIGGER_INTERVAL = "30 seconds"
 MAX_MESSAGES_PER_TRIGGER = 1000
 
@@ -58,18 +60,14 @@ def score_records(parsed: DataFrame) -> DataFrame:
     return with_size_tier(engagement_metrics(parsed)).select(*SCORED_COLUMNS)
 
 
-def dedup_channels(scored: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def dedup_channels(scored: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """Keep the first record per channel under a watermark on
     ``processed_at``. The key is the channel id alone, so a channel's state
     is kept for ever and later records of it never pass; records behind the
-    watermark are dropped."""
-    return scored.withWatermark("processed_at", delay).dropDuplicates(["channel_id"])
-
-
-def dedup_channels_within(scored: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Drop a repeated channel only while its first record is inside the
-    watermark window; state expires once the watermark passes it."""
-    return scored.withWatermark("processed_at", delay).dropDuplicatesWithinWatermark(["channel_id"])
+    watermark are dropped. A record exactly ``delay`` behind is not late yet,
+    hence the millisecond more."""
+    millis = delay // timedelta(milliseconds=1) + 1
+    return scored.withWatermark("processed_at", f"{millis} milliseconds").dropDuplicates(["channel_id"])
 
 
 def append_microbatch(sink: str):
@@ -86,25 +84,78 @@ def append_microbatch(sink: str):
     return write
 
 
+def drop_held_channels(sink: str, held: str, delay: timedelta = WATERMARK_DELAY):
+    """A ``foreachBatch`` writer that drops a repeated channel only while an
+    earlier record of it is held.
+
+    The watermark is the largest ``processed_at`` of the batches before,
+    minus ``delay``. Records behind it are late and dropped. A record that is
+    kept is held until the watermark passes its ``processed_at`` plus
+    ``delay``. Records without channel id or time pass and hold back no others.
+
+    ``held`` has one version per batch, made from the version before it and
+    the batch alone, so a replayed batch writes the same rows again. It has
+    the held records, and the largest time so far in a row without channel.
+    """
+    micros = delay // timedelta(microseconds=1)
+    kept_versions = OwnVersions(held)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = parse_channel_messages(batch).persist()
+        try:
+            if batch.isEmpty():
+                return
+            before = current_version(spark, held, before=batch_id)
+            known = spark.read.schema(HELD_SCHEMA).parquet(before) if before else spark.createDataFrame([], HELD_SCHEMA)
+            time = F.unix_micros("processed_at")
+            newest = known.agg(F.max(time)).first()[0]
+            watermark = F.lit(None if newest is None else newest - micros).cast("long")
+            timely = batch.filter((time >= watermark) | watermark.isNull() | time.isNull())
+            still = known.filter(F.col("channel_id").isNotNull() & (time + micros >= watermark))
+            checked = F.col("channel_id").isNotNull() & time.isNotNull()
+            first = first_per_key(timely.filter(checked), ["channel_id"], ARRIVAL_ORDER)
+            kept = first.join(still, "channel_id", "left_anti").unionByName(timely.filter(~checked))
+            out = f"{sink}/batch_id={batch_id}"
+            score_records(kept).write.mode("overwrite").parquet(out)
+            new = spark.read.schema(HELD_SCHEMA).parquet(out).filter("channel_id IS NOT NULL AND processed_at IS NOT NULL")
+            latest = known.select("processed_at").unionByName(batch.select("processed_at")).agg(
+                F.lit(None).cast("string").alias("channel_id"), F.max("processed_at").alias("processed_at"))
+            still.unionByName(new).unionByName(latest).write.mode("overwrite").parquet(f"{held}/v={batch_id}")
+            kept_versions.add(spark, batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def channel_stream(source: DataFrame, sink: str, checkpoint: str, within: bool = False,
                    trigger: dict | None = None) -> StreamingQuery:
     """Parse, score, deduplicate and append each micro-batch to ``sink``.
 
+    By default the first record of a channel is the only one that ever
+    passes; with ``within`` a channel passes again once its last record is no
+    longer held (see :func:`drop_held_channels`; the held records lie beside
+    the checkpoint, in ``<checkpoint>-held``).
+
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain the source and stop.
     """
-    # With one stateful operator a batch is held against the watermark of the
-    # batches before it; the setting for several operators lags one batch.
-    source.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    scored = score_records(parse_channel_messages(source))
-    deduped = dedup_channels_within(scored) if within else dedup_channels(scored)
-    return (deduped.writeStream.outputMode("append").foreachBatch(append_microbatch(sink))
-            .option("checkpointLocation", checkpoint)
+    if within:
+        stream = source.writeStream.foreachBatch(drop_held_channels(sink, f"{checkpoint}-held"))
+    else:
+        # With one stateful operator a batch is held against the watermark of the
+        # batches before it; the setting for several operators lags one batch.
+        source.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+        deduped = dedup_channels(score_records(parse_channel_messages(source)))
+        stream = deduped.writeStream.outputMode("append").foreachBatch(append_microbatch(sink))
+    return (stream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start())
 
 
-def read_sink(spark: SparkSession, sink: str, columns: list[str] = SCORED_COLUMNS) -> DataFrame:
-    return spark.read.parquet(sink).select(*columns)
+def read_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """All records a stream has appended to ``sink``; none before its first."""
+    messages = spark.createDataFrame([], schemas.CHANNEL_MESSAGES)
+    return stored_table(spark, sink, score_records(parse_channel_messages(messages)).schema).select(*SCORED_COLUMNS)
 
 
 def latest_channel_records(parsed: DataFrame) -> DataFrame:
@@ -135,38 +186,39 @@ def current_version(spark: SparkSession, table: str, before: int | None = None)
     return f"{table}/v={versions[-1]}" if versions else None
 
 
-def _drop_version(spark: SparkSession, table: str, version: int) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{table}/v={version}")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+class OwnVersions:
+    """The versions of a table that this run wrote, pruned to the newest
+    ``keep``; versions of earlier runs are left alone."""
+
+    def __init__(self, table: str, keep: int = 2):
+        self.table, self.keep, self.written = table, keep, []
 
+    def add(self, spark: SparkSession, version: int) -> None:
+        if version not in self.written:
+            self.written.append(version)
+        while len(self.written) > self.keep:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.table}/v={self.written.pop(0)}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-def merge_latest_state(table: str, keep_versions: int = 2):
-    """A ``foreachBatch`` keyed merge: version ``n`` of ``table`` is version
-    ``n - 1`` with each channel replaced by the batch's newest record when
-    that record arrived later. Version ``n`` is derived only from the batch
-    and the last version before ``n``, so a replayed batch rewrites the same
-    rows.
 
-    Versions this run wrote are pruned to the newest ``keep_versions`` (the
-    current one and the base a replay of it needs); versions written by
-    earlier runs are left alone.
+def merge_latest_state(table: str, compact_every: int = 50):
+    """A ``foreachBatch`` keyed merge that writes as much as the batch holds.
+
+    Each batch adds its newest record per channel under ``changes/v=<n>``;
+    readers take the newest record over the last compacted table, ``base``,
+    and the changes after it. Every ``compact_every`` batches they become the
+    next base. The newest record wins wherever it lies, so replayed batches
+    and changes that are also in the base alter nothing.
     """
-    written: list[int] = []
+    bases, changes = OwnVersions(f"{table}/base"), OwnVersions(f"{table}/changes", 2 * compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = latest_channel_records(parse_channel_messages(batch))
-        prev = current_version(spark, table, before=batch_id)
-        merged = changes
-        if prev is not None:
-            merged = spark.read.parquet(prev).select(*STATE_COLUMNS).unionByName(changes)
-        latest_per_key(merged, ["channel_id"], ARRIVAL_ORDER).write.mode("overwrite").parquet(
-            f"{table}/v={batch_id}")
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > keep_versions:
-            _drop_version(spark, table, written.pop(0))
+        latest_channel_records(parse_channel_messages(batch)).write.mode("overwrite").parquet(f"{table}/changes/v={batch_id}")
+        if batch_id % compact_every == compact_every - 1:
+            read_state(spark, table, before=batch_id).write.mode("overwrite").parquet(f"{table}/base/v={batch_id}")
+            bases.add(spark, batch_id)
+        changes.add(spark, batch_id)
     return merge
 
 
@@ -189,10 +241,15 @@ STATE_SCHEMA = StructType([
 ])
 
 
-def read_state(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of the channel state table (empty before the
-    first micro-batch)."""
-    latest = current_version(spark, table)
-    if latest is None:
+HELD_SCHEMA = StructType([StructField("channel_id", StringType()), StructField("processed_at", TimestampType())])
+
+
+def read_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The channel state table (empty before the first micro-batch), from the
+    newest base older than batch ``before``, if given."""
+    base = [v for v in _versions(spark, f"{table}/base") if before is None or v < before][-1:]
+    changes = [v for v in _versions(spark, f"{table}/changes") if not base or v > base[0]]
+    paths = [f"{table}/base/v={v}" for v in base] + [f"{table}/changes/v={v}" for v in changes]
+    if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(latest)
+    return latest_per_key(spark.read.schema(STATE_SCHEMA).parquet(*paths), ["channel_id"], ARRIVAL_ORDER)
