@@ -56,3 +56,9 @@ def test_due_list_filters_reach_the_scan(spark, sf001):
     pushed = plan[plan.index("PushedFilters: ["):]
     pushed = pushed[:pushed.index("]")]
     assert "EqualTo(status,active)" in pushed and "LessThanOrEqual(next_poll_at" in pushed
+
+
+@pytest.mark.parametrize("name", ["daily_view_gains", "top_videos_by_views", "counter_regressions", "trending_videos",
+                                  "channel_activity_summary", "baseline_view_curve"])
+def test_history_reports_hash_their_groups(spark, sf001, name):
+    assert "SortAggregate" not in _plan(getattr(jobs, name)(spark, sf001))

@@ -156,12 +156,11 @@ def day_of_age(scraped_at: str = "scraped_at", published_at: str = "published_at
 def views_by_day_of_age(history: DataFrame, videos: DataFrame, days: int = 30) -> DataFrame:
     """Per tracked video and day of age 1..``days``, the view count of its
     last snapshot that day: ``(video_id, day, views)``."""
-    from vidpulse.operators.windows import latest_per_key
+    from vidpulse.operators.windows import last_snapshot_per
 
     joined = history.join(videos.select("video_id", "published_at"), "video_id").withColumn("day", day_of_age())
     inside = joined.filter((F.col("day") >= 1) & (F.col("day") <= days))
-    last = latest_per_key(inside.select("video_id", "day", "scraped_at", "id", "view_count"),
-                          ["video_id", "day"], ["scraped_at", "id"])
+    last = last_snapshot_per(inside.select("video_id", "day", "scraped_at", "id", "view_count"), ["video_id", "day"])
     return last.select("video_id", "day", F.col("view_count").alias("views"))
 
 

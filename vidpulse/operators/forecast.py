@@ -27,6 +27,8 @@ DAYS = 30
 HOLDOUT_PATTERN = "[A-H]$"
 SHRINKAGE_GRID = [0.0, 25.0, 100.0, 400.0, float("inf")]
 QUANTILE_ACCURACY = 10000
+# File names of the five thumbnail qualities. They, 7 title lengths and 4 parts of the day bound the number of cells.
+THUMBNAIL_NAMES = ["default", "mqdefault", "hqdefault", "sddefault", "maxresdefault"]
 
 
 def is_holdout(video_id: Column) -> Column:
@@ -36,9 +38,8 @@ def is_holdout(video_id: Column) -> Column:
 def feature_cell(videos: DataFrame) -> DataFrame:
     """``(video_id, cell)``: thumbnail quality, title length bucket and
     upload-hour bucket, from the upload-time fields only."""
-    quality = F.coalesce(F.nullif(F.regexp_extract(F.col("thumbnail_url"), r"/([A-Za-z]+)\.[A-Za-z]+$", 1),
-                                  F.lit("")), F.when(F.col("thumbnail_url").isNull(), F.lit("none")),
-                         F.lit("other"))
+    name = F.regexp_extract("thumbnail_url", r"/([A-Za-z]+)\.[A-Za-z]+$", 1)
+    quality = F.when(F.col("thumbnail_url").isNull(), "none").when(name.isin(THUMBNAIL_NAMES), name).otherwise("other")
     words = F.size(F.split(F.trim(F.coalesce(F.col("title"), F.lit(""))), r"\s+"))
     words_bucket = F.when(F.col("title").isNull(), F.lit("t0")).otherwise(
         F.concat(F.lit("t"), F.least(words, F.lit(6)).cast("string")))

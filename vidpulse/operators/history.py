@@ -15,20 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import ts_literal
-from vidpulse.operators.windows import latest_per_key
-
-SNAPSHOT_ORDER = ["scraped_at", "id"]
+from vidpulse.operators.windows import last_snapshot_per, time_order
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Each video's latest snapshot (latest ``scraped_at``, then largest id)."""
-    return latest_per_key(history, ["video_id"], SNAPSHOT_ORDER)
+    return last_snapshot_per(history, ["video_id"])
 
 
 def end_of_day_snapshots(history: DataFrame) -> DataFrame:
     """Each video's last snapshot per UTC day, with its ``day``."""
     with_day = history.withColumn("day", F.to_date("scraped_at"))
-    return latest_per_key(with_day, ["video_id", "day"], SNAPSHOT_ORDER)
+    return last_snapshot_per(with_day, ["video_id", "day"])
 
 
 def daily_view_gains(history: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def counter_regressions(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("video_id", "day").orderBy("scraped_at", "id")
     within = snaps.withColumn("_prev", F.lag("view_count").over(w))
     last_of_day = snaps.groupBy("video_id", "day").agg(
-        F.max_by("view_count", F.struct("scraped_at", "id")).alias("last_views"))
+        F.max_by("view_count", time_order("scraped_at", "id")).alias("last_views"))
     boundary = _previous_day_last(last_of_day, "last_views").select("video_id", "day", "prev_last_views")
     joined = within.join(boundary, ["video_id", "day"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("prev_last_views"))
@@ -125,7 +123,7 @@ def view_gain_since(history: DataFrame, as_of: datetime, window: timedelta) -> D
     two picks are conditional ``max_by`` aggregates of the same grouping."""
     now = ts_literal(as_of)
     before = ts_literal(as_of - window)
-    order = F.struct("scraped_at", "id")
+    order = time_order("scraped_at", "id")
     agg = history.filter(F.col("scraped_at") <= now).groupBy("video_id").agg(
         F.max_by("view_count", order).alias("v1"),
         F.max_by(F.when(F.col("scraped_at") <= before, F.col("view_count")),
@@ -138,7 +136,7 @@ def view_gain_since(history: DataFrame, as_of: datetime, window: timedelta) -> D
 
 def per_video_activity(history: DataFrame) -> DataFrame:
     """Per video: snapshots, first and last view count (by time, then id)."""
-    order = F.struct("scraped_at", "id")
+    order = time_order("scraped_at", "id")
     return history.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.min_by("view_count", order).alias("first_views"),

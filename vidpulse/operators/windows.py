@@ -8,6 +8,8 @@ its own; global ordinals never use an unpartitioned window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,23 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
     return _pick_per_key(df, keys, order, F.min_by)
 
 
+def time_order(time: str, row_id: str) -> Column:
+    """``(time, row_id)`` as one number: 64 bits of id below the microseconds.
+    Aggregates over fixed-width values hash their groups; a struct would
+    make them sort. NULL comes first, as before year 1."""
+    micros = F.coalesce(F.unix_micros(time), F.lit(-10**18))
+    number = F.coalesce(F.col(row_id).cast("long"), F.lit(-2**63))
+    return (micros.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + number).cast("decimal(38,0)")
+
+
+def last_snapshot_per(df: DataFrame, keys: list[str], time: str = "scraped_at", row_id: str = "id") -> DataFrame:
+    """The row with the latest ``time``, then the largest ``row_id``, per key,
+    for tables whose other columns are numbers and times."""
+    order = F.col("_order")
+    rest = [F.max_by(c, order).alias(c) for c in df.columns if c not in keys]
+    return df.withColumn("_order", time_order(time, row_id)).groupBy(*keys).agg(*rest).select(*df.columns)
+
+
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int,
                   salt_buckets: int = 16, rank_col: str | None = None) -> DataFrame:
     """The first ``n`` rows per key in ``order`` (which must be a total
