@@ -203,6 +203,18 @@ def test_page_text(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_pages_of_another_layout_keep_their_text(spark):
+    # Made-up pages of one host: articles beside a box, split texts, and one very long page.
+    article = '<body><div class="box"><p>More</p></div><article><p>The article of page {i}</p></article>'
+    split = '<body><div class="lead"><p>Lead {i}</p></div><div class="content"><p>The long rest of the text</p></div>'
+    html = [*[article.replace("{i}", str(i)) for i in range(3)], *[split.replace("{i}", str(i)) for i in range(3, 5)],
+            f'<body><div class="lead"><p>{prose(1, 3000)}</p></div>']
+    pages = spark.createDataFrame([(i, "https://h.example.com/1", h) for i, h in enumerate(html)], "page_id int, url string, html string")
+    text = {r["page_id"]: r["text"] for r in html_text.extract_pages(pages).collect()}
+    assert text == {**{i: f"The article of page {i}" for i in range(3)},
+                    **{i: f"Lead {i}\nThe long rest of the text" for i in range(3, 5)}, 5: prose(1, 3000)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of the template inside them.
     odd = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\| <| |>", "", None, "plain"]

@@ -2,7 +2,8 @@
 
 Pages of one host share a layout. Every page scores its containers and names
 the one that holds its article; Spark adds up those votes per host, and each
-page is read again with the host's winning container.
+page is read again with the host's winning container, unless its own holds
+more of its text.
 """
 
 from __future__ import annotations
@@ -108,27 +109,27 @@ def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[tuple[str
 
 def main_text(html: str | None, winner: str | None) -> str:
     """The text of the containers on the ``winner`` path, or of the page's own
-    best container where the page has none. Blocks are joined by a newline."""
+    best container where that one holds more. Blocks are joined by a newline."""
     blocks = list(text_blocks(html or ""))
-    path = tuple(winner.split(">")) if winner else ()
-    inside = [text for at, text in blocks if path and at[:len(path)] == path]
-    if not inside:
-        path, _ = best_container(blocks)
-        inside = [text for at, text in blocks if at[:len(path)] == path]
-    return "\n".join(inside)
+    own, least = best_container(blocks)
+    path = tuple(winner.split(">")) if winner else own
+    if sum(len(text) for at, text in blocks if at[:len(path)] == path) < least:
+        path = own
+    return "\n".join(text for at, text in blocks if at[:len(path)] == path)
 
 
 def host_containers(pages: DataFrame) -> DataFrame:
-    """``(host, winner)``: the container path with the most votes of each
-    host's pages, weighted by text; ties go to the smaller path."""
+    """``(host, winner)``: the container path that most of a host's pages
+    name, whatever their length; ties go to the path with more text, then to
+    the smaller path."""
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             best = [best_container(list(text_blocks(h or ""))) for h in batch["html"]]
             yield pd.DataFrame({"host": batch["host"], "path": [">".join(p) for p, _ in best], "weight": [w for _, w in best]})
 
     votes = (pages.select("host", "html").mapInPandas(vote, "host string, path string, weight long")
-             .filter("path <> ''").groupBy("host", "path").agg(F.sum("weight").alias("weight")))
-    order = Window.partitionBy("host").orderBy(F.desc("weight"), "path")
+             .filter("path <> ''").groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("weight").alias("weight")))
+    order = Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("weight"), "path")
     return votes.withColumn("n", F.row_number().over(order)).filter("n = 1").select("host", F.col("path").alias("winner"))
 
 
