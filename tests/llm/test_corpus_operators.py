@@ -215,6 +215,15 @@ def test_pages_of_another_layout_keep_their_text(spark):
                     **{i: f"Lead {i}\nThe long rest of the text" for i in range(3, 5)}, 5: prose(1, 3000)}
 
 
+def test_a_title_outside_the_content_container_stays():
+    # Made-up pages without an article element.
+    for first in ("<h1>Title</h1>", "<div class=top><p>Title</p></div>"):
+        html = f"<body><nav>menu</nav><div class=post>{first}<div class=content><p>{prose(1, 200)}</p></div></div>"
+        path, weight = html_text.best_container(list(html_text.text_blocks(html)))
+        assert path == ("body", "div.post") and weight == len("Title" + prose(1, 200))
+        assert html_text.main_text(html, None) == html_text.main_text(html, "body>div.post>div.content") == f"Title\n{prose(1, 200)}"
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of the template inside them.
     odd = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\| <| |>", "", None, "plain"]

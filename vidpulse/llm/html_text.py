@@ -93,7 +93,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[tuple[str, ...], int]:
     """The page's vote and its weight: the outermost article or main element
-    with half of the text, else the deepest container with nine tenths."""
+    with half of the text, else the deepest container with all of it."""
     held: dict[tuple[str, ...], int] = {}
     for path, text in blocks:
         for depth in range(len(path) + 1):
@@ -103,7 +103,7 @@ def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[tuple[str
     if named:
         best = min(named, key=len)
     else:
-        best = max((p for p, n in held.items() if 10 * n >= 9 * total), key=len, default=())
+        best = max((p for p, n in held.items() if n == total), key=len, default=())
     return best, held.get(best, 0)
 
 
