@@ -191,6 +191,15 @@ def test_url_verdicts(spark):
     assert url_templates.judge_urls(pages.limit(0), labels.limit(0), rules).count() == 0
 
 
+def test_bad_sections_stand_out_among_many(spark):
+    letters = "abcdefghij"
+    wide = [f"https://wide.example.com/{a}{b}/{i}" for a in letters for b in letters[:6] for i in range(15)]
+    pages = spark.createDataFrame([(u,) for u in wide], "url string")
+    bad = "url LIKE '%/cc/%'"
+    judged = url_templates.judge_urls(pages, pages.selectExpr("url", f"{bad} AS bad"), []).selectExpr("*", f"{bad} AS bad").collect()
+    assert [r["url"] for r in judged if (r["_url"]["verdict"] == "block") != r["bad"]] == []
+
+
 def test_page_text(spark):
     # Made-up pages: two layouts, one with an unclosed paragraph.
     page = ('<body><header><h1>Site</h1></header><nav>menu</nav><div class="cookie-notice">We use</div><div class="post-{i}">'

@@ -1,8 +1,7 @@
 """URL verdicts from rules and from labelled path templates.
 
-Each host's paths form a tree of templates: segments that vary (numbers, ids,
-dates, or too many values in one place) become ``*``, and sibling branches
-whose labels do not differ statistically are merged. A template whose
+Each host's paths form a tree of templates: segments with a digit (numbers,
+ids, dates) become ``*``, and sibling branches whose labels do not differ statistically are merged. A template whose
 labelled pages are mostly bad, after smoothing, is rejected.
 """
 
@@ -46,14 +45,14 @@ def path_segments(path: Column) -> Column:
     return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
 
 
-def template_tree(pages: DataFrame, max_children: int = 50, z: float = 1.96) -> DataFrame:
+def template_tree(pages: DataFrame, z: float = 1.96) -> DataFrame:
     """``(host, segments, template, labelled, bad)``: each host's observed
     segment lists with their template and its label counts.
 
     ``pages`` has ``host``, ``segments`` and ``bad`` (1, 0 or null). From the
-    root down, a place with more than ``max_children`` values becomes ``*``;
-    then the values whose share of bad pages is within ``z`` standard errors
-    of their siblings' merge into one ``*`` branch.
+    root down, the values in one place whose share of bad pages is within ``z``
+    standard errors of their siblings' merge into one ``*`` branch, however
+    many there are.
     """
     tree = landed(pages.groupBy("host", "segments").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
                   .withColumn("template", F.col("segments")), "path-tree")
@@ -68,7 +67,7 @@ def template_tree(pages: DataFrame, max_children: int = 50, z: float = 1.96) ->
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(F.col("n"), F.lit(1)) + 1 / F.greatest(rest_n, F.lit(1))))
         gap = F.abs(F.col("b") / F.greatest(F.col("n"), F.lit(1)) - rest_b / F.greatest(rest_n, F.lit(1)))
         alike = (F.col("n") == 0) | (rest_n == 0) | (gap <= z * error)
-        wild = child.join(whole, ["host", "parent"]).filter((F.col("values") > 1) & ((F.col("values") > max_children) | alike)).select(
+        wild = child.join(whole, ["host", "parent"]).filter((F.col("values") > 1) & alike).select(
             "host", "parent", "child", F.lit(True).alias("wild"))
         named = F.when(F.col("wild"), F.concat(F.slice("template", 1, level), F.array(F.lit("*")),
                                               F.slice("template", level + 2, DEPTH + 1))).otherwise(F.col("template"))
