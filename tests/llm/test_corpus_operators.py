@@ -191,13 +191,17 @@ def test_url_verdicts(spark):
     assert url_templates.judge_urls(pages.limit(0), labels.limit(0), rules).count() == 0
 
 
-def test_bad_sections_stand_out_among_many(spark):
+def test_bad_sections_stand_out_at_any_width_and_depth(spark):
     letters = "abcdefghij"
     wide = [f"https://wide.example.com/{a}{b}/{i}" for a in letters for b in letters[:6] for i in range(15)]
-    pages = spark.createDataFrame([(u,) for u in wide], "url string")
-    bad = "url LIKE '%/cc/%'"
+    deep = [f"https://deep.example.com/blog/2024/05/12/{s}/x/{i}" for s in ("cc", "dd") for i in range(20)]
+    numbers = [f"https://numbers.example.com/{i}" for i in range(20)] + [f"https://numbers.example.com/{a}{b}" for a in letters for b in "abc"]
+    pages = spark.createDataFrame([(u,) for u in wide + deep + numbers], "url string")
+    bad = "url LIKE '%/cc/%' OR url RLIKE 'numbers.example.com/[0-9]'"
     judged = url_templates.judge_urls(pages, pages.selectExpr("url", f"{bad} AS bad"), []).selectExpr("*", f"{bad} AS bad").collect()
+    assert len(judged) == len(wide + deep + numbers)
     assert [r["url"] for r in judged if (r["_url"]["verdict"] == "block") != r["bad"]] == []
+    assert {r["_url"]["template"] for r in judged if "wide" in r["url"]} == {"/cc/*", "/*/*"}
 
 
 def test_page_text(spark):

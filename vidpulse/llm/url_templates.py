@@ -1,8 +1,9 @@
 """URL verdicts from rules and from labelled path templates.
 
 Each host's paths form a tree of templates: segments with a digit (numbers,
-ids, dates) become ``*``, and sibling branches whose labels do not differ statistically are merged. A template whose
-labelled pages are mostly bad, after smoothing, is rejected.
+ids, dates) become ``*``, and sibling branches whose labels do not differ
+statistically are merged, at every depth. A template whose labelled pages are
+mostly bad, after smoothing, is rejected.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 
 from vidpulse.llm.tables import landed, lookup_side, row_columns, whole_row
 
-DEPTH = 4
-
 
 def url_host(url: Column) -> Column:
     """The host after the first ``://``, A-Z lower-cased; '' without one."""
@@ -39,10 +38,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def path_segments(path: Column) -> Column:
-    """The first segments of a path, those with a digit as ``*``; what lies
-    deeper than :data:`DEPTH` is one ``**``."""
-    parts = F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
+    """The segments of a path, those with a digit as ``*``."""
+    return F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
 def template_tree(pages: DataFrame, z: float = 1.96) -> DataFrame:
@@ -50,31 +47,41 @@ def template_tree(pages: DataFrame, z: float = 1.96) -> DataFrame:
     segment lists with their template and its label counts.
 
     ``pages`` has ``host``, ``segments`` and ``bad`` (1, 0 or null). From the
-    root down, the values in one place whose share of bad pages is within ``z``
-    standard errors of their siblings' merge into one ``*`` branch, however
-    many there are.
+    root down, the values in one place whose share of bad pages is within
+    ``z`` standard errors of their siblings' merge into one ``*`` branch,
+    however many there are. They merge into ``**`` where the ``*`` of the
+    segments with a digit differs from its siblings and so stays apart.
     """
-    tree = landed(pages.groupBy("host", "segments").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-                  .withColumn("template", F.col("segments")), "path-tree")
-    for level in range(DEPTH):
-        deep = F.size("template") > level
-        parent = F.when(deep, F.array_join(F.slice("template", 1, level), "/"))
-        placed = tree.withColumn("parent", parent).withColumn("child", F.when(deep, F.get("template", F.lit(level))))
-        child = placed.filter(deep).groupBy("host", "parent", "child").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-        whole = child.groupBy("host", "parent").agg(F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-        rest_n, rest_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
+    def alike(n: Column, b: Column) -> Column:
+        rest_n, rest_b = F.col("all_n") - n, F.col("all_b") - b
         pooled = F.col("all_b") / F.greatest(F.col("all_n"), F.lit(1))
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(F.col("n"), F.lit(1)) + 1 / F.greatest(rest_n, F.lit(1))))
-        gap = F.abs(F.col("b") / F.greatest(F.col("n"), F.lit(1)) - rest_b / F.greatest(rest_n, F.lit(1)))
-        alike = (F.col("n") == 0) | (rest_n == 0) | (gap <= z * error)
-        wild = child.join(whole, ["host", "parent"]).filter((F.col("values") > 1) & alike).select(
-            "host", "parent", "child", F.lit(True).alias("wild"))
-        named = F.when(F.col("wild"), F.concat(F.slice("template", 1, level), F.array(F.lit("*")),
-                                              F.slice("template", level + 2, DEPTH + 1))).otherwise(F.col("template"))
-        tree = landed(placed.join(wild, ["host", "parent", "child"], "left")
-                      .select("host", "segments", "labelled", "bad", named.alias("template")), "path-tree")
-    counts = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    return tree.select("host", "segments", "template").join(counts, ["host", "template"])
+        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(n, F.lit(1)) + 1 / F.greatest(rest_n, F.lit(1))))
+        gap = F.abs(b / F.greatest(n, F.lit(1)) - rest_b / F.greatest(rest_n, F.lit(1)))
+        return (n == 0) | (rest_n == 0) | (gap <= z * error)
+
+    tree = landed(pages.groupBy("host", "segments").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+                  .withColumn("template", F.col("segments")).withColumn("open", F.size("segments") > 0), "path-tree")
+    done, level = tree.filter("NOT open"), 0
+    while not (tree := tree.filter("open")).isEmpty():
+        placed = tree.withColumn("parent", F.array_join(F.slice("template", 1, level), "/")).withColumn("child", F.get("template", F.lit(level)))
+        child = placed.groupBy("host", "parent", "child").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"), F.count("*").alias("lists"))
+        digits = F.col("child") == "*"
+        whole = child.groupBy("host", "parent").agg(
+            F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"),
+            F.sum(F.when(digits, F.col("n")).otherwise(0)).alias("digits_n"), F.sum(F.when(digits, F.col("b")).otherwise(0)).alias("digits_b"))
+        merged = F.when(alike(F.col("digits_n"), F.col("digits_b")), "*").otherwise("**")
+        wild = (F.col("values") > 1) & alike(F.col("n"), F.col("b"))
+        named = child.join(whole, ["host", "parent"]).select(
+            "host", "parent", "child", F.when(wild, merged).otherwise(F.col("child")).alias("name"), (wild | (F.col("lists") > 1)).alias("shared"))
+        # A path alone in its branch has no siblings further down.
+        tree = landed(placed.join(named, ["host", "parent", "child"]).select(
+            "host", "segments", "labelled", "bad",
+            F.concat(F.slice("template", 1, level), F.array("name"), F.slice("template", level + 2, F.size("template"))).alias("template"),
+            (F.col("shared") & (F.size("template") > level + 1)).alias("open")), "path-tree")
+        done, level = done.unionByName(tree.filter("NOT open")), level + 1
+    done = landed(done.drop("open"), "path-templates")
+    counts = done.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    return done.select("host", "segments", "template").join(counts, ["host", "template"])
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]], max_bad: float = 0.5,
