@@ -170,6 +170,17 @@ def test_decontamination(spark, docs, empty):
     assert [r["exact"] for r in near] == [False]
 
 
+def test_a_passage_with_an_added_word_is_a_near_match(spark):
+    words = prose(11, 15).split()
+    added = " ".join([*words[:7], "added", *words[7:]])
+    texts = [(1, f"{prose(12, 40)} {added} {prose(13, 40)}"), (2, " ".join(words)), (3, prose(14, 90))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    hits = {r["doc_id"]: r["_hits"] and tuple(r["_hits"]) for r in decontamination.with_contamination(docs, items, slack=3).collect()}
+    assert hits == {1: (0, [], ["a"]), 2: (15, ["a"], []), 3: None}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, items, slack=3).collect()} == {1, 3}
+
+
 def test_licenses(spark, empty):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, family string, notice string")
     texts = [f"{prose(i, 300)}\n{notice}\n{prose(i + 50, 200)}" for i, (_, _, notice) in enumerate(licenses.NOTICES)]

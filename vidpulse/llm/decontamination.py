@@ -89,30 +89,39 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, width: int = 10, slack: in
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``(id, text_hash, n_hit, items)`` for each document that contains a
-    benchmark phrase word for word: how many of its words lie in one, and the
-    ids of the items as sorted text.
+                  item_col: str = "item_id", item_text_col: str = "text", slack: int = 0) -> DataFrame:
+    """``(id, text_hash, n_hit, items, near_items)`` for each document that
+    contains a benchmark phrase word for word: how many of its words lie in
+    one, and the ids of the items as sorted text.
+
+    With ``slack``, ``near_items`` are the items that only have proximity
+    matches (:func:`find_phrases`), and documents with nothing else have a row
+    too, with ``n_hit`` 0; without it there are none.
 
     Items without words match nothing, items without id count as hits but are
     not listed, and equal rows of ``docs`` give one row. Documents without a
     match give none; a null text has no words.
     """
     phrases = landed(benchmark_phrases(items, item_col, item_text_col, width), "phrases")
-    found = landed(find_phrases(docs, phrases, width, 0, id_col, text_col).filter("exact").drop("exact"), "phrase-matches")
+    found = find_phrases(docs, phrases, width, slack, id_col, text_col)
+    found = landed(found if slack else found.filter("exact"), "phrase-matches")
     spots = F.explode(F.sequence(F.col("start"), F.col("start") + F.size("phrase") - 1)).alias("pos")
-    hit = found.select("id", "text_hash", spots).distinct().groupBy("id", "text_hash").agg(F.count("*").alias("n_hit"))
-    named = (found.select("id", "text_hash", "phrase").distinct().join(lookup_side(phrases), "phrase")
-             .groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items")))
-    keyed = named.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "items")
-    return hit.join(keyed, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).drop("_id", "_hash")
+    hit = found.filter("exact").select("id", "text_hash", spots).distinct().groupBy("id", "text_hash").agg(F.count("*").alias("n_hit"))
+    item = F.col("item").cast("string")
+    named = (found.select("id", "text_hash", "phrase", "exact").distinct().join(lookup_side(phrases), "phrase")
+             .groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.when(F.col("exact"), item))).alias("items"),
+                                             F.sort_array(F.collect_set(F.when(~F.col("exact"), item))).alias("near")))
+    keyed = hit.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "n_hit")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return named.join(keyed, same, "left").select(
+        "id", "text_hash", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), "items", F.array_except("near", "items").alias("near_items"))
 
 
 def _matched(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id",
              text_col: str = "text", **columns) -> DataFrame:
     """``(row, _hits)`` of every document."""
     found = landed(contamination(docs, items, width, id_col, text_col, **columns), "contamination").select(
-        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.struct("n_hit", "items").alias("_hits"))
+        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.struct("n_hit", "items", "near_items").alias("_hits"))
     keyed = docs.select(whole_row(docs), F.col(id_col).alias("_own_id"), F.xxhash64(text_col).alias("_own_hash"))
     same = F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash"))
     return keyed.join(lookup_side(found), same, "left").select("row", "_hits")
@@ -120,10 +129,11 @@ def _matched(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "
 
 def with_contamination(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """All rows of ``docs`` with ``_hits``, the :func:`contamination` of the
-    row as ``(n_hit, items)``, or null for a clean one."""
+    row as ``(n_hit, items, near_items)``, or null for a clean one."""
     return _matched(docs, items, **options).select(*row_columns(docs, "_hits"), "_hits")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents without any benchmark phrase, columns unchanged."""
-    return _matched(docs, items, **options).filter("_hits IS NULL").select(*row_columns(docs))
+    """The documents without any benchmark phrase word for word, columns
+    unchanged; proximity matches stay."""
+    return _matched(docs, items, **options).filter("_hits IS NULL OR _hits.n_hit = 0").select(*row_columns(docs))

@@ -58,13 +58,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """How many of each document's words lie in passages of the benchmark."""
+    """How many of each document's words lie in passages of the benchmark, and
+    how many more items it holds with words added, left out or moved."""
     docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
-    found = decontamination.with_contamination(docs, items)
+    found = decontamination.with_contamination(docs, items, slack=3)
     names = F.coalesce("_hits.items", F.array().cast("array<string>"))
     return found.select("doc_id", F.size(decontamination.plain_words(F.col("text"))).cast("long").alias("n_words"),
                         F.coalesce("_hits.n_hit", F.lit(0)).alias("n_hit"), F.size(names).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), F.col("_hits").isNotNull().alias("contaminated"))
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.coalesce("_hits.n_hit", F.lit(0)) > 0).alias("contaminated"),
+                        F.coalesce(F.size("_hits.near_items"), F.lit(0)).cast("long").alias("n_near_items"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
