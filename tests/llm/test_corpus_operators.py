@@ -189,6 +189,20 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty, notices).count() == 0
 
 
+def test_standard_headers_full_texts_and_short_notices(spark):
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, family string, notice string")
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    texts = {"GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+             "BSD-2-Clause": full["BSD-2-Clause"], "BSD-3-Clause": full["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc nor"),
+             "ISC": full["ISC"], "MIT": "// SPDX-License-Identifier: MIT", "all-rights-reserved": "(c) Example. All rights reserved."}
+    rows = [(name, f"{prose(i, 60)}\n{text}\n{prose(i + 20, 60)}") for i, (name, text) in enumerate(texts.items())]
+    rows.append(("both", f"{full['BSD-3-Clause']}\n{prose(7, 600)}\n{full['BSD-2-Clause']}"))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), notices).collect()
+    assert sorted((r["id"], r["license"]) for r in found) == sorted([*((n, n) for n in texts), ("both", "BSD-2-Clause"), ("both", "BSD-3-Clause")])
+    assert {r["id"]: r["first_word"] for r in found}["all-rights-reserved"] == 62
+
+
 def test_url_verdicts(spark):
     urls = [f"https://a.example.com/{'spam' if i % 2 else 'news'}/{i}" for i in range(200)]
     urls += [None, "no scheme", "https://X.example.org/es/1?q", "https://x.example.org/fr/1"]

@@ -3,11 +3,13 @@
 Texts are read as overlapping windows of 5-word shingles, with windows about
 as long as the notices looked for. A window's MinHash values, one per band,
 retrieve the notices it may hold; exact containment of their shingles then
-decides.
+decides. Notices shorter than a shingle are looked up as whole word sequences.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,18 @@ SHINGLE = 5
 # 1 - 0.74 ** 24 > 0.999.
 BANDS = 24
 
-# (license, family, notice): notices as authors write them.
+# Full texts, one file a license.
+TEXTS = Path(__file__).with_name("license_texts")
+FAMILIES = {"GPL": "GPL", "LGPL": "GPL", "BSD": "BSD", "CC0": "CC"}
+
+
+def gnu_header(name: str, version: str) -> str:
+    """The notice that the GNU licenses ask for at the start of a file."""
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+# (license, family, notice): notices as authors write them, and full texts.
 NOTICES = [
     ("MIT", "MIT", "Released under the MIT License."),
     ("MIT", "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -28,10 +41,20 @@ NOTICES = [
     ("GPL-3.0", "GPL", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "GPL", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "CC", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "CC", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "CC", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "GPL", gnu_header("GNU General Public License", "2")),
+    ("GPL-3.0", "GPL", gnu_header("GNU General Public License", "3")),
+    ("LGPL-2.1", "GPL", gnu_header("GNU Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "GPL", gnu_header("GNU Lesser General Public License", "3")),
+    ("AGPL-3.0", "GPL", gnu_header("GNU Affero General Public License", "3")),
+    ("Apache-2.0", "Apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                             "compliance with the License. You may obtain a copy of the License at"),
+    ("all-rights-reserved", "reserved", "All rights reserved."),
+    *[(name, FAMILIES.get(name.split("-")[0], name.split("-")[0]), f"SPDX-License-Identifier: {name}")
+      for name in ("MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")],
+    *[(path.stem, FAMILIES.get(path.stem.split("-")[0], path.stem.split("-")[0]), path.read_text()) for path in sorted(TEXTS.glob("*.txt"))],
 ]
 
 
@@ -62,42 +85,67 @@ def notice_table(notices: DataFrame) -> DataFrame:
             .withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("parts")))).cast("int")))
 
 
+def short_notices(docs: DataFrame, notices: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, license, share, at)`` of the notices with fewer words than a
+    shingle that occur word for word; ``at`` is minus the first word."""
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(split_words(F.lower(text), r"^\p{L}\p{N}"), " "), F.lit(" "))
+
+    words = notices.select("license", spaced(F.col("notice")).alias("words"))
+    short = F.size(F.split("words", " ")) - 2
+    known = lookup_side(landed(words.filter((F.col("words") != "  ") & (short < SHINGLE)), "short-notices"))
+    texts = docs.select(F.col(id_col).alias("id"), spaced(F.col(text_col)).alias("spaced"))
+    before = F.split_part(F.col("spaced"), F.col("words"), F.lit(1))
+    return texts.join(known, F.contains(F.col("spaced"), F.col("words"))).select(
+        "id", "license", F.lit(1.0).alias("share"), (-F.size(F.array_remove(F.split(before, " "), ""))).cast("long").alias("at"))
+
+
 def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, license, containment, first_word)`` for each license a document
     names: the best share of a notice's shingles found in one window, and
     where that window starts.
 
-    ``notices`` has ``license``, ``family`` and ``notice``; within a family
-    only the best matches of a document are reported, as versions of one
-    notice differ by a word. Windows without any notice's shingle are left
-    out before the bands, as they cannot agree on a value. Null and short
-    texts and notices match nothing; repeated ids are one document; an empty
+    ``notices`` has ``license``, ``family`` and ``notice``. Versions of one
+    notice differ by a few words, so a match is left out when all that was
+    found of it also belongs to a notice of another license in its family of
+    which more was found. Windows with too few shingles of any notice are left
+    out before the bands. Null texts and notices match nothing; repeated ids are one document; an empty
     table gives no rows.
     """
-    known = landed(notice_table(notices), "notices")
+    known = landed(notice_table(notices.withColumn("number", F.xxhash64("license", "notice"))), "notices")
     every = known.select(F.explode("parts").alias("h")).agg(F.collect_set("h").alias("h")).scalar()
     read = docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("h"))
-    read = read.filter(F.arrays_overlap("h", every))
+    read = read.filter(F.arrays_overlap("h", every)).withColumn("own", F.array_intersect("h", every))
 
     def windows(span: Column) -> Column:
         # Windows start a quarter of the span apart and are that much longer.
         step = F.greatest(F.floor(span / 4), F.lit(1)).cast("int")
         starts = F.sequence(F.lit(0), F.size("h") - 1, step)
         size = F.when(span == 1, 1).otherwise(span + step)
-        return F.transform(starts, lambda s: F.struct(span.alias("span"), s.alias("first"), F.slice("h", s + 1, size).alias("parts")))
+        cut = F.transform(starts, lambda s: F.struct(span.alias("span"), s.alias("first"), F.slice("h", s + 1, size).alias("parts")))
+        return F.when(F.size("own") > least(span), cut).otherwise(F.slice(cut, 1, 0))
+
+    def least(span: Column) -> Column:
+        # A notice has more than half as many shingles as its span.
+        return min_containment * span / 2
 
     # A few powers of two, whatever the number of notices.
     spans = F.array(*[F.lit(r["span"]) for r in known.select("span").distinct().collect()]).cast("array<int>")
-    cut = (read.select("id", F.explode(F.flatten(F.transform(spans, windows))).alias("w")).select("id", "w.*")
-           .filter(F.arrays_overlap("parts", every)))
+    cut = (read.select("id", "own", F.explode(F.flatten(F.transform(spans, windows))).alias("w")).select("id", "own", "w.*")
+           .filter(F.size(F.array_intersect("own", "parts")) > least(F.col("span"))))
     banded = cut.select("id", "span", "first", "parts", F.posexplode(minhashes(F.col("parts"))).alias("band", "value"))
-    keys = known.select("license", "family", "span", F.col("parts").alias("notice"),
+    keys = known.select("license", "family", "number", "span", F.col("parts").alias("notice"),
                         F.posexplode(minhashes(F.col("parts"))).alias("band", "value"))
     met = banded.join(lookup_side(landed(keys, "notice-bands")), ["span", "band", "value"])
-    share = F.size(F.array_intersect("notice", "parts")) / F.size("notice")
-    best = (met.select("id", "license", "family", share.alias("share"), "first").filter(F.col("share") >= min_containment)
-            .groupBy("id", "family", "license").agg(F.max(F.struct("share", (-F.col("first")).alias("at"))).alias("m")))
-    top = best.groupBy("id", "family").agg(F.collect_list(F.struct("license", "m")).alias("all"), F.max("m.share").alias("top"))
-    return (top.select("id", F.explode(F.filter("all", lambda x: x["m"]["share"] == F.col("top"))).alias("x"))
-            .select("id", "x.license", F.col("x.m.share").alias("containment"), (-F.col("x.m.at")).cast("long").alias("first_word")))
+    met = met.select("id", "license", "family", "number", "notice", "first", F.array_intersect("notice", "parts").alias("found"))
+    share = F.size("found") / F.size("notice")
+    best = (met.withColumn("share", share).filter(F.col("share") >= min_containment).groupBy("id", "family", "number")
+            .agg(F.max(F.struct("share", (-F.col("first")).cast("long").alias("at"), "license", "found", "notice")).alias("m")))
+    family = best.groupBy("id", "family").agg(F.collect_list("m").alias("all"))
+    own = F.filter("all", lambda x: ~F.exists("all", lambda y: (y["license"] != x["license"]) & (F.size(y["found"]) > F.size(x["found"]))
+                                              & (F.size(F.array_except(x["found"], y["notice"])) == 0)))
+    named = family.select("id", F.explode(own).alias("x")).select("id", "x.license", "x.share", "x.at")
+    every_match = named.unionByName(short_notices(docs, notices, id_col, text_col))
+    return (every_match.groupBy("id", "license").agg(F.max(F.struct("share", "at")).alias("m"))
+            .select("id", "license", F.col("m.share").alias("containment"), (-F.col("m.at")).alias("first_word")))
