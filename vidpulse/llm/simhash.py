@@ -6,8 +6,9 @@ quadratic, so a covering code picks anchor words: any fingerprint lies within
 the code's covering radius of its nearest anchor. Two fingerprints at most
 two bits apart have a midpoint at most one bit from both, and that midpoint's
 nearest anchor is therefore within the covering radius plus one bit of both.
-Each distinct fingerprint is copied to all of those anchors, and only
-fingerprints that meet at an anchor are compared.
+Each distinct fingerprint is copied to all of those anchors; those that meet
+no other at any anchor have no neighbour and are left out. The rest are linked
+through the midpoints that they share.
 """
 
 from __future__ import annotations
@@ -138,8 +139,8 @@ def anchored(distinct: DataFrame) -> DataFrame:
 def near_links(distinct: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints within two bits.
 
-    Fingerprints alone at all their anchors are done. The others are compared
-    inside their anchors through midpoints: two fingerprints are within two
+    Fingerprints alone at all their anchors are done. The others are linked
+    through midpoints, whatever their anchors: two fingerprints are within two
     bits exactly when they share a word that is at most one bit from each. At
     most 65 fingerprints share a midpoint, so no group grows with the data,
     and each is linked to the smallest of its group instead of to all.
