@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontamination, html_text, licenses, packing, quality, sharding, simhash, url_templates
+from vidpulse.llm import decontamination, html_text, licenses, packing, quality, repeats, sharding, simhash, url_templates, whitening
 from vidpulse.llm.tables import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -72,3 +72,29 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_pages(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight main components, one row each, with its
+    exact squared distance from the mean. Entries become whole numbers first,
+    in steps of 1/1024, so that sums over any number of rows are exact."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000)
+    vectors = read_table(spark, root, "embeddings").filter(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("x"))
+    model = whitening.fit(vectors, "x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = F.array(*[F.lit(int(round(s * model.n))).cast("long") for s in model.mean])
+    apart = F.zip_with("x", sums, lambda x, s: F.lit(model.n).cast("decimal(38,0)") * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b * b).cast("decimal(38,0)"))
+    found = vectors.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(whitening.whitened(model, F.col("x").cast("array<double>"))))
+    share = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return found.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                        F.col("col").alias("whitened"), F.get(share, "pos").alias("explained"), F.lit(model.error).alias("identity_error"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more
+    that documents with smaller ids have as well."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.without_repeats(read_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
