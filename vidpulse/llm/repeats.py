@@ -24,8 +24,9 @@ runs_on_executors(__name__)
 
 LENGTH = 50          # bytes that must repeat
 RUN = 20             # bytes under one hash
-PACK_BYTES = 8 << 20   # documents read together
-SHARD_BYTES = 2 << 20  # text under one suffix array
+PACK_BYTES = 4 << 20   # documents read together
+CHUNK = 1 << 16        # text hashed at once, small enough for a core's cache
+SHARD_BYTES = 1 << 18  # text under one suffix array
 BUCKET_BYTES = 128 << 20
 SPREAD = 50_000        # holders of one key that one task takes
 LAST = np.iinfo(np.int64).max
@@ -87,19 +88,28 @@ def common_prefixes(text: bytes, order: np.ndarray) -> np.ndarray:
     return shared[latest] - (np.arange(n) - at[latest])
 
 
-def keyed_pieces(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(key, start, stop, document)`` of every run of string starts under one
-    key. Strings do not reach beyond their document, which ends at ``ends``."""
-    n, padded = len(text), text + bytes(RUN + 8)
-    word, half = np.ndarray((n + 9,), "<u8", padded, 0, (1,)), np.ndarray((n + RUN,), "<u4", padded, 0, (1,))
-    least = word[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for part, factor in ((word[8:n + 8], 0xBF58476D1CE4E5B9), (half[16:n + 16], 0x94D049BB133111EB)):
-        least = ((least ^ (least >> np.uint64(29))) + part) * np.uint64(factor)
+def least_hashes(text: bytes, n: int) -> np.ndarray:
+    """For the first ``n`` positions the least hash of the runs in the string
+    that starts there. What reaches beyond the text counts as zeros."""
+    wide, padded = n + LENGTH - RUN, text.ljust(n + LENGTH - 1, b"\0") + bytes(8)
+    least = np.ndarray((wide,), "<u8", padded, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+    for at, size, factor in ((8, "<u8", 0xBF58476D1CE4E5B9), (16, "<u4", 0x94D049BB133111EB)):
+        least ^= least >> np.uint64(29)
+        least += np.ndarray((wide,), size, padded, at, (1,))
+        least *= np.uint64(factor)
     least ^= least >> np.uint64(32)
     covered, wanted = 1, LENGTH - RUN + 1
-    while covered < wanted and len(least) > 1:
+    while covered < wanted:
         step = min(covered, wanted - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least
+
+
+def keyed_pieces(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(key, start, stop, document)`` of every run of string starts under one
+    key. Strings do not reach beyond their document, which ends at ``ends``."""
+    n = len(text)
+    least = np.concatenate([least_hashes(text[a:a + CHUNK + LENGTH - 1], min(CHUNK, n - a)) for a in range(0, n, CHUNK)] or [np.zeros(0, np.uint64)])
     starts = np.append(0, ends[:-1])
     cuts = np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, starts, ends - LENGTH + 1])
     cuts = np.unique(cuts[(cuts >= 0) & (cuts <= n)])
