@@ -24,7 +24,7 @@ runs_on_executors(__name__)
 
 LENGTH = 50          # bytes that must repeat
 RUN = 20             # bytes under one hash
-PACK_BYTES = 4 << 20   # documents read together
+PACK_BYTES = 1 << 19   # documents read together
 CHUNK = 1 << 16        # text hashed at once, small enough for a core's cache
 SHARD_BYTES = 1 << 18  # text under one suffix array
 BUCKET_BYTES = 128 << 20
@@ -136,7 +136,7 @@ def numbers(column: pd.Series, kind: str = "i8") -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) with several megabytes of text in each row."""
+    """``docs`` (id, text) with half a megabyte of text or more in each row."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, texts, size = [], [], 0
 
