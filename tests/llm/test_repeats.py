@@ -49,7 +49,7 @@ def texts() -> list[tuple[int | None, str | None]]:
 @pytest.mark.parametrize("small", [False, True])
 def test_what_is_left_equals_brute_force(spark, texts, monkeypatch, small):
     if small:  # many packs, shards and parts, so that most keys are merged across shards
-        for name, value in (("PACK_BYTES", 3000), ("SHARD_BYTES", 900), ("SPREAD", 2)):
+        for name, value in (("PACK_BYTES", 3000), ("SHARD_BYTES", 200), ("WIDE", 1), ("SPREAD", 2)):
             monkeypatch.setattr(repeats, name, value)
     docs = spark.createDataFrame([(i, t, "i", 1, "s", "n") for i, t in texts], SCHEMA).repartition(3)
     got = repeats.without_repeats(docs).collect()

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ RUN = 20             # bytes under one hash
 PACK_BYTES = 1 << 19   # documents read together
 CHUNK = 1 << 16        # text hashed at once, small enough for a core's cache
 SHARD_BYTES = 1 << 18  # text under one suffix array
+WIDE = 4               # shards' worth of text that one key may have in one shard
 BUCKET_BYTES = 128 << 20
 SPREAD = 50_000        # holders of one key that one task takes
 LAST = np.iinfo(np.int64).max
@@ -80,7 +82,9 @@ def common_prefixes(text: bytes, order: np.ndarray) -> np.ndarray:
     while len(open_):
         a, b = at[open_] + shared[open_], before[at[open_]] + shared[open_]
         apart = words[np.minimum(a, n)] ^ words[np.minimum(b, n)]
-        same = sum((apart < np.uint64(1 << bits)).astype(np.int64) for bits in range(0, 64, 8))
+        # The highest set bit, from a float's exponent; without its lower neighbour nothing rounds up.
+        top = ((apart & ~(apart >> np.uint64(1))).astype(float).view(np.int64) >> 52) - 1023
+        same = np.where(apart == 0, 8, (63 - top) // 8)
         left = n - np.maximum(a, b)
         shared[open_] += np.clip(same, 0, np.maximum(left, 0))
         open_ = open_[(same == 8) & (left > 8)]
@@ -112,7 +116,8 @@ def keyed_pieces(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     least = np.concatenate([least_hashes(text[a:a + CHUNK + LENGTH - 1], min(CHUNK, n - a)) for a in range(0, n, CHUNK)] or [np.zeros(0, np.uint64)])
     starts = np.append(0, ends[:-1])
     cuts = np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, starts, ends - LENGTH + 1])
-    cuts = np.unique(cuts[(cuts >= 0) & (cuts <= n)])
+    cuts = np.sort(cuts[(cuts >= 0) & (cuts <= n)])
+    cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
     first, stop = cuts[:-1], cuts[1:]
     doc = np.searchsorted(ends, first, "right")
     fits = first + LENGTH <= ends[np.minimum(doc, len(ends) - 1)]
@@ -135,6 +140,14 @@ def numbers(column: pd.Series, kind: str = "i8") -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def packed(text: bytes) -> bytes:
+    return pa.compress(text, codec="zstd", asbytes=True) if text else b""
+
+
+def unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, int(size), codec="zstd", asbytes=True) if size else b""
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (id, text) with half a megabyte of text or more in each row."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +155,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
         def row() -> pd.DataFrame:
             ends = np.cumsum([len(t) for t in texts])
-            return pd.DataFrame({"ids": [np.array(ids, "i8").tobytes()], "ends": [ends.astype("i8").tobytes()], "text": [b"".join(texts)]})
+            return pd.DataFrame({"ids": [np.array(ids, "i8").tobytes()], "ends": [ends.astype("i8").tobytes()], "text": [packed(b"".join(texts))]})
 
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
@@ -164,7 +177,8 @@ def shared_keys(packs: DataFrame, buckets: int) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pack, ends, text in zip(batch["pack"], batch["ends"], batch["text"]):
-                key = np.unique(keyed_pieces(text, np.frombuffer(ends, "i8"))[0])
+                ends = np.frombuffer(ends, "i8")
+                key = np.unique(keyed_pieces(unpacked(text, ends[-1]), ends)[0])
                 bucket, short = (key % np.uint64(buckets)).astype(int), (key >> np.uint64(32)).astype("u4")
                 turn = np.argsort(bucket, kind="stable")
                 cut = np.flatnonzero(np.diff(bucket[turn], prepend=-1))
@@ -192,7 +206,9 @@ def exchanged_pieces(packs: DataFrame, shared: DataFrame, buckets: int) -> DataF
                 yield pieces(row)
 
     def pieces(row) -> pd.DataFrame:
-        key, start, stop, doc = keyed_pieces(row.text, np.frombuffer(row.ends, "i8"))
+        ends = np.frombuffer(row.ends, "i8")
+        text = unpacked(row.text, ends[-1])
+        key, start, stop, doc = keyed_pieces(text, ends)
         bucket, short = (key % np.uint64(buckets)).astype("i8"), (key >> np.uint64(32)).astype("i8")
         code, owner = bucket << 32 | short, np.frombuffer(row.ids, "i8")[doc]
         parts = np.zeros(len(code), "i8")
@@ -208,7 +224,7 @@ def exchanged_pieces(packs: DataFrame, shared: DataFrame, buckets: int) -> DataF
         parts[turn] = np.maximum(parts[turn], np.repeat(several, np.diff(np.append(first, len(turn)))))
         turn, holder, sent, done = turn[parts[turn] > 0], {}, [], []
         for i, a, b, o in zip(turn.tolist(), start[turn].tolist(), stop[turn].tolist(), owner[turn].tolist()):
-            if holder.setdefault(row.text[a:b + LENGTH - 1], o) == o:
+            if holder.setdefault(text[a:b + LENGTH - 1], o) == o:
                 sent.append(i)
             else:
                 done += a, b + LENGTH - 1
@@ -220,21 +236,23 @@ def exchanged_pieces(packs: DataFrame, shared: DataFrame, buckets: int) -> DataF
         out = []
         for own in np.split(np.arange(len(sent)), edge[1:]) if len(sent) else []:
             i = sent[own]
-            text = b"".join(row.text[a:b + LENGTH - 1] for a, b in zip(start[i].tolist(), stop[i].tolist()))
-            out.append((bucket[i[0]], part[own[0]], row.pack, short[i].tobytes(), owner[i].tobytes(), start[i].tobytes(), (stop - start)[i].tobytes(), text, b""))
+            cut = b"".join(text[a:b + LENGTH - 1] for a, b in zip(start[i].tolist(), stop[i].tolist()))
+            out.append((bucket[i[0]], part[own[0]], row.pack, short[i].astype("u4").tobytes(), owner[i].tobytes(), start[i].tobytes(),
+                        (stop - start)[i].astype("u4").tobytes(), packed(cut), b""))
         if done:
             out.append((row.pack % buckets, 0, row.pack, b"", b"", b"", b"", b"", np.array(done, "i8").tobytes()))
         return pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")])
 
-    return packs.join(lookup_side(shared), "pack", "left").select("pack", "ids", "ends", "text", "shared").mapInPandas(cut, PIECES)
+    return packs.join(shared, "pack", "left").select("pack", "ids", "ends", "text", "shared").mapInPandas(cut, PIECES)
 
 
 def search_shards(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket's pieces by key, cut into shards of bounded size and searched
     by their suffix arrays. Strings under keys that lie in several shards come
     back with their least owner in this one, to be merged."""
-    keys, owners, starts, sizes = (numbers(rows[c]) for c in ("keys", "owners", "starts", "sizes"))
-    texts, packs = b"".join(rows["text"]), np.repeat(rows["pack"].to_numpy(), [len(k) // 8 for k in rows["keys"]])
+    keys, owners, starts, sizes = (numbers(rows[c], kind).astype("i8") for c, kind in (("keys", "u4"), ("owners", "i8"), ("starts", "i8"), ("sizes", "u4")))
+    texts = b"".join(unpacked(t, (np.frombuffer(s, "u4") + LENGTH - 1).sum()) for t, s in zip(rows["text"], rows["sizes"]))
+    packs = np.repeat(rows["pack"].to_numpy(), [len(k) // 4 for k in rows["keys"]])
     ends = np.cumsum(sizes + LENGTH - 1)
     spans = {pack: [np.frombuffer(done, "i8").reshape(-1, 2)] for pack, done in zip(rows["pack"], rows["done"]) if done}
     turn, holder, kept = np.lexsort((owners, keys)), {}, []
@@ -249,12 +267,14 @@ def search_shards(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     holder.clear()
     kept, later = np.array(kept, int), np.array(later, int)
     found(later, np.stack([starts[later], starts[later] + sizes[later] + LENGTH - 1], 1))
-    shard = np.cumsum(sizes[kept] + LENGTH - 1) // SHARD_BYTES
-    split = np.zeros(len(kept), bool)
-    if len(kept):
-        first = np.flatnonzero(np.diff(keys[kept], prepend=-1))
-        wide = shard[first] != shard[np.append(first[1:], len(kept)) - 1]
-        split = np.repeat(wide | (key[1] > 0), np.diff(np.append(first, len(kept))))
+    shard, split = np.zeros(len(kept), int), np.zeros(len(kept), bool)
+    if len(kept):  # a key starts a new shard when its pieces would cross a border; only larger ones are split
+        first, length = np.flatnonzero(np.diff(keys[kept], prepend=-1)), sizes[kept] + LENGTH - 1
+        count, whole = np.diff(np.append(first, len(kept))), np.add.reduceat(length, first)
+        shard = np.repeat((np.cumsum(whole) - 1) // SHARD_BYTES, count)
+        wide = np.repeat(whole > WIDE * SHARD_BYTES, count)
+        shard = np.where(wide, (np.cumsum(length) - 1) // (WIDE * SHARD_BYTES), shard) * 2 + wide
+        split = wide | (key[1] > 0)
     out = []
     for own in np.split(np.arange(len(kept)), np.flatnonzero(np.diff(shard)) + 1) if len(kept) else []:
         i, open_ = kept[own], split[own]
@@ -343,18 +363,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def kept(row, spans: np.ndarray) -> pd.DataFrame:
         ids, ends = np.frombuffer(row.ids, "i8"), np.frombuffer(row.ends, "i8")
-        starts, out = np.append(0, ends[:-1]), []
+        starts, text, out = np.append(0, ends[:-1]), unpacked(row.text, ends[-1]), []
         doc = np.searchsorted(ends, spans[:, 0], "right")
         spans, doc = spans[np.argsort(doc, kind="stable")], np.sort(doc)
         edge = np.searchsorted(doc, np.arange(len(ids) + 1))
         for i, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
             own = joined(spans[edge[i]:edge[i + 1]]).tolist()
             stay = zip([a, *[e for _, e in own]], [*[s for s, _ in own], b])
-            out.append((ids[i], b - a, [{"start": s - a, "end": e - a} for s, e in own], b"".join(row.text[s:e] for s, e in stay)))
+            out.append((ids[i], b - a, [{"start": s - a, "end": e - a} for s, e in own], b"".join(text[s:e] for s, e in stay)))
         return pd.DataFrame(out, columns=["id", "n_bytes", "spans", "kept"])
 
     span = "array<struct<start: long, end: long>>"
-    rest = packs.join(lookup_side(spans), "pack", "left").select("ids", "ends", "text", "spans", "starts").mapInPandas(
+    rest = packs.join(spans, "pack", "left").select("ids", "ends", "text", "spans", "starts").mapInPandas(
         keep, f"id long, n_bytes long, spans {span}, kept binary")
     n = F.octet_length("text").cast("long")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), n.alias("end"))).cast(span)
