@@ -36,6 +36,16 @@ def test_seed_csv_keeps_line_numbers_and_doubled_quotes(spark, tmp_path):
     assert got[4]["subscriber_count"] == 0 and got[4]["country"] is None
 
 
+def test_seed_csv_files_are_read_as_one_list(spark, tmp_path):
+    header = "channel_id,channel_title,country,subscriber_count,total_views,uploads_playlist_id\n"
+    (tmp_path / "b.csv").write_text(header + 'UC1,"last, ""one"" wins",,1,1,UU1\nUC4,x,,many,,\n', encoding="utf-8")
+    (tmp_path / "a.csv").write_text(header + 'UC1,first,,1,1,UU1\nUC2,"Zoë\nand, friends",DE,2,2,UU2\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text(header, encoding="utf-8")
+    rows = read_seed_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["file"], r["channel_title"]) for r in rows] == [
+        (2, "a.csv", "first"), (3, "a.csv", "Zoë\nand, friends"), (4, "b.csv", 'last, "one" wins'), (5, "b.csv", "x")]
+
+
 def test_landed_json_replies_read_with_declared_schema(spark, tmp_path):
     replies = [
         {"batch_id": 1, "fetched_at": "2025-12-01T00:00:00Z", "requested_ids": ["a", "b"], "ok": True,

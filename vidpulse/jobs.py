@@ -14,13 +14,14 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.operators import aggregates, history, joins, lookups, metrics, normalize, quality, windows
+from vidpulse.operators import aggregates, history, joins, lookups, metrics, normalize, performance, quality, quota, windows
 from vidpulse.operators import archive as archive_ops
 from vidpulse.operators import forecast as forecasting
+from vidpulse.operators import growth
 from vidpulse.plans import channels as channel_plans
-from vidpulse.plans import dashboard, extract, rotation, trends
+from vidpulse.plans import cycles, dashboard, extract, rotation, trends
 from vidpulse.plans import videos as video_plans
-from vidpulse.schemas import SNAPSHOT_COLUMNS, VIDEO_TRENDS, VIEW_TIMESERIES
+from vidpulse.schemas import VIDEO_TRENDS
 from vidpulse.session import scratch_path
 from vidpulse.sources import messages, responses, seeds, sinks
 from vidpulse.sources.tables import TableSet, table_path
@@ -29,6 +30,11 @@ from vidpulse.streaming import channel_stream
 # The reporting time used when none is given: the end of the tracked span.
 REPORT_AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
+# The months of the tracked span at whose start a replay ingests.
+MONTHLY_INGESTIONS = [datetime(2025, month, 1, tzinfo=timezone.utc) for month in (10, 11, 12)]
+# The rotation before the end of the tracked span.
+LAST_ROTATION = datetime(2025, 11, 17, 3, tzinfo=timezone.utc)
+
 
 def _t(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
@@ -555,22 +561,6 @@ def ingest_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
     return sinks.write_new(merged, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
 
 
-def _append_snapshots(spark: SparkSession, snaps: DataFrame, folder: str) -> DataFrame:
-    """Append one run's snapshots to the snapshot table, partitioned by run and
-    scrape date, and return them. The run is named by its rows' content, so repeating it replaces its own rows and no other run's."""
-    table = table_path(folder, "view_timeseries")
-    snaps = sinks.write_once(snaps, "snapshots")
-    content = F.xxhash64("video_id", "scraped_at", "view_count", "like_count", "comment_count")
-    run = snaps.agg(F.sha1(F.coalesce(F.sum(content.cast("decimal(38,0)")).cast("string"), F.lit("")))).first()[0]
-    stored = sinks.stored_table(spark, table, VIEW_TIMESERIES)
-    last, low = stored.agg(F.max("id")).first()[0] or 0, snaps.agg(F.min("id")).first()[0] or 1
-    # Ids continue after the stored history and after earlier runs' rows.
-    numbered = snaps.withColumn("id", F.col("id") + max(0, last + 1 - low))
-    dated = numbered.withColumns({"run_id": F.lit(run), "scrape_date": F.to_date("scraped_at")})
-    sinks.replace_partitions(dated.sortWithinPartitions("run_id", "scrape_date", *sinks.SNAPSHOT_SORT), table, ["run_id", "scrape_date"])
-    return numbered.select(*SNAPSHOT_COLUMNS)
-
-
 def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
     """Apply landed view-count replies: reschedule, soft-delete, append the
     run's snapshots (replaced when the run is repeated) and count the run.
@@ -579,7 +569,7 @@ def poll_cycle(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, o
     folder = _out(spark, out, "poll_cycle")
     result = video_plans.poll_cycle(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(result.requests, f"{folder}/requests")
-    _append_snapshots(spark, result.snapshots, folder)
+    video_plans.append_snapshots(result.snapshots, table_path(folder, "view_timeseries"))
     sinks.write_new(result.rejects, f"{folder}/rejects")
     sinks.write_new(result.counts, f"{folder}/run_counts")
     return sinks.write_new(result.videos, table_path(folder, "videos"), sort_by=sinks.VIDEO_QUEUE_SORT)
@@ -592,7 +582,17 @@ def poll_snapshots(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
     folder = _out(spark, out, "poll_snapshots")
     snaps, rejects = video_plans.poll_snapshots(t.videos, t.video_responses, t.view_timeseries, as_of)
     sinks.write_new(rejects, f"{folder}/rejects")
-    return _append_snapshots(spark, snaps, folder)
+    return video_plans.append_snapshots(snaps, table_path(folder, "view_timeseries"))
+
+
+def replay_cycles(spark: SparkSession, root: str, times: list[datetime] | None = None, out: str | None = None) -> DataFrame:
+    """Rebuild the video queue and the snapshot history from all landed
+    replies: ingestion and polling in turn, from an empty queue, each on what
+    the run before wrote. Returns the final video table; the channel and
+    snapshot tables and the log of runs are written beside it."""
+    t = _t(spark, root)
+    store = cycles.replay_cycles(t.channel_stats, t.channel_responses, t.playlist_responses, t.video_responses, times or MONTHLY_INGESTIONS, out)
+    return store.tables()[1]
 
 
 def backfill_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -640,6 +640,32 @@ def rotate_channels(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_
     return result.channels
 
 
+def rotate_from_csv(spark: SparkSession, root: str, files: str | list[str], as_of: datetime = REPORT_AS_OF,
+                    out: str | None = None, archive_root: str | None = None) -> DataFrame:
+    """Switch to the channel list in the seed CSV ``files``: archive the
+    active tables and load the seeds; returns the new channel table. Rejected
+    lines are listed with their file and reason."""
+    t, folder = _t(spark, root), _out(spark, out, "rotate_from_csv")
+    listed = sinks.write_new(seeds.read_seed_csv(spark, files), f"{folder}/seed_lines")
+    stored, targets = _archive_targets(t, folder, archive_root)
+    paths = dict(targets, counts=f"{folder}/counts_before", **{n: table_path(folder, n) for n in rotation.ACTIVE})
+    result = rotation.rotate_channels(t.channel_stats, t.videos, t.view_timeseries, stored, listed.drop("file"), as_of, paths)
+    sinks.write_new(result.rejects.join(listed.select("line_no", "file"), "line_no").select("file", "line_no", "reason"), f"{folder}/rejects")
+    return result.channels
+
+
+def restore_rotation(spark: SparkSession, root: str, archived: datetime = LAST_ROTATION, as_of: datetime = REPORT_AS_OF,
+                     out: str | None = None, archive_root: str | None = None) -> DataFrame:
+    """Undo a channel switch: the tables archived at ``archived`` become the
+    active ones, after the present ones were archived. Returns the new video
+    table, empty when nothing was archived then."""
+    t, folder = _t(spark, root), _out(spark, out, "restore_rotation")
+    stored, targets = _archive_targets(t, folder, archive_root)
+    where = {name: table_path(root, name) for name in rotation.ARCHIVES}
+    paths = dict(targets, **{n: table_path(folder, n) for n in rotation.ACTIVE})
+    return rotation.restore_rotation({n: t[n] for n in rotation.ACTIVE}, stored, where, archived, as_of, paths)["videos"]
+
+
 def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove channels that left the seed list; returns surviving snapshots."""
     t = _t(spark, root)
@@ -715,3 +741,22 @@ def category_daily_views(spark: SparkSession, root: str) -> DataFrame:
     """Views gained per video category per UTC day, from end-of-day snapshots."""
     t = _t(spark, root)
     return history.category_daily_views(history.daily_view_gains(t.view_timeseries), t.videos)
+
+
+def polling_quota_plan(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The next day's polling runs: videos due, requests and API keys needed."""
+    return quota.polling_quota_plan(_t(spark, root).videos, as_of)
+
+
+def upload_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each upload's first-day views against the channel's ten uploads before it."""
+    t = _t(spark, root)
+    return performance.upload_performance(t.videos, t.view_timeseries)
+
+
+def forecast_from_first_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecast the views of held-out uploads for day 2 to 30 from their first
+    24 hours; the fitted growth table and the held-out report are written
+    beside the predictions."""
+    t, folder = _t(spark, root), _out(spark, out, "forecast_from_first_day")
+    return growth.forecast_from_first_day(t.videos, t.view_timeseries, lambda df, name: sinks.write_new(df, f"{folder}/{name}")).predictions

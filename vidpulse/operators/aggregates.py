@@ -153,15 +153,29 @@ def day_of_age(scraped_at: str = "scraped_at", published_at: str = "published_at
     return (F.floor(micros / F.lit(86_400_000_000)) + 1).cast("int")
 
 
+def last_snapshot_by_age(history: DataFrame, videos: DataFrame, days: int = 30) -> DataFrame:
+    """``(video_id, day, hours, views)``: per tracked video and day of age
+    1..``days`` the last snapshot of that day, with the video's age in hours.
+
+    Snapshots meet their video on one calendar date at a time, so a video
+    that was polled very often is spread over many tasks, and snapshots of
+    older videos find no partner and drop out of the join.
+    """
+    from vidpulse.operators.windows import last_snapshot_per
+
+    born = videos.select("video_id", "published_at", F.explode(F.sequence(
+        F.to_date("published_at"), F.date_add(F.to_date("published_at"), days))).alias("date"))
+    dated = history.select("video_id", "scraped_at", "id", "view_count", F.to_date("scraped_at").alias("date"))
+    inside = dated.join(born, ["video_id", "date"]).withColumn("day", day_of_age()).filter((F.col("day") >= 1) & (F.col("day") <= days))
+    hours = F.floor((F.unix_micros("scraped_at") - F.unix_micros("published_at")) / F.lit(3_600_000_000)).cast("int")
+    last = last_snapshot_per(inside.select("video_id", "day", "scraped_at", "id", "view_count", hours.alias("hours")), ["video_id", "day"])
+    return last.select("video_id", "day", "hours", F.col("view_count").alias("views"))
+
+
 def views_by_day_of_age(history: DataFrame, videos: DataFrame, days: int = 30) -> DataFrame:
     """Per tracked video and day of age 1..``days``, the view count of its
     last snapshot that day: ``(video_id, day, views)``."""
-    from vidpulse.operators.windows import last_snapshot_per
-
-    joined = history.join(videos.select("video_id", "published_at"), "video_id").withColumn("day", day_of_age())
-    inside = joined.filter((F.col("day") >= 1) & (F.col("day") <= days))
-    last = last_snapshot_per(inside.select("video_id", "day", "scraped_at", "id", "view_count"), ["video_id", "day"])
-    return last.select("video_id", "day", F.col("view_count").alias("views"))
+    return last_snapshot_by_age(history, videos, days).select("video_id", "day", "views")
 
 
 def baseline_view_curve(per_day: DataFrame) -> DataFrame:

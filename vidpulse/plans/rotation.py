@@ -5,17 +5,20 @@ channels that left the list."""
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vidpulse.functions import ts_literal
 from vidpulse.operators.archive import archive_rows, cascade_delete
+from vidpulse.operators.windows import latest_per_key
 from vidpulse.plans.channels import seeds_as_channels
 from vidpulse.sources.seeds import load_seed_list
-from vidpulse.sources.sinks import SNAPSHOT_SORT, VIDEO_QUEUE_SORT, append, stored_table, write_new
+from vidpulse.sources.sinks import SNAPSHOT_SORT, VIDEO_QUEUE_SORT, append, has_files, stored_table, write_new
 
+ACTIVE = ["channel_stats", "videos", "view_timeseries"]
 ARCHIVES = ["channel_stats_archive", "videos_archive", "view_timeseries_archive"]
 
 
@@ -43,17 +46,55 @@ def archive_snapshot(channels: DataFrame, videos: DataFrame, history: DataFrame,
         return {}
     if not out:
         return archive_rows(channels, videos, history, archives, as_of)
-    spark = channels.sparkSession
+    spark, name_of = channels.sparkSession, rotation_name(as_of)
     schemas = {name: df.schema for name, df in archive_rows(channels, videos, history, {}, as_of).items()}
-    rotation = F.col("archived_at") == ts_literal(as_of)
     there = {name: stored_table(spark, out[name], schemas[name]) for name in ARCHIVES}
     # Ids continue after both the known archive and what its target holds.
     known = {name: there[name].select("archive_id").unionByName(archives[name].select("archive_id"))
              if archives.get(name) is not None else there[name] for name in ARCHIVES}
     for name, df in archive_rows(channels, videos, history, known, as_of).items():
-        if there[name].filter(rotation).isEmpty():
+        if not archived_at(spark, out[name], schemas[name], as_of).isEmpty():
+            continue
+        if has_files(spark, out[name]):  # an archive that was begun without partitions goes on without them
             append(df, out[name])
-    return {name: stored_table(spark, out[name], schemas[name]).filter(rotation) for name in ARCHIVES}
+        else:
+            append(df.withColumn("rotation", F.lit(name_of)), out[name], ["rotation"])
+    return {name: archived_at(spark, out[name], schemas[name], as_of) for name in ARCHIVES}
+
+
+def rotation_name(at: datetime) -> str:
+    return f"{at.astimezone(timezone.utc):%Y%m%dT%H%M%S}"
+
+
+def archived_at(spark: SparkSession, path: str, schema: StructType, at: datetime) -> DataFrame:
+    """The rows that the archive at ``path`` gained at one rotation. Only that
+    rotation's partition is read; an archive without partitions is searched."""
+    stored = stored_table(spark, path, StructType([*schema.fields, StructField("rotation", StringType())]))
+    name = F.lit(rotation_name(at))
+    return stored.filter((F.coalesce("rotation", name) == name) & (F.col("archived_at") == ts_literal(at))).select(*schema.names)
+
+
+def restore_rotation(active: dict[str, DataFrame], archives: dict[str, DataFrame], archive_paths: dict[str, str],
+                     rotation: datetime, as_of: datetime, out: dict[str, str]) -> dict[str, DataFrame]:
+    """Bring the tables archived at ``rotation`` back as the active ones.
+
+    The present active tables are archived first, at ``as_of``, so that this
+    can be undone as well. Of a key that was archived twice at the rotation
+    the row with the largest ``archive_id`` counts. A rotation without rows
+    restores nothing: every returned table is empty and the active tables
+    stay, unarchived. ``archive_paths`` says where the stored archives lie,
+    ``out`` where new archive rows and the restored tables go.
+    """
+    spark = active["channel_stats"].sparkSession
+    found = {name: archived_at(spark, archive_paths[name], archives[name].schema, rotation) for name in ARCHIVES}
+    if all(rows.isEmpty() for rows in found.values()):
+        return {name: df.limit(0) for name, df in active.items()}
+    archive_snapshot(active["channel_stats"], active["videos"], active["view_timeseries"], archives, as_of, out)
+    restored = {}
+    for name, key, sort in (("channel_stats", "channel_id", None), ("videos", "video_id", VIDEO_QUEUE_SORT), ("view_timeseries", "original_id", SNAPSHOT_SORT)):
+        rows = latest_per_key(found[f"{name}_archive"], [key], ["archive_id"]).withColumnRenamed("original_id", "id")
+        restored[name] = write_new(rows.select(*active[name].columns), out[name], sort_by=sort)
+    return restored
 
 
 @dataclass

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vidpulse.operators.joins import discover_uploads, latest_metadata
 from vidpulse.operators.lookups import due_videos, videos_missing_metadata
@@ -16,8 +17,8 @@ from vidpulse.operators.metrics import cadence
 from vidpulse.operators.normalize import normalize_uploads, normalize_video_metadata, normalize_video_stats
 from vidpulse.operators.quality import assign_snapshot_ids
 from vidpulse.operators.windows import latest_per_key, latest_uploads, request_batches
-from vidpulse.schemas import SNAPSHOT_COLUMNS, VIDEO_METADATA_COLUMNS, VIDEOS
-
+from vidpulse.schemas import SNAPSHOT_COLUMNS, VIDEO_METADATA_COLUMNS, VIDEOS, VIEW_TIMESERIES
+from vidpulse.sources.sinks import SNAPSHOT_SORT, replace_partitions, stored_table, write_once
 
 
 def interval_new():
@@ -164,6 +165,24 @@ def poll_cycle(videos: DataFrame, video_responses: DataFrame, history: DataFrame
     return PollResult(new_videos, snaps, rejects, requests, poll_counts(video_responses, videos))
 
 
+def append_snapshots(snapshots: DataFrame, table: str, run: str | None = None) -> DataFrame:
+    """Append one run's snapshots to ``table``, partitioned by run and scrape
+    date, and return them. Without a name the run is named by its rows'
+    content. Repeating a run replaces its own rows, with the same ids, and no
+    other run's."""
+    snapshots = write_once(snapshots, "snapshots")
+    if run is None:
+        content = F.xxhash64("video_id", "scraped_at", "view_count", "like_count", "comment_count")
+        run = snapshots.agg(F.sha1(F.coalesce(F.sum(content.cast("decimal(38,0)")).cast("string"), F.lit("")))).first()[0]
+    stored = stored_table(snapshots.sparkSession, table, StructType([*VIEW_TIMESERIES.fields, StructField("run_id", StringType())])).filter(F.col("run_id") != run)
+    last, low = stored.agg(F.max("id")).first()[0] or 0, snapshots.agg(F.min("id")).first()[0] or 1
+    # Ids continue after the stored history and after other runs' rows.
+    numbered = snapshots.withColumn("id", F.col("id") + max(0, last + 1 - low))
+    dated = numbered.withColumns({"run_id": F.lit(run), "scrape_date": F.to_date("scraped_at")})
+    replace_partitions(dated.sortWithinPartitions("run_id", "scrape_date", *SNAPSHOT_SORT), table, ["run_id", "scrape_date"])
+    return numbered.select(*SNAPSHOT_COLUMNS)
+
+
 @dataclass
 class BackfillResult:
     videos: DataFrame

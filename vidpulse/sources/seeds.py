@@ -12,28 +12,21 @@ SEED_COLUMNS = ["line_no", "channel_id", "channel_title", "country",
                 "subscriber_count", "total_views", "uploads_playlist_id"]
 
 
-def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a seed CSV (UTF-8, header line, doubled quotes as escapes) into
-    the landed seed layout, keeping every field as text and numbering lines
-    as in the file (the header is line 1).
-
-    Lines are read as text so the line number is exact; each line is then
-    split with ``from_csv`` and the declared schema. Quoted fields may not
-    span lines.
+def read_seed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read seed CSV files (UTF-8, each with a header line, quotes doubled)
+    into the landed seed layout, every field still text.
+
+    Files are taken in the order of their names. ``line_no`` counts the
+    records of all files as if they were one file, whose header is line 1;
+    ``file`` is the file's name. Quoted fields may hold commas and line breaks.
     """
     from vidpulse.operators.windows import global_ordinal
 
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    numbered = global_ordinal(lines, ["_file", "_pos"], "line_no")
-    parsed = numbered.filter(F.col("line_no") > 1).select(
-        "line_no",
-        F.from_csv("line", schemas.SEED_CSV.simpleString(), {"escape": '"'}).alias("r"),
-    )
-    return parsed.select("line_no", "r.*")
+    # A file with line breaks in its fields is read by one task, in its own order.
+    records = spark.read.csv(path, schema=schemas.SEED_CSV, header=True, multiLine=True, escape='"').select(
+        "*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("_pos"))
+    numbered = global_ordinal(records, ["_path", "_pos"], "_n")
+    return numbered.select((F.col("_n") + 1).alias("line_no"), *schemas.SEED_CSV.names, "file")
 
 
 def clean_seeds(seeds: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.createDataFrame([], schema)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files lie at ``path`` itself, not in partitions below it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*.parquet")
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found))
+
+
 # File layouts: the queue is read by due time, snapshots by video and time.
 VIDEO_QUEUE_SORT = ["next_poll_at", "video_id"]
 SNAPSHOT_SORT = ["video_id", "scraped_at"]

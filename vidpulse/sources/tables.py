@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its declared schema."""
     ensure_utc(spark)
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    # A table may be stored in partitions; only its declared columns are its own.
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
 class TableSet:
