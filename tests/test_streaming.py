@@ -103,20 +103,15 @@ def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
     assert df.count() == 0 and df.columns == cs.STATE_COLUMNS
 
 
-def test_state_is_compacted_and_replays_change_nothing(spark, tmp_path):
-    src, table = str(tmp_path / "topic"), str(tmp_path / "state")
-    _land(spark, src, [[("a", _t(10), i), (f"c{i}", _t(10), i)] for i in range(7)])
-    merge = cs.merge_latest_state(table, compact_every=2)
-    batches = [spark.read.schema(schemas.CHANNEL_MESSAGES).parquet(f"{src}/batch{i:04d}.parquet") for i in range(7)]
-    for i, batch in enumerate(batches):
-        merge(batch, i)
+def test_state_follows_the_newest_records_over_many_batches(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / name) for name in ("topic", "state", "ckpt"))
     want = {"a": 6, **{f"c{i}": i for i in range(7)}}
-    state = lambda: {r["channel_id"]: r["total_views"] for r in cs.read_state(spark, table).collect()}
-    assert state() == want
-    assert sorted(os.listdir(f"{table}/base")) == ["v=3", "v=5"] and len(os.listdir(f"{table}/changes")) == 4
-    merge(batches[6], 6)
-    merge(batches[5], 5)
-    assert state() == want
+    for start in (0, 4, 7):  # stopped and started again twice, the second time without new messages
+        _land(spark, src, [[("a", _t(10), i), (f"c{i}", _t(10), i)] for i in range(start, {0: 4, 4: 7, 7: 7}[start])], start=start)
+        _run(cs.channel_state_stream(cs.read_landed_topic(spark, src), table, ckpt, trigger={"availableNow": True}))
+    assert {r["channel_id"]: r["total_views"] for r in cs.read_state(spark, table).collect()} == want
+    # Each batch appended only the channels it changed.
+    assert spark.read.parquet(table).groupBy("batch_id").count().filter("count <> 2").isEmpty()
 
 
 def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark, tmp_path):
@@ -129,8 +124,9 @@ def test_state_grows_for_first_record_dedup_and_expires_within_watermark(spark,
     assert [p["stateOperators"][0]["numRowsTotal"] for p in q1.recentProgress if p.get("stateOperators")][-1] == 3
     _run(cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "o2"), str(tmp_path / "c2"),
                            within=True, trigger={"availableNow": True}))
-    held = spark.read.parquet(cs.current_version(spark, str(tmp_path / "c2-held")))
-    assert {r["channel_id"] for r in held.collect()} == {"a", "c", None}
+    # Within the watermark, timers clear what is no longer held.
+    held = spark.read.format("statestore").option("stateVarName", "held").load(str(tmp_path / "c2"))
+    assert {r["key"]["_key"] for r in held.collect()} == {"a", "c"}
 
 
 def _simulate(batches, within):
@@ -163,6 +159,22 @@ def test_late_and_held_records_follow_the_batches_before(spark, tmp_path):
             assert got == _simulate(batches, within), (name, within)
 
 
+def test_records_without_channel_or_time_pass(spark, tmp_path):
+    """Made-up messages whose channel or time is missing."""
+    src = str(tmp_path / "topic")
+    _land(spark, src, [[("a", _t(10), 1)]])
+    rows = [{"partition": 0, "offset": 50 + i, "timestamp": _t(11), "value": json.dumps(v).encode()} for i, v in enumerate([
+        {"channel_id": "a", "total_views": 2}, {"channel_id": "a", "total_views": 3}, {"total_views": 4, "processed_at": _t(12).isoformat()},
+        {"total_views": 4, "processed_at": _t(12).isoformat()}, {"total_views": 9, "processed_at": _t(9).isoformat()}])] + [
+        {"partition": 0, "offset": 90, "timestamp": _t(11), "value": b"not json"}]
+    frame(spark, rows, schemas.CHANNEL_MESSAGES).coalesce(1).write.mode("append").parquet(src)
+    before = spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple")
+    _run(cs.channel_stream(cs.read_landed_topic(spark, src), str(tmp_path / "out"), str(tmp_path / "ckpt"), within=True, trigger={"availableNow": True}))
+    got = [(r["channel_id"], r["total_views"]) for r in cs.read_sink(spark, str(tmp_path / "out")).collect()]
+    assert sorted(got, key=str) == sorted([("a", 1), ("a", 2), ("a", 3), (None, 4), (None, 4), (None, None)], key=str)
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == before
+
+
 def test_dedup_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
     whole_src, part_src = str(tmp_path / "whole"), str(tmp_path / "part")
     _land(spark, whole_src, EXAMPLE)

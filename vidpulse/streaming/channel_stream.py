@@ -11,24 +11,26 @@ twice; with the checkpoint this makes the stream exactly-once end to end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    IntegerType, LongType, StringType, StructField, StructType, TimestampType,
-)
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from vidpulse import schemas
 from vidpulse.operators.metrics import engagement_metrics, with_size_tier
-from vidpulse.operators.windows import first_per_key, latest_per_key
+from vidpulse.operators.windows import latest_per_key
 from vidpulse.sources.messages import parse_channel_messages
 from vidpulse.sources.sinks import stored_table
 
 WATERMARK_DELAY = timedelta(minutes=10)
 TRIGGER_INTERVAL = "30 seconds"
 MAX_MESSAGES_PER_TRIGGER = 1000
+# Keyed state with timers needs this state store.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SCORED_COLUMNS = ["channel_id", "channel_title", "channel_description", "published_at", "country",
                   "total_views", "subscriber_count", "video_count", "processed_at", "kafka_timestamp",
@@ -64,10 +66,8 @@ def dedup_channels(scored: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Dat
     """Keep the first record per channel under a watermark on
     ``processed_at``. The key is the channel id alone, so a channel's state
     is kept for ever and later records of it never pass; records behind the
-    watermark are dropped. A record exactly ``delay`` behind is not late yet,
-    hence the millisecond more."""
-    millis = delay // timedelta(milliseconds=1) + 1
-    return scored.withWatermark("processed_at", f"{millis} milliseconds").dropDuplicates(["channel_id"])
+    watermark are dropped."""
+    return watermarked(scored, delay).dropDuplicates(["channel_id"])
 
 
 def append_microbatch(sink: str):
@@ -84,48 +84,75 @@ def append_microbatch(sink: str):
     return write
 
 
-def drop_held_channels(sink: str, held: str, delay: timedelta = WATERMARK_DELAY):
-    """A ``foreachBatch`` writer that drops a repeated channel only while an
-    earlier record of it is held.
+class HeldChannels(StatefulProcessor):
+    """Drops a repeated channel only while an earlier record of it is held.
 
-    The watermark is the largest ``processed_at`` of the batches before,
-    minus ``delay``. Records behind it are late and dropped. A record that is
-    kept is held until the watermark passes its ``processed_at`` plus
-    ``delay``. Records without channel id or time pass and hold back no others.
-
-    ``held`` has one version per batch, made from the version before it and
-    the batch alone, so a replayed batch writes the same rows again. It has
-    the held records, and the largest time so far in a row without channel.
+    Records behind the watermark are late and dropped. A record that is kept
+    is held until the watermark passes its time plus ``delay_ms``; then a
+    timer clears it from the channel's state. Records without channel id or
+    time pass unless they are late, and hold back no others.
     """
-    micros = delay // timedelta(microseconds=1)
-    kept_versions = OwnVersions(held)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = parse_channel_messages(batch).persist()
-        try:
-            if batch.isEmpty():
-                return
-            before = current_version(spark, held, before=batch_id)
-            known = spark.read.schema(HELD_SCHEMA).parquet(before) if before else spark.createDataFrame([], HELD_SCHEMA)
-            time = F.unix_micros("processed_at")
-            newest = known.agg(F.max(time)).first()[0]
-            watermark = F.lit(None if newest is None else newest - micros).cast("long")
-            timely = batch.filter((time >= watermark) | watermark.isNull() | time.isNull())
-            still = known.filter(F.col("channel_id").isNotNull() & (time + micros >= watermark))
-            checked = F.col("channel_id").isNotNull() & time.isNotNull()
-            first = first_per_key(timely.filter(checked), ["channel_id"], ARRIVAL_ORDER)
-            kept = first.join(still, "channel_id", "left_anti").unionByName(timely.filter(~checked))
-            out = f"{sink}/batch_id={batch_id}"
-            score_records(kept).write.mode("overwrite").parquet(out)
-            new = spark.read.schema(HELD_SCHEMA).parquet(out).filter("channel_id IS NOT NULL AND processed_at IS NOT NULL")
-            latest = known.select("processed_at").unionByName(batch.select("processed_at")).agg(
-                F.lit(None).cast("string").alias("channel_id"), F.max("processed_at").alias("processed_at"))
-            still.unionByName(new).unionByName(latest).write.mode("overwrite").parquet(f"{held}/v={batch_id}")
-            kept_versions.add(spark, batch_id)
-        finally:
-            batch.unpersist()
-    return write
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.held = handle.getValueState("held", "millis long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        # The stream's watermark lags a millisecond, see watermarked().
+        watermark = timerValues.getCurrentWatermarkInMs() + 1
+        rows = [r for r in sorted(rows, key=lambda r: tuple(r[c] for c in ARRIVAL_ORDER)) if r["_millis"] is None or r["_millis"] >= watermark]
+        if key[0] is None:
+            yield from rows
+        elif rows:
+            held = self.held.get()
+            if held is None or held[0] + self.delay_ms < watermark:
+                self.held.update((rows[0]["_millis"],))
+                self.handle.registerTimer(rows[0]["_millis"] + self.delay_ms)
+                yield rows[0]
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        held = self.held.get()
+        if held is not None and held[0] + self.delay_ms <= expiredTimerInfo.getExpiryTimeInMs():
+            self.held.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def watermarked(records: DataFrame, delay: timedelta) -> DataFrame:
+    """A watermark ``delay`` behind the newest ``processed_at``. A record
+    exactly ``delay`` behind is not late yet, hence the millisecond more."""
+    return records.withWatermark("processed_at", f"{delay // timedelta(milliseconds=1) + 1} milliseconds")
+
+
+def drop_held_channels(parsed: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """The parsed records without channels that are still held, see
+    :class:`HeldChannels`. The state is Spark's own, kept by the checkpoint."""
+    checked = F.col("channel_id").isNotNull() & F.col("processed_at").isNotNull()
+    keyed = watermarked(parsed, delay).withColumns({
+        "_millis": F.unix_millis("processed_at"), "_key": F.when(checked, F.col("channel_id")),
+        "_alone": F.when(~checked, F.concat_ws(":", "partition", "offset"))})
+    kept = keyed.groupBy("_key", "_alone").transformWithState(
+        HeldChannels(delay // timedelta(milliseconds=1)), keyed.schema, "Append", "EventTime")
+    return kept.select(*parsed.columns)
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that a stream takes over as it starts; the session
+    has its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def channel_stream(source: DataFrame, sink: str, checkpoint: str, within: bool = False,
@@ -134,22 +161,21 @@ def channel_stream(source: DataFrame, sink: str, checkpoint: str, within: bool =
 
     By default the first record of a channel is the only one that ever
     passes; with ``within`` a channel passes again once its last record is no
-    longer held (see :func:`drop_held_channels`; the held records lie beside
-    the checkpoint, in ``<checkpoint>-held``).
+    longer held (see :func:`drop_held_channels`).
 
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain the source and stop.
     """
+    parsed = parse_channel_messages(source)
     if within:
-        stream = source.writeStream.foreachBatch(drop_held_channels(sink, f"{checkpoint}-held"))
+        records, settings = score_records(drop_held_channels(parsed)), {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     else:
         # With one stateful operator a batch is held against the watermark of the
         # batches before it; the setting for several operators lags one batch.
-        source.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-        deduped = dedup_channels(score_records(parse_channel_messages(source)))
-        stream = deduped.writeStream.outputMode("append").foreachBatch(append_microbatch(sink))
-    return (stream.option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start())
+        records, settings = dedup_channels(score_records(parsed)), {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    with stream_settings(source.sparkSession, settings):
+        return (records.writeStream.outputMode("append").foreachBatch(append_microbatch(sink)).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start())
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -165,91 +191,23 @@ def latest_channel_records(parsed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["channel_id"], ARRIVAL_ORDER)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed versions of a versioned table (folders ``v=<n>``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    return f"{table}/v={versions[-1]}" if versions else None
-
-
-class OwnVersions:
-    """The versions of a table that this run wrote, pruned to the newest
-    ``keep``; versions of earlier runs are left alone."""
-
-    def __init__(self, table: str, keep: int = 2):
-        self.table, self.keep, self.written = table, keep, []
-
-    def add(self, spark: SparkSession, version: int) -> None:
-        if version not in self.written:
-            self.written.append(version)
-        while len(self.written) > self.keep:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.table}/v={self.written.pop(0)}")
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def merge_latest_state(table: str, compact_every: int = 50):
-    """A ``foreachBatch`` keyed merge that writes as much as the batch holds.
-
-    Each batch adds its newest record per channel under ``changes/v=<n>``;
-    readers take the newest record over the last compacted table, ``base``,
-    and the changes after it. Every ``compact_every`` batches they become the
-    next base. The newest record wins wherever it lies, so replayed batches
-    and changes that are also in the base alter nothing.
-    """
-    bases, changes = OwnVersions(f"{table}/base"), OwnVersions(f"{table}/changes", 2 * compact_every)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest_channel_records(parse_channel_messages(batch)).write.mode("overwrite").parquet(f"{table}/changes/v={batch_id}")
-        if batch_id % compact_every == compact_every - 1:
-            read_state(spark, table, before=batch_id).write.mode("overwrite").parquet(f"{table}/base/v={batch_id}")
-            bases.add(spark, batch_id)
-        changes.add(spark, batch_id)
-    return merge
-
-
 def channel_state_stream(source: DataFrame, table: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the current state of every channel from the topic: a keyed
-    merge per micro-batch into a versioned table, without a watermark so
-    late records and redeliveries are applied like any other."""
-    return (source.writeStream.foreachBatch(merge_latest_state(table))
+    """Maintain the current state of every channel from the topic.
+
+    The newest record per channel is a streaming aggregate, so Spark keeps it
+    in its own state, without a watermark: late records and redeliveries are
+    applied like any other. Each micro-batch appends the channels it changed
+    to ``table``; :func:`read_state` gives the newest row of each.
+    """
+    latest = latest_channel_records(parse_channel_messages(source))
+    return (latest.writeStream.outputMode("update").foreachBatch(append_microbatch(table))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start())
 
 
-STATE_SCHEMA = StructType([
-    StructField("channel_id", StringType()), StructField("kafka_timestamp", TimestampType()),
-    StructField("partition", IntegerType()), StructField("offset", LongType()),
-    StructField("channel_title", StringType()), StructField("total_views", LongType()),
-    StructField("subscriber_count", LongType()), StructField("video_count", LongType()),
-    StructField("processed_at", TimestampType()),
-])
-
-
-HELD_SCHEMA = StructType([StructField("channel_id", StringType()), StructField("processed_at", TimestampType())])
-
-
-def read_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The channel state table (empty before the first micro-batch), from the
-    newest base older than batch ``before``, if given."""
-    base = [v for v in _versions(spark, f"{table}/base") if before is None or v < before][-1:]
-    changes = [v for v in _versions(spark, f"{table}/changes") if not base or v > base[0]]
-    paths = [f"{table}/base/v={v}" for v in base] + [f"{table}/changes/v={v}" for v in changes]
-    if not paths:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return latest_per_key(spark.read.schema(STATE_SCHEMA).parquet(*paths), ["channel_id"], ARRIVAL_ORDER)
+def read_state(spark: SparkSession, table: str) -> DataFrame:
+    """The channel state table (empty before the first micro-batch)."""
+    messages = spark.createDataFrame([], schemas.CHANNEL_MESSAGES)
+    changes = stored_table(spark, table, latest_channel_records(parse_channel_messages(messages)).schema)
+    return latest_per_key(changes.select(*STATE_COLUMNS), ["channel_id"], ARRIVAL_ORDER)
