@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -241,6 +242,28 @@ def test_page_text(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [  # made-up pages
+    ('<div class="site has-sidebar"><article><p>Text</article></div>', "Text"),
+    ('<div class="post share-enabled"><p>Text</p></div><div class="share-buttons">Tell</div>', "Text"),
+    ('<form id="page"><div id="menu">A B</div><p>All of the text of an old page</form>', "All of the text of an old page"),
+    ('<article><h2>A</h2><section class="related-work"><p>Others</section><div class="related">More</div></article>', "A\nOthers"),
+    ('<div><h1>Title</h1><article><p>Text of it</article><p>x</div>', "Title\nText of it"),
+    ('<h1>Site</h1><article><h1>Title</h1><p>Text of it</article>', "Title\nText of it"),
+    ('<article><ul class="menu"><li>A</ul><p>Text<p class="ad">Buy</article><div id="comments">' + "<p>So good! " * 9 + "</div>", "Text"),
+    ("<table><tr><td>a<td>b<tr><th>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
+    ('<div class="cookie-notice">We use</div><p>Text that is longer</p></div></p><p>end', "Text that is longer\nend"),
+])
+def test_text_is_kept_and_boilerplate_left_out(html, text):
+    assert html_text.main_text(html, None) == text
+
+
+@pytest.mark.parametrize("part", ["<td>x", "<div>x", "<a ", "<p>x</div>", "<a x='", "<ul><li>x", "</td>", "<h1>"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    html_text.main_text(part * 20_000, None)
+    assert time.process_time() - start < 3
+
+
 def test_pages_of_another_layout_keep_their_text(spark):
     # Made-up pages of one host: articles beside a box, split texts, and one very long page.
     article = '<body><div class="box"><p>More</p></div><article><p>The article of page {i}</p></article>'
