@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_OF
 from vidpulse import jobs, schemas
 from vidpulse.functions import parse_iso_ts
+from vidpulse.plans.trends import trend_category_report
 from vidpulse.sources.tables import table_path
 
 
@@ -35,7 +36,24 @@ def test_trends_keep_unique_ids_and_one_copy_of_a_run(spark, sf001, tmp_path):
     stored = spark.read.schema(schemas.VIDEO_TRENDS).parquet(table_path(out, "video_trends"))
     assert stored.count() == rows[0] == rows[1] > 0
     assert stored.select("id").distinct().count() == stored.count()
-    assert stored.filter("category_id IS NOT NULL AND run_id IS NOT NULL").count() > 0
+    assert stored.filter("youtube_category_id IS NOT NULL").count() > 0
+    written = spark.read.parquet(table_path(out, "video_trends"))
+    assert written.columns == schemas.VIDEO_TRENDS.names
+
+
+def test_trend_report_counts_each_video_once(spark):
+    """Made-up captures: two of one video, one without a category."""
+    rows = [(1, "v1", "music", "10", 5, AS_OF - timedelta(days=1)), (2, "v1", "music", "10", 9, AS_OF), (3, "v1", "music", "10", 9, AS_OF),
+            (4, "v2", "music", "10", 1, AS_OF - timedelta(days=3)), (5, "v1", "music", None, 2, AS_OF), (6, "v1", "Music", "10", 4, AS_OF)]
+    trends = spark.createDataFrame([(i, v, p, c, n, 2 * n, 0, at) for i, v, p, c, n, at in rows],
+                                   "id long, video_id string, project_category string, youtube_category_id string, view_count long, like_count long, comment_count long, captured_at timestamp")
+    got = {tuple(r[:2]): tuple(r[2:7]) for r in trend_category_report(trends).collect()}
+    assert got == {("music", "10"): (4, 2, 10, 20, 0), ("music", None): (1, 1, 2, 4, 0), ("Music", "10"): (1, 1, 4, 8, 0)}
+
+
+def test_an_empty_history_is_compacted(spark, tmp_path):
+    spark.createDataFrame([], schemas.VIEW_TIMESERIES).write.parquet(table_path(str(tmp_path), "view_timeseries"))
+    assert jobs.downsample_snapshots_daily(spark, str(tmp_path)).isEmpty()
 
 
 def test_rotations_continue_archive_ids(spark, sf0001, tmp_path):

@@ -221,7 +221,7 @@ def downsample_snapshots_daily(spark: SparkSession, root: str, output: str | Non
     dated = compact.withColumn("day", F.to_date("scraped_at"))
     sinks.replace_partitions(
         dated.repartitionByRange("day", "video_id").sortWithinPartitions("day", "video_id"), out, ["day"])
-    return spark.read.parquet(out).select(*compact.columns)
+    return spark.read.schema(dated.schema).parquet(out).select(*compact.columns)
 
 
 def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -331,6 +331,12 @@ def explode_channel_ids(spark: SparkSession, root: str) -> DataFrame:
     return normalize.explode_channel_ids(_t(spark, root).trend_runs)
 
 
+def channel_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The configured channel lists as API requests of at most 50 ids, in list order."""
+    ids = normalize.explode_channel_ids(_t(spark, root).trend_runs)
+    return windows.request_batches(ids, ["run_id", "pos"], "channel_id").withColumnRenamed("batch_id", "request_no")
+
+
 def parse_channel_messages(spark: SparkSession, root: str) -> DataFrame:
     """Topic messages decoded into typed channel records; malformed ones become NULL fields."""
     return messages.parse_channel_messages(_t(spark, root).channel_messages)
@@ -459,7 +465,7 @@ def check_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFr
         valid, broken = quality.check_rows(t[name], name)
         sinks.write_new(valid, table_path(folder, name))
         bad.append(broken)
-    return bad[0].unionByName(bad[1]).unionByName(bad[2])
+    return windows.combine_batches(*bad)
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -682,15 +688,24 @@ def capture_trends(spark: SparkSession, root: str, out: str | None = None) -> Da
     t = _t(spark, root)
     folder = _out(spark, out, "capture_trends")
     records = trends.capture_trends(t.trend_runs, t.channel_responses, t.playlist_responses, t.video_responses)
-    target = table_path(folder, "video_trends")
+    target, log = table_path(folder, "video_trends"), f"{folder}/captured_runs"
     records = sinks.write_once(records, "trend_records")
-    # A run that the table already holds is not recorded again.
-    stored = sinks.stored_table(spark, target, VIDEO_TRENDS)
-    fresh = records.join(stored.select("run_id").distinct(), "run_id", "left_anti").select(*records.columns)
-    sinks.append(trends.with_trend_ids(fresh, stored), target)
+    # A run that was captured before is not recorded again.
+    captured = sinks.stored_table(spark, log, records.select("run_id").schema)
+    fresh = sinks.write_once(records.join(captured, "run_id", "left_anti").select(*records.columns), "new_trends")
+    sinks.append(trends.with_trend_ids(trends.as_trend_table(fresh), sinks.stored_table(spark, target, VIDEO_TRENDS)), target)
+    sinks.append(fresh.select("run_id").distinct(), log)
     return records
 
 
+def trend_category_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Capture the trend runs, then report from the written trend table what
+    each project captured per video category."""
+    folder = _out(spark, out, "trend_category_report")
+    capture_trends(spark, root, out=folder)
+    return trends.trend_category_report(sinks.stored_table(spark, table_path(folder, "video_trends"), VIDEO_TRENDS))
+
+
 def batch_enrich_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score every stored channel and replace the enriched table in full."""
     folder = _out(spark, out, "batch_enrich_channels")

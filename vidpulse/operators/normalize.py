@@ -166,7 +166,7 @@ TREND_RECORD_COLUMNS = [
 
 def trend_record_columns(item: Column, project_category: Column, captured_at: Column) -> list[Column]:
     """The 25 trend record fields of a full video item, with the legacy
-    defaults: text '', lists [], counts 0 (whole numbers), live content
+    defaults: text '', lists [], counts 0 (also where the reply's count is no whole number), live content
     'none', licensed false, embeddable and public stats true; id,
     published time and category stay NULL when absent."""
     def text(c: Column) -> Column:

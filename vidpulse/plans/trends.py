@@ -33,6 +33,26 @@ def capture_trends(trend_runs: DataFrame, channel_responses: DataFrame, playlist
         F.col("item"), F.col("project_category"), F.col("requested_at"))).select(*TREND_COLUMNS)
 
 
+def as_trend_table(records: DataFrame) -> DataFrame:
+    """Captured records under the trend table's own column names; the run
+    that captured them is not part of the table."""
+    return records.drop("run_id").withColumnRenamed("category_id", "youtube_category_id")
+
+
+def trend_category_report(trends: DataFrame) -> DataFrame:
+    """What each project captured per video category. Captures are rows of the
+    trend table; counts are summed over the group's videos, each once, as they
+    were at its latest capture. Rows without a category are a group of their own."""
+    keys, newest = ["project_category", "youtube_category_id"], F.struct("captured_at", "id")
+    counts = ["view_count", "like_count", "comment_count"]
+    videos = trends.groupBy(*keys, "video_id").agg(
+        F.count("*").alias("captures"), F.max_by(F.struct(*counts), newest).alias("last"),
+        F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"))
+    return videos.groupBy(*keys).agg(
+        F.sum("captures").alias("captures"), F.count("video_id").alias("videos"), *[F.sum(f"last.{c}").alias(c) for c in counts],
+        F.min("first_at").alias("first_captured_at"), F.max("last_at").alias("last_captured_at"))
+
+
 def with_trend_ids(records: DataFrame, trends: DataFrame | None) -> DataFrame:
     """New unique ids for appended trend rows, after the largest stored id."""
     base = F.lit(0).cast("long") if trends is None else F.coalesce(

@@ -24,10 +24,7 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    if partition_by:
-        return spark.read.parquet(path).select(*df.columns)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_once(df: DataFrame, name: str) -> DataFrame:
