@@ -6,8 +6,10 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from vidpulse import jobs
+from vidpulse.schemas import SEED_CSV
 
 JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == jobs.__name__ and not n.startswith("_")
@@ -21,10 +23,18 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_plan_has_no_slow_operators(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
-    for op in FORBIDDEN:
-        assert op not in plan, (name, op)
+def test_plan_has_no_slow_operators(spark, sf0001, name, monkeypatch, tmp_path):
+    """The plan of what a job returns, and of every table it writes on the way."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **kw: (plans.append(_plan(self._df)), write(self, *args, **kw))[1])
+    more = {}
+    if name == "rotate_from_csv":
+        more["files"] = str(tmp_path / "seeds.csv")
+        (tmp_path / "seeds.csv").write_text(",".join(SEED_CSV.names) + "\nUC1,One,,1,2,UU1\n")
+    plans.append(_plan(getattr(jobs, name)(spark, sf0001, **more)))
+    for plan in plans:
+        for op in FORBIDDEN:
+            assert op not in plan, (name, op, plan)
 
 
 def test_projection_reaches_the_scan(spark, sf001):

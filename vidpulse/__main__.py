@@ -26,12 +26,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the job's result (Parquet)")
     parser.add_argument("--master", default=None)
     parser.add_argument("--as-of", default=None, help="ISO-8601 report time for time-dependent jobs")
+    parser.add_argument("--files", nargs="+", help="seed CSV files, for rotate_from_csv")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     fn = getattr(jobs, args.job)
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = datetime.fromisoformat(args.as_of.replace("Z", "+00:00"))
+    if "files" in inspect.signature(fn).parameters:
+        kwargs["files"] = args.files
     fn(spark, args.root, **kwargs).write.mode("overwrite").parquet(args.output)
     spark.stop()
 
