@@ -230,6 +230,20 @@ def test_bad_sections_stand_out_at_any_width_and_depth(spark):
     assert {r["_url"]["template"] for r in judged if "wide" in r["url"]} == {"/cc/*", "/*/*"}
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("This work is licensed under the GNU General Public License, version 1.", []),
+    ("// SPDX-License-Identifier: MIT-0", []),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nSPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0", ["Apache-2.0", "GPL-2.0", "MIT"]),
+    ("/* SPDX-License-Identifier: AGPL-3.0-only */ (c) 2020, all  Rights\nreserved", ["AGPL-3.0", "all-rights-reserved"]),
+    ("All rights are reserved", []),
+])
+def test_versions_and_expressions(spark, text, names):
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, family string, notice string")
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id int, text string"), notices).collect()
+    assert sorted(r["license"] for r in found) == names and {r["id"] for r in found} <= {1}
+
+
 def test_page_text(spark):
     # Made-up pages: two layouts, one with an unclosed paragraph.
     page = ('<body><header><h1>Site</h1></header><nav>menu</nav><div class="cookie-notice">We use</div><div class="post-{i}">'

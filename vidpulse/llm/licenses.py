@@ -3,7 +3,8 @@
 Texts are read as overlapping windows of 5-word shingles, with windows about
 as long as the notices looked for. A window's MinHash values, one per band,
 retrieve the notices it may hold; exact containment of their shingles then
-decides. Notices shorter than a shingle are looked up as whole word sequences.
+decides. Notices shorter than a shingle are looked up as whole word sequences,
+and SPDX license expressions are read as such.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ SHINGLE = 5
 # 1 - 0.74 ** 24 > 0.999.
 BANDS = 24
 
+# In notices of at most this many shingles every number counts, as it tells versions apart.
+SHORT_TEXT = 64
+
 # Full texts, one file a license.
 TEXTS = Path(__file__).with_name("license_texts")
 FAMILIES = {"GPL": "GPL", "LGPL": "GPL", "BSD": "BSD", "CC0": "CC"}
@@ -40,6 +44,7 @@ NOTICES = [
     ("GPL-2.0", "GPL", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "GPL", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "GPL", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "GPL", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("MPL-2.0", "MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "CC", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "CC", "Licensed under CC BY-SA 4.0."),
@@ -52,21 +57,28 @@ NOTICES = [
     ("Apache-2.0", "Apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                              "compliance with the License. You may obtain a copy of the License at"),
     ("all-rights-reserved", "reserved", "All rights reserved."),
-    *[(name, FAMILIES.get(name.split("-")[0], name.split("-")[0]), f"SPDX-License-Identifier: {name}")
-      for name in ("MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")],
     *[(path.stem, FAMILIES.get(path.stem.split("-")[0], path.stem.split("-")[0]), path.read_text()) for path in sorted(TEXTS.glob("*.txt"))],
 ]
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all 5-word runs, in text order; words are lower-cased runs
-    of letters and digits. Fewer than five words give none."""
-    def hashes(words: Column) -> Column:
-        runs = F.sequence(F.lit(0), F.size(words) - SHINGLE)
-        each = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-        return F.when(F.size(words) >= SHINGLE, each).otherwise(F.array().cast("array<bigint>"))
+def plain_words(text: Column) -> Column:
+    """The lower-cased runs of letters and digits."""
+    return split_words(F.lower(text), r"^\p{L}\p{N}")
 
-    return let(split_words(F.lower(text), r"^\p{L}\p{N}"), hashes)
+
+def run_hashes(words: Column, length: int, numbers_only: bool = False) -> Column:
+    """Hashes of all runs of ``length`` words in text order, or of those that
+    have a word that begins with a digit. Fewer words give none."""
+    runs = F.sequence(F.lit(0), F.size(words) - length)
+    if numbers_only:
+        runs = F.filter(runs, lambda i: F.exists(F.slice(words, i + 1, length), lambda w: w.rlike("^[0-9]")))
+    each = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+    return F.when(F.size(words) >= length, each).otherwise(F.array().cast("array<bigint>"))
+
+
+def shingle_hashes(text: Column) -> Column:
+    """Hashes of all 5-word runs, in text order. Fewer than five words give none."""
+    return let(plain_words(text), lambda words: run_hashes(words, SHINGLE))
 
 
 def minhashes(shingles: Column) -> Column:
@@ -78,26 +90,47 @@ def minhashes(shingles: Column) -> Column:
 
 
 def notice_table(notices: DataFrame) -> DataFrame:
-    """Notices with their distinct shingles and size class: the power of two
-    at or above the number of shingles."""
+    """Notices with their distinct shingles, those that must all be found, and
+    size class: the power of two at or above the number of shingles."""
     parts = F.array_distinct(shingle_hashes(F.col("notice")))
+    numbers = F.array_distinct(let(plain_words(F.col("notice")), lambda words: run_hashes(words, SHINGLE, numbers_only=True)))
     return (notices.withColumn("parts", parts).filter(F.size("parts") > 0)
+            .withColumn("needed", F.when(F.size("parts") <= SHORT_TEXT, numbers).otherwise(F.slice("parts", 1, 0)))
             .withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("parts")))).cast("int")))
 
 
 def short_notices(docs: DataFrame, notices: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, license, share, at)`` of the notices with fewer words than a
-    shingle that occur word for word; ``at`` is minus the first word."""
-    def spaced(text: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(split_words(F.lower(text), r"^\p{L}\p{N}"), " "), F.lit(" "))
-
-    words = notices.select("license", spaced(F.col("notice")).alias("words"))
-    short = F.size(F.split("words", " ")) - 2
-    known = lookup_side(landed(words.filter((F.col("words") != "  ") & (short < SHINGLE)), "short-notices"))
-    texts = docs.select(F.col(id_col).alias("id"), spaced(F.col(text_col)).alias("spaced"))
-    before = F.split_part(F.col("spaced"), F.col("words"), F.lit(1))
-    return texts.join(known, F.contains(F.col("spaced"), F.col("words"))).select(
-        "id", "license", F.lit(1.0).alias("share"), (-F.size(F.array_remove(F.split(before, " "), ""))).cast("long").alias("at"))
+    shingle that occur word for word; ``at`` is minus the first word. Null
+    texts and notices match nothing; repeated rows give repeated matches."""
+    short = notices.select("license", plain_words(F.col("notice")).alias("words")).withColumn("n", F.size("words")).filter(
+        (F.col("n") > 0) & (F.col("n") < SHINGLE))
+    by_length = F.coalesce(*[F.when(F.col("n") == n, F.get(run_hashes(F.col("words"), n), F.lit(0))) for n in range(1, SHINGLE)])
+    known = landed(short.select("license", "n", by_length.alias("run")).distinct(), "short-notices")
+    every = known.agg(F.collect_set("run").alias("run")).scalar()
+    lengths = [r["n"] for r in known.select("n").distinct().collect()]  # at most four
+    if not lengths:
+        return docs.limit(0).select(F.col(id_col).alias("id"), F.lit("").alias("license"), F.lit(1.0).alias("share"), F.lit(0).cast("long").alias("at"))
+    runs = let(plain_words(F.col(text_col)), lambda words: F.array(*[run_hashes(words, n) for n in lengths]))
+    read = docs.select(F.col(id_col).alias("id"), F.explode(runs).alias("runs")).filter(F.arrays_overlap("runs", every))
+    met = read.select("id", "runs", F.explode(F.array_intersect("runs", every)).alias("run")).join(lookup_side(known), "run")
+    return met.select("id", "license", F.lit(1.0).alias("share"), (1 - F.array_position("runs", F.col("run"))).cast("long").alias("at"))
+
+
+def spdx_licenses(docs: DataFrame, notices: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, license, share, at)`` of the licenses in ``notices`` that SPDX
+    license expressions name; ``at`` is minus the number of words before the
+    first expression. ``-only``, ``-or-later`` and ``+`` are left off; other
+    identifiers, exceptions and null texts give nothing."""
+    every = notices.agg(F.collect_set("license").alias("license")).scalar()
+    tag = "SPDX-License-Identifier:"
+    text = F.col(text_col)
+    listed = F.regexp_extract_all(text, F.lit(tag + r"[ \t]*([^\r\n]*)"), F.lit(1))
+    plain = F.regexp_replace(F.array_join(listed, " "), r"\bWITH +\S+", " ")
+    names = F.transform(split_words(plain, "^A-Za-z0-9.+-"), lambda n: F.regexp_replace(n, r"(-only|-or-later|\+)?\.?$", ""))
+    before = F.size(plain_words(F.substring_index(text, tag, 1)))
+    return docs.filter(F.contains(text, F.lit(tag))).select(
+        F.col(id_col).alias("id"), F.explode(F.array_intersect(names, every)).alias("license"), F.lit(1.0).alias("share"), (-before).cast("long").alias("at"))
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float = 0.8,
@@ -110,7 +143,8 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float =
     notice differ by a few words, so a match is left out when all that was
     found of it also belongs to a notice of another license in its family of
     which more was found. Windows with too few shingles of any notice are left
-    out before the bands. Null texts and notices match nothing; repeated ids are one document; an empty
+    out before the bands. In a short notice every number must be found, so that
+    one version is not taken for another. Null texts and notices match nothing; repeated ids are one document; an empty
     table gives no rows.
     """
     known = landed(notice_table(notices.withColumn("number", F.xxhash64("license", "notice"))), "notices")
@@ -135,17 +169,17 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float =
     cut = (read.select("id", "own", F.explode(F.flatten(F.transform(spans, windows))).alias("w")).select("id", "own", "w.*")
            .filter(F.size(F.array_intersect("own", "parts")) > least(F.col("span"))))
     banded = cut.select("id", "span", "first", "parts", F.posexplode(minhashes(F.col("parts"))).alias("band", "value"))
-    keys = known.select("license", "family", "number", "span", F.col("parts").alias("notice"),
+    keys = known.select("license", "family", "number", "span", "needed", F.col("parts").alias("notice"),
                         F.posexplode(minhashes(F.col("parts"))).alias("band", "value"))
     met = banded.join(lookup_side(landed(keys, "notice-bands")), ["span", "band", "value"])
-    met = met.select("id", "license", "family", "number", "notice", "first", F.array_intersect("notice", "parts").alias("found"))
+    met = met.select("id", "license", "family", "number", "notice", "needed", "first", F.array_intersect("notice", "parts").alias("found"))
     share = F.size("found") / F.size("notice")
-    best = (met.withColumn("share", share).filter(F.col("share") >= min_containment).groupBy("id", "family", "number")
+    best = (met.withColumn("share", share).filter((F.col("share") >= min_containment) & (F.size(F.array_except("needed", "found")) == 0)).groupBy("id", "family", "number")
             .agg(F.max(F.struct("share", (-F.col("first")).cast("long").alias("at"), "license", "found", "notice")).alias("m")))
     family = best.groupBy("id", "family").agg(F.collect_list("m").alias("all"))
     own = F.filter("all", lambda x: ~F.exists("all", lambda y: (y["license"] != x["license"]) & (F.size(y["found"]) > F.size(x["found"]))
                                               & (F.size(F.array_except(x["found"], y["notice"])) == 0)))
     named = family.select("id", F.explode(own).alias("x")).select("id", "x.license", "x.share", "x.at")
-    every_match = named.unionByName(short_notices(docs, notices, id_col, text_col))
+    every_match = named.unionByName(short_notices(docs, notices, id_col, text_col)).unionByName(spdx_licenses(docs, notices, id_col, text_col))
     return (every_match.groupBy("id", "license").agg(F.max(F.struct("share", "at")).alias("m"))
             .select("id", "license", F.col("m.share").alias("containment"), (-F.col("m.at")).alias("first_word")))
