@@ -233,6 +233,8 @@ def test_bad_sections_stand_out_at_any_width_and_depth(spark):
 @pytest.mark.parametrize("text, names", [
     ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
     ("This work is licensed under the GNU General Public License, version 1.", []),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+     "by the Free Software Foundation; either version 3 of this License, or (at your option) any later version.", ["GPL-3.0"]),
     ("// SPDX-License-Identifier: MIT-0", []),
     ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nSPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0", ["Apache-2.0", "GPL-2.0", "MIT"]),
     ("/* SPDX-License-Identifier: AGPL-3.0-only */ (c) 2020, all  Rights\nreserved", ["AGPL-3.0", "all-rights-reserved"]),

@@ -66,12 +66,12 @@ def plain_words(text: Column) -> Column:
     return split_words(F.lower(text), r"^\p{L}\p{N}")
 
 
-def run_hashes(words: Column, length: int, numbers_only: bool = False) -> Column:
+def run_hashes(words: Column, length: int, holding: Column | None = None) -> Column:
     """Hashes of all runs of ``length`` words in text order, or of those that
-    have a word that begins with a digit. Fewer words give none."""
+    have the word ``holding``. Fewer words give none."""
     runs = F.sequence(F.lit(0), F.size(words) - length)
-    if numbers_only:
-        runs = F.filter(runs, lambda i: F.exists(F.slice(words, i + 1, length), lambda w: w.rlike("^[0-9]")))
+    if holding is not None:
+        runs = F.filter(runs, lambda i: F.array_contains(F.slice(words, i + 1, length), holding))
     each = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
     return F.when(F.size(words) >= length, each).otherwise(F.array().cast("array<bigint>"))
 
@@ -90,12 +90,14 @@ def minhashes(shingles: Column) -> Column:
 
 
 def notice_table(notices: DataFrame) -> DataFrame:
-    """Notices with their distinct shingles, those that must all be found, and
-    size class: the power of two at or above the number of shingles."""
+    """Notices with their distinct shingles, for each of its numbers the shingles
+    of which one must be found, and size class: the power of two at or above
+    the number of shingles."""
     parts = F.array_distinct(shingle_hashes(F.col("notice")))
-    numbers = F.array_distinct(let(plain_words(F.col("notice")), lambda words: run_hashes(words, SHINGLE, numbers_only=True)))
+    numbers = let(plain_words(F.col("notice")), lambda words: F.transform(
+        F.array_distinct(F.filter(words, lambda w: w.rlike("^[0-9]"))), lambda w: run_hashes(words, SHINGLE, holding=w)))
     return (notices.withColumn("parts", parts).filter(F.size("parts") > 0)
-            .withColumn("needed", F.when(F.size("parts") <= SHORT_TEXT, numbers).otherwise(F.slice("parts", 1, 0)))
+            .withColumn("needed", F.when(F.size("parts") <= SHORT_TEXT, numbers).otherwise(F.array().cast("array<array<bigint>>")))
             .withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("parts")))).cast("int")))
 
 
@@ -174,7 +176,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float =
     met = banded.join(lookup_side(landed(keys, "notice-bands")), ["span", "band", "value"])
     met = met.select("id", "license", "family", "number", "notice", "needed", "first", F.array_intersect("notice", "parts").alias("found"))
     share = F.size("found") / F.size("notice")
-    best = (met.withColumn("share", share).filter((F.col("share") >= min_containment) & (F.size(F.array_except("needed", "found")) == 0)).groupBy("id", "family", "number")
+    best = (met.withColumn("share", share).filter((F.col("share") >= min_containment) & F.forall("needed", lambda runs: F.arrays_overlap(runs, F.col("found")))).groupBy("id", "family", "number")
             .agg(F.max(F.struct("share", (-F.col("first")).cast("long").alias("at"), "license", "found", "notice")).alias("m")))
     family = best.groupBy("id", "family").agg(F.collect_list("m").alias("all"))
     own = F.filter("all", lambda x: ~F.exists("all", lambda y: (y["license"] != x["license"]) & (F.size(y["found"]) > F.size(x["found"]))
