@@ -47,6 +47,18 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished (it leaves a mark when it does)."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows that the calling run wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # File layouts: the queue is read by due time, snapshots by video and time.
 VIDEO_QUEUE_SORT = ["next_poll_at", "video_id"]
 SNAPSHOT_SORT = ["video_id", "scraped_at"]
