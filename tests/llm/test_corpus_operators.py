@@ -327,3 +327,15 @@ def test_replicas(spark):
     assert fixity.audit_replicas(files.limit(0), files.limit(0)).count() == 0
     assert hashlib.sha256(b"").hexdigest() == fixity.record_hashes(
         spark.createDataFrame([(1, 0, None)], "file int, offset long, record binary")).first()["digest"]
+
+
+def test_replicas_of_large_files_match_a_plain_comparison(spark):
+    """Offsets far apart need several levels of ranges."""
+    rng = np.random.default_rng(5)
+    rows = {(int(f), int(at)): bytes([b]) for f, at, b in zip(rng.integers(0, 3, 400), rng.integers(0, 1 << 34, 400), rng.integers(0, 9, 400))}
+    other = {key: b"?" if i % 40 == 0 else record for i, (key, record) in enumerate(rows.items()) if i % 55}
+    other[1, (1 << 34) + 5] = b"new"
+    want = {(*k, "missing" if k not in other else "extra" if k not in rows else "changed")
+            for k in rows.keys() | other.keys() if rows.get(k) != other.get(k)}
+    left, right = (spark.createDataFrame([(*k, v) for k, v in side.items()], "file int, offset long, record binary") for side in (rows, other))
+    assert {tuple(r) for r in fixity.audit_replicas(left, right).collect()} == want

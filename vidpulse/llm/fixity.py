@@ -81,7 +81,8 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     for level in range(len(widths) - 1, -1, -1):
         within = [s[level].withColumn("up", F.floor(F.col("at") / widths[level]).cast("long")).join(wrong, ["file", "up"], "left_semi").drop("up")
                   for s in sides]
-        found = _differing(*within, ["file", "at"])
+        # Landed, as two joins of the next level read it.
+        found = landed(_differing(*within, ["file", "at"]), "differing-ranges")
         wrong = found.select("file", F.col("at").alias("up"))
     finding = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
     return found.select("file", F.col("at").alias("offset"), finding.alias("finding"))
