@@ -6,9 +6,9 @@ quadratic, so a covering code picks anchor words: any fingerprint lies within
 the code's covering radius of its nearest anchor. Two fingerprints at most
 two bits apart have a midpoint at most one bit from both, and that midpoint's
 nearest anchor is therefore within the covering radius plus one bit of both.
-Each distinct fingerprint is copied to all of those anchors; those that meet
-no other at any anchor have no neighbour and are left out. The rest are linked
-through the midpoints that they share.
+Each distinct fingerprint is copied to all of those anchors and compared there
+with the others at the same anchor: two are linked when they share a midpoint
+that belongs to it. An anchor with one fingerprint has nothing to compare.
 """
 
 from __future__ import annotations
@@ -139,22 +139,27 @@ def anchored(distinct: DataFrame) -> DataFrame:
 def near_links(distinct: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints within two bits.
 
-    Fingerprints alone at all their anchors are done. The others are linked
-    through midpoints, whatever their anchors: two fingerprints are within two
-    bits exactly when they share a word that is at most one bit from each. At
-    most 65 fingerprints share a midpoint, so no group grows with the data,
-    and each is linked to the smallest of its group instead of to all.
+    Two fingerprints are within two bits exactly when some word is at most one
+    bit from each. They meet at the anchor nearest to that midpoint, so every
+    anchor compares its fingerprints by those of their midpoints that are its
+    own. At most 65 fingerprints share a midpoint, so no group grows with the
+    data, however many lie at one anchor, and each is linked to the smallest
+    of its group instead of to all.
     """
-    at = anchored(distinct)
+    at = landed(anchored(distinct), "anchored-fingerprints")
     crowded = at.groupBy("anchor").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low < high")
-    met = at.join(crowded.select("anchor"), "anchor", "left_semi").select("bits").distinct()
+    code = covering_code()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bits = batch["bits"].to_numpy()
-            yield pd.DataFrame({"middle": midpoints(bits.view(np.uint64)).view(np.int64).ravel(), "bits": np.repeat(bits, 65)})
-
-    groups = met.mapInPandas(run, "middle long, bits long").groupBy("middle").agg(F.collect_set("bits").alias("near"))
+            bits, anchor = batch["bits"].to_numpy(), batch["anchor"].to_numpy().view(np.uint64)
+            middles = midpoints(bits.view(np.uint64))
+            own = nearest_anchor(middles, code) == anchor[:, None]
+            yield pd.DataFrame({"anchor": np.repeat(anchor.view(np.int64), own.sum(1)), "middle": middles[own].view(np.int64),
+                                "bits": np.repeat(bits, own.sum(1))})
+
+    met = at.join(crowded.select("anchor"), "anchor", "left_semi").select("anchor", "bits")
+    groups = met.mapInPandas(run, "anchor long, middle long, bits long").groupBy("anchor", "middle").agg(F.collect_set("bits").alias("near"))
     return (groups.filter(F.size("near") > 1)
             .select(F.explode("near").alias("a"), F.array_min("near").alias("b")).filter("a <> b").distinct())
 
