@@ -190,3 +190,16 @@ def test_dedup_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
                            trigger={"availableNow": True}))
     rows = lambda sink: sorted((r["channel_id"], r["total_views"]) for r in cs.read_sink(spark, sink).collect())
     assert rows(sink_b) == rows(sink_a) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
+
+
+def state_partitions(query):
+    return {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["stateOperators"]}
+
+
+def test_first_record_state_lies_in_few_partitions(spark, tmp_path):
+    """Each micro-batch opens all of them, so their number is not the session's."""
+    _land(spark, str(tmp_path / "topic"), EXAMPLE[:1])
+    query = cs.channel_stream(cs.read_landed_topic(spark, str(tmp_path / "topic")), str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger={"availableNow": True})
+    _run(query)
+    assert state_partitions(query) == {cs.STATE_PARTITIONS}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > cs.STATE_PARTITIONS
