@@ -203,3 +203,11 @@ def test_first_record_state_lies_in_few_partitions(spark, tmp_path):
     _run(query)
     assert state_partitions(query) == {cs.STATE_PARTITIONS}
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) > cs.STATE_PARTITIONS
+
+
+def test_held_channels_lie_in_few_partitions(spark, tmp_path):
+    _land(spark, str(tmp_path / "topic"), EXAMPLE[:1])
+    query = cs.channel_stream(cs.read_landed_topic(spark, str(tmp_path / "topic")), str(tmp_path / "out"), str(tmp_path / "ckpt"), within=True,
+                              trigger={"availableNow": True})
+    _run(query)
+    assert state_partitions(query) == {cs.STATE_PARTITIONS}
