@@ -211,3 +211,11 @@ def test_held_channels_lie_in_few_partitions(spark, tmp_path):
                               trigger={"availableNow": True})
     _run(query)
     assert state_partitions(query) == {cs.STATE_PARTITIONS}
+
+
+def test_latest_state_lies_in_few_partitions(spark, tmp_path):
+    _land(spark, str(tmp_path / "topic"), EXAMPLE[:1])
+    query = cs.channel_state_stream(cs.read_landed_topic(spark, str(tmp_path / "topic")), str(tmp_path / "table"), str(tmp_path / "ckpt"),
+                                    trigger={"availableNow": True})
+    _run(query)
+    assert state_partitions(query) == {cs.STATE_PARTITIONS}
