@@ -118,3 +118,10 @@ def test_empty_queue(spark, queue, tmp_path):
     land(spark, tmp_path / "landed", POLLS[:1])
     store = run(spark, tmp_path, queue.limit(0), 1)
     assert store.changes().isEmpty() and store.videos().isEmpty() and store.snapshots().isEmpty()
+
+
+def test_changed_parts_are_staged_in_one_file_each(spark, queue, tmp_path):
+    store = PollStore(spark, str(tmp_path / "store"))
+    store.queue.create(queue, 2)
+    store.queue.stage(store.videos().repartition(6), str(tmp_path / "staged"))
+    assert len(list((tmp_path / "staged").rglob("*.parquet"))) == 2

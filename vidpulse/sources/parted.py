@@ -55,8 +55,9 @@ class PartedTable:
         return self._read(self.path).filter(F.col("part").isin(wanted)).select(*self.schema.names)
 
     def stage(self, rows: DataFrame, path: str) -> None:
-        """Write new contents of whole parts to ``path``."""
-        write_new(rows.withColumns({"parts": F.lit(self.parts), "part": part_of(self.key, self.parts)}), path, PART_COLUMNS)
+        """Write new contents of whole parts to ``path``, in few files a part."""
+        cut = rows.withColumns({"parts": F.lit(self.parts), "part": part_of(self.key, self.parts)})
+        write_new(cut.hint("rebalance", F.col("part")), path, PART_COLUMNS)
 
     def replace_with(self, path: str) -> None:
         """Put staged parts in place of the table's; the others stay as they

@@ -134,7 +134,8 @@ class PollStore:
         changes = write_new(changes_by_polls(near, polls), f"{self.path}/changes/{own}")
         ids = self.spark.range(1).select(F.lit(last_id).alias("id"))
         snapshots, rejects = poll_snapshots(near, replies, ids, as_of)
-        write_new(snapshots.withColumn("scrape_date", F.to_date("scraped_at")),
+        # Few files a day, however many tasks made its snapshots.
+        write_new(snapshots.withColumn("scrape_date", F.to_date("scraped_at")).hint("rebalance", F.col("scrape_date")),
                   f"{self.path}/view_timeseries.parquet/{own}", ["scrape_date"], SNAPSHOT_SORT)
         write_new(rejects, f"{self.path}/rejects/{own}")
         write_new(run_counts(replies), f"{self.path}/reports/{own}")
