@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from vidpulse.llm import repeats
@@ -69,3 +71,25 @@ def test_suffixes_and_common_prefixes(text):
     for a, b in zip(order[:-1].tolist(), order[1:].tolist()):
         shared[b] = next((n for n, (x, y) in enumerate(zip(text[a:], text[b:])) if x != y), len(text) - max(a, b))
     assert repeats.common_prefixes(text, order).tolist() == shared
+
+
+def test_keys_are_counted_in_place():
+    keys = np.random.default_rng(4).integers(0, 50, 400).astype("u4") * np.uint32(85_000_000)
+    assert repeats.times_held(keys).tolist() == [Counter(keys.tolist())[k] for k in keys.tolist()]
+    assert repeats.times_held(keys[:0]).tolist() == []
+
+
+def seconds_to_search(packs: int) -> float:
+    """A made-up bucket in which every pack holds the same piece 40 times."""
+    text, one = prose(5, 30).encode()[:repeats.LENGTH + 15], np.ones(40, "u4")
+    rows = pd.DataFrame({"pack": range(packs), "keys": one.tobytes(), "owners": [np.full(40, i).tobytes() for i in range(packs)], "starts": np.arange(0, 4000, 100).tobytes(),
+                         "sizes": (16 * one).tobytes(), "text": repeats.packed(text * 40), "done": b""})
+    start = time.perf_counter()
+    found = repeats.search_shards((0, 0), rows)
+    taken = time.perf_counter() - start
+    assert sorted(found["pack"]) == [*range(1, packs)] and {len(s) for s in found["spans"]} == {40 * 16}
+    return taken
+
+
+def test_search_time_grows_with_the_packs_and_not_with_their_square():
+    assert seconds_to_search(16_000) < 16 * min(seconds_to_search(2000) for _ in range(3))

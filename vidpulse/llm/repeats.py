@@ -171,6 +171,15 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return landed(docs.mapInPandas(pack, PACKED).withColumn("pack", F.monotonically_increasing_id()), "packed-texts")
 
 
+def times_held(keys: np.ndarray) -> np.ndarray:
+    """For every 32-bit key how often it occurs among ``keys``, by one sort."""
+    turn = np.sort(keys.astype("u8") << np.uint64(32) | np.arange(len(keys), dtype="u8"))
+    first = np.flatnonzero(np.diff((turn >> np.uint64(32)).astype("i8"), prepend=-1))
+    count, held = np.diff(np.append(first, len(keys))), np.empty(len(keys), "i8")
+    held[(turn & np.uint64(0xFFFFFFFF)).astype("i8")] = np.repeat(count, count)
+    return held
+
+
 def shared_keys(packs: DataFrame, buckets: int) -> DataFrame:
     """For every pack the keys that other packs have as well, with the number
     of parts that each key's holders are dealt to."""
@@ -178,19 +187,18 @@ def shared_keys(packs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for pack, ends, text in zip(batch["pack"], batch["ends"], batch["text"]):
                 ends = np.frombuffer(ends, "i8")
-                key = np.unique(keyed_pieces(unpacked(text, ends[-1]), ends)[0])
-                bucket, short = (key % np.uint64(buckets)).astype(int), (key >> np.uint64(32)).astype("u4")
-                turn = np.argsort(bucket, kind="stable")
-                cut = np.flatnonzero(np.diff(bucket[turn], prepend=-1))
-                yield pd.DataFrame({"bucket": bucket[turn][cut], "pack": pack, "keys": [k.tobytes() for k in np.split(short[turn], cut[1:])] if len(cut) else []})
+                key = keyed_pieces(unpacked(text, ends[-1]), ends)[0]
+                code = np.unique((key % np.uint64(buckets)) << np.uint64(32) | key >> np.uint64(32))
+                bucket = (code >> np.uint64(32)).astype(int)
+                cut = np.flatnonzero(np.diff(bucket, prepend=-1))
+                yield pd.DataFrame({"bucket": bucket[cut], "pack": pack, "keys": [k.tobytes() for k in np.split(code.astype("u4"), cut[1:])] if len(cut) else []})
 
     def shared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own = [np.unique(np.frombuffer(k, "u4")) for k in rows["keys"]]
-        every, holders = np.unique(np.concatenate(own), return_counts=True)
-        every, holders = every[holders > 1], holders[holders > 1]
-        kept = [np.intersect1d(k, every, assume_unique=True) for k in own]
-        parts = [(1 + holders[np.searchsorted(every, k)] // SPREAD).astype("u4").tobytes() for k in kept]
-        return pd.DataFrame({"pack": rows["pack"], "bucket": key[0], "keys": [k.tobytes() for k in kept], "parts": parts})
+        own, ends = numbers(rows["keys"], "u4"), np.cumsum([len(k) // 4 for k in rows["keys"]])
+        holders = times_held(own)
+        kept = [np.flatnonzero(h > 1) + end - len(h) for h, end in zip(np.split(holders, ends[:-1]), ends)]
+        return pd.DataFrame({"pack": rows["pack"], "bucket": key[0], "keys": [own[k].tobytes() for k in kept],
+                             "parts": [(1 + holders[k] // SPREAD).astype("u4").tobytes() for k in kept]})
 
     found = packs.select("pack", "ends", "text").mapInPandas(keys, "bucket int, pack long, keys binary").groupBy("bucket").applyInPandas(
         shared, "pack long, bucket int, keys binary, parts binary")
@@ -252,21 +260,16 @@ def search_shards(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     back with their least owner in this one, to be merged."""
     keys, owners, starts, sizes = (numbers(rows[c], kind).astype("i8") for c, kind in (("keys", "u4"), ("owners", "i8"), ("starts", "i8"), ("sizes", "u4")))
     texts = b"".join(unpacked(t, (np.frombuffer(s, "u4") + LENGTH - 1).sum()) for t, s in zip(rows["text"], rows["sizes"]))
-    packs = np.repeat(rows["pack"].to_numpy(), [len(k) // 4 for k in rows["keys"]])
+    names, pack = np.unique(rows["pack"], return_inverse=True)
+    packs = np.repeat(pack, [len(k) // 4 for k in rows["keys"]])
     ends = np.cumsum(sizes + LENGTH - 1)
-    spans = {pack: [np.frombuffer(done, "i8").reshape(-1, 2)] for pack, done in zip(rows["pack"], rows["done"]) if done}
-    turn, holder, kept = np.lexsort((owners, keys)), {}, []
-
-    def found(at: np.ndarray, covered: np.ndarray) -> None:
-        for pack in np.unique(packs[at]):
-            spans.setdefault(pack, []).append(covered[packs[at] == pack])
-
-    later = []
+    spans = [np.column_stack([np.repeat(pack, [len(d) // 16 for d in rows["done"]]), numbers(rows["done"]).reshape(-1, 2)])]
+    turn, holder, kept, later = np.lexsort((owners, keys)), {}, [], []
     for i, a, b, o in zip(turn.tolist(), (ends - sizes - LENGTH + 1)[turn].tolist(), ends[turn].tolist(), owners[turn].tolist()):
         (kept if holder.setdefault(texts[a:b], o) == o else later).append(i)
     holder.clear()
     kept, later = np.array(kept, int), np.array(later, int)
-    found(later, np.stack([starts[later], starts[later] + sizes[later] + LENGTH - 1], 1))
+    spans.append(np.column_stack([packs[later], starts[later], starts[later] + sizes[later] + LENGTH - 1]))
     shard, split = np.zeros(len(kept), int), np.zeros(len(kept), bool)
     if len(kept):  # a key starts a new shard when its pieces would cross a border; only larger ones are split
         first, length = np.flatnonzero(np.diff(keys[kept], prepend=-1)), sizes[kept] + LENGTH - 1
@@ -285,14 +288,16 @@ def search_shards(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         inside = at < sizes[i][piece]
         holders = np.where(inside, owners[i][piece], LAST)
         least, order = earliest_holders(text, holders)
-        hit = np.flatnonzero(inside & (least < holders))
+        # Strings that start at neighbouring bytes make one span; no piece's starts touch the next one's.
+        hit = np.diff((inside & (least < holders)).astype("i1"), prepend=0, append=0)
+        hit, last = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1) - 1
         where = starts[i][piece[hit]] + at[hit]
-        found(i[piece[hit]], np.stack([where, where + LENGTH], 1))
+        spans.append(np.column_stack([packs[i[piece[hit]]], where, where + last - hit + LENGTH]))
         ask = order[(inside & open_[piece] & (least == holders))[order]]
-        for pack in np.unique(packs[i[piece[ask]]]):
-            p = ask[packs[i[piece[ask]]] == pack]
-            out.append((pack, (starts[i][piece[p]] + at[p]).tobytes(), holders[p].tobytes(), b"".join(text[x:x + LENGTH] for x in p.tolist())))
-    out += [(pack, joined(np.concatenate(s), gap=-1).tobytes(), None, None) for pack, s in spans.items()]
+        ask = ask[np.argsort(packs[i[piece[ask]]], kind="stable")]
+        for p in np.split(ask, np.flatnonzero(np.diff(packs[i[piece[ask]]])) + 1) if len(ask) else []:
+            out.append((names[packs[i[piece[p[0]]]]], (starts[i][piece[p]] + at[p]).tobytes(), holders[p].tobytes(), b"".join(text[x:x + LENGTH] for x in p.tolist())))
+    out += [(names[p], own.tobytes(), None, None) for p, own in joined_by_pack(np.concatenate(spans))]
     return pd.DataFrame(out, columns=["pack", "spans", "owners", "strings"])
 
 
@@ -305,6 +310,17 @@ def joined(spans: np.ndarray, gap: int = 0) -> np.ndarray:
     return np.stack([spans[first, 0], reach[np.append(first[1:], len(spans)) - 1]], 1) if len(spans) else spans
 
 
+def joined_by_pack(spans: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every pack with its overlapping spans made one, from ``(pack, start,
+    end)`` in any order. All packs are laid end to end and sorted once."""
+    width = spans[:, 2].max(initial=0)
+    laid = joined(spans[:, 1:] + spans[:, :1] * width, gap=-1)
+    first = np.flatnonzero(np.diff(laid[:, 0] // max(width, 1), prepend=-1))
+    for own in np.split(laid, first[1:]) if len(laid) else []:
+        pack = int(own[0, 0] // width)
+        yield pack, own - pack * width
+
+
 def merge_shards(found: DataFrame) -> DataFrame:
     """The spans of strings that another shard holds for an earlier document.
     Spark deals the shards' strings out by range and sorts them; the first
