@@ -137,3 +137,13 @@ def test_saved_forecast_model_serves_the_same_predictions(spark, tmp_path):
     uploads = TableSet(spark, root).videos.filter(is_holdout(F.col("video_id")))
     served = {(r["video_id"], r["day"]): r["views"] for r in serve(model, uploads).collect()}
     assert preds and all(served[k] == v for k, v in preds.items())
+
+
+def test_forecast_outputs_do_not_fit_the_model_again(spark, tmp_path, monkeypatch):
+    from tests.conftest import data_dir
+    from vidpulse.sources import sinks
+
+    plans, write = {}, sinks.write_new
+    monkeypatch.setattr(sinks, "write_new", lambda df, path: plans.update({path.split("/forecast/")[1]: df._jdf.queryExecution().optimizedPlan().toString()}) or write(df, path))
+    jobs.forecast_view_curve(spark, data_dir("sf0.001"), out=str(tmp_path / "forecast"))
+    assert "percentile_approx" in plans["model/cell_effects"] and "percentile_approx" not in plans["predictions"]

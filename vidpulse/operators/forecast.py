@@ -11,10 +11,13 @@ itself, so the model never does worse than it on validation.
 Everything is grouped work: residual medians are approximate quantile
 sketches per cell (bounded memory), the curve has 30 rows and the cell
 table one row per feature cell, so both joins broadcast a bounded table.
+Each fitted table is stored as soon as it is computed, and what follows reads
+the stored one: nothing is fitted again for a later output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from vidpulse.operators.aggregates import baseline_view_curve
 
 DAYS = 30
+# ``store(df, name)`` writes a table and returns it as read back.
+Store = Callable[[DataFrame, str], DataFrame]
 # Held-out videos: ids ending in A..H.
 HOLDOUT_PATTERN = "[A-H]$"
 SHRINKAGE_GRID = [0.0, 25.0, 100.0, 400.0, float("inf")]
@@ -71,9 +76,9 @@ def cell_stats(train: DataFrame, curve: DataFrame, cells: DataFrame) -> DataFram
     serves every candidate strength."""
     res = (train.join(F.broadcast(curve), "day").join(cells, "video_id")
            .withColumn("r", _log1p(F.col("views")) - _log1p(F.col("base_views"))))
-    return res.groupBy("cell").agg(
-        F.percentile_approx("r", 0.5, QUANTILE_ACCURACY).alias("m"),
-        F.count_distinct("video_id").alias("n"))
+    # Counted apart: beside a distinct count, Spark would keep a sketch for every video.
+    videos = res.select("cell", "video_id").distinct().groupBy("cell").agg(F.count("*").alias("n"))
+    return res.groupBy("cell").agg(F.percentile_approx("r", 0.5, QUANTILE_ACCURACY).alias("m")).join(videos, "cell")
 
 
 def shrunk_effect(k: float) -> Column:
@@ -122,15 +127,9 @@ class ForecastResult:
     predictions: DataFrame
     model: ForecastModel
     report: DataFrame
-    cached: list[DataFrame]
 
-    def release(self) -> None:
-        """Drop the inputs kept for fitting, once the outputs are written."""
-        for df in self.cached:
-            df.unpersist()
 
-
-def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> ForecastModel:
+def fit(per_day: DataFrame, cells: DataFrame, store: Store, validation_share: int = 5) -> ForecastModel:
     """Fit on training videos: choose the shrinkage on a hash split, then
     refit the curve and cells on all of them.
 
@@ -140,8 +139,8 @@ def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> Fore
     """
     fold = F.pmod(F.xxhash64("video_id"), F.lit(validation_share)) == 0
     inner, valid = per_day.filter(~fold), per_day.filter(fold)
-    inner_curve = full_curve(inner)
-    stats = cell_stats(inner, inner_curve, cells)
+    inner_curve = store(full_curve(inner), "validation/curve")
+    stats = store(cell_stats(inner, inner_curve, cells), "validation/cells")
     per_video = (valid.select("video_id").distinct().join(cells, "video_id", "left")
                  .join(F.broadcast(stats), "cell", "left")
                  .select("video_id", *[F.coalesce(shrunk_effect(k), F.lit(0.0)).alias(f"e{i}")
@@ -155,23 +154,21 @@ def fit(per_day: DataFrame, cells: DataFrame, validation_share: int = 5) -> Fore
     row = scored.agg(*errors).first()
     scores = [(k, row[f"err{i}"]) for i, k in enumerate(SHRINKAGE_GRID) if row[f"err{i}"] is not None]
     best = min(scores, key=lambda s: (s[1], -s[0]))[0] if scores else float("inf")
-    curve = full_curve(per_day)
-    return ForecastModel(curve, fit_cells(per_day, curve, cells, best), best)
+    curve = store(full_curve(per_day), "model/curve")
+    return ForecastModel(curve, store(fit_cells(per_day, curve, cells, best), "model/cell_effects"), best)
 
 
-def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame) -> ForecastResult:
+def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame, store: Store) -> ForecastResult:
     """Train outside the held-out set, predict every held-out video with
     snapshots, and report its error next to the baseline's."""
-    # Both inputs are reused by every candidate fit: keep them (spilling to
-    # disk when large) instead of recomputing the snapshot join each time.
-    per_day = per_day.persist()
-    cells = feature_cell(videos).persist()
+    per_day = store(per_day, "views_by_age")
+    cells = store(feature_cell(videos), "cells")
     train = per_day.filter(~is_holdout(F.col("video_id")))
     held = per_day.filter(is_holdout(F.col("video_id")))
-    model = fit(train, cells)
+    model = fit(train, cells, store)
     targets = (videos.select("video_id").filter(is_holdout(F.col("video_id")))
                .join(history.select("video_id").distinct(), "video_id", "left_semi"))
-    preds = predict(targets, model.curve, model.effects, cells)
+    preds = store(predict(targets, model.curve, model.effects, cells), "predictions")
     zero = model.effects.select("cell").withColumn("effect", F.lit(0.0))
     base_preds = predict(targets, model.curve, zero, cells)
     spark = per_day.sparkSession
@@ -179,7 +176,7 @@ def forecast(per_day: DataFrame, videos: DataFrame, history: DataFrame) -> Forec
         median_abs_log_error(preds, held).alias("model_error"),
         median_abs_log_error(base_preds, held).alias("baseline_error"),
         F.lit(model.shrinkage).alias("shrinkage"))
-    return ForecastResult(preds, model, report, [per_day, cells])
+    return ForecastResult(preds, model, store(report, "report"))
 
 
 def load_model(spark, folder: str) -> ForecastModel:
