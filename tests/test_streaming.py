@@ -219,3 +219,10 @@ def test_latest_state_lies_in_few_partitions(spark, tmp_path):
                                     trigger={"availableNow": True})
     _run(query)
     assert state_partitions(query) == {cs.STATE_PARTITIONS}
+
+
+def test_a_micro_batch_commits_only_changed_state(spark, tmp_path):
+    _land(spark, str(tmp_path / "topic"), EXAMPLE[:1])
+    _run(cs.channel_stream(cs.read_landed_topic(spark, str(tmp_path / "topic")), str(tmp_path / "out"), str(tmp_path / "ckpt"), within=True,
+                           trigger={"availableNow": True}))
+    assert [*(tmp_path / "ckpt" / "state").rglob("*.changelog")]
